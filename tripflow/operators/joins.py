@@ -1,0 +1,22 @@
+"""Join helpers that keep broadcasts bounded."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that may be shipped to every executor.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only after counting it.
+
+    The count is one cheap job over a small input (a slice of a listing or a
+    ledger).  Above the limit the frame is returned unmarked and the planner
+    falls back to a shuffled join, which adaptive execution may still turn
+    into a broadcast once it sees the real sizes.
+    """
+    if df.count() <= max_rows:
+        return F.broadcast(df)
+    return df
