@@ -162,3 +162,96 @@ def rule_failures(bronze: DataFrame) -> DataFrame:
     return wide.selectExpr(
         f"stack({len(RULE_NAMES)}, {stack_args}) AS (rule, failed_rows, only_rule_rows)"
     ).select("rule", F.col("failed_rows").cast("bigint"), F.col("only_rule_rows").cast("bigint"))
+
+
+# Reference SQL (DuckDB dialect) over a view ``bronze_trips``: the same rules
+# written as plain SQL, used to check the DataFrame operators above.
+_RAW_COLUMNS_SQL = (
+    "vendor_id, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance, "
+    "rate_code_id, store_and_fwd_flag, pu_location_id, do_location_id, payment_type, "
+    "fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount"
+)
+_MINUTES_SQL = "date_diff('minute', tpep_pickup_datetime, tpep_dropoff_datetime)"
+FARE_RULE_SQL = "coalesce(fare_amount > 0 AND fare_amount < 500, false)"
+DISTANCE_RULE_SQL = "coalesce(trip_distance > 0 AND trip_distance < 100, false)"
+PASSENGERS_RULE_SQL = "coalesce(passenger_count > 0 AND passenger_count <= 6, false)"
+TIME_ORDER_RULE_SQL = "coalesce(tpep_pickup_datetime < tpep_dropoff_datetime, false)"
+DURATION_RULE_SQL = f"coalesce({_MINUTES_SQL} BETWEEN 1 AND 240, false)"
+ALL_RULES_SQL = " AND ".join(
+    [FARE_RULE_SQL, DISTANCE_RULE_SQL, PASSENGERS_RULE_SQL, TIME_ORDER_RULE_SQL, DURATION_RULE_SQL]
+)
+
+CLEANED_TRIPS_SQL = f"""
+SELECT {_RAW_COLUMNS_SQL},
+       CAST(hour(tpep_pickup_datetime) AS BIGINT) AS pickup_hour,
+       CAST(dayofweek(tpep_pickup_datetime) AS BIGINT) AS pickup_day_of_week,
+       CAST({_MINUTES_SQL} AS BIGINT) AS trip_duration_minutes
+FROM bronze_trips
+WHERE {ALL_RULES_SQL}
+"""
+
+TRIP_TIME_FEATURES_SQL = f"""
+SELECT tpep_pickup_datetime, tpep_dropoff_datetime,
+       CAST(hour(tpep_pickup_datetime) AS BIGINT) AS pickup_hour,
+       CAST(dayofweek(tpep_pickup_datetime) AS BIGINT) AS pickup_day_of_week,
+       CAST({_MINUTES_SQL} AS BIGINT) AS trip_minutes
+FROM bronze_trips
+"""
+
+FARE_FILTER_SQL = f"SELECT * FROM bronze_trips WHERE {FARE_RULE_SQL}"
+DISTANCE_FILTER_SQL = f"SELECT * FROM bronze_trips WHERE {DISTANCE_RULE_SQL}"
+PASSENGERS_FILTER_SQL = f"SELECT * FROM bronze_trips WHERE {PASSENGERS_RULE_SQL}"
+TIME_ORDER_FILTER_SQL = f"SELECT * FROM bronze_trips WHERE {TIME_ORDER_RULE_SQL}"
+DURATION_FILTER_SQL = f"SELECT * FROM bronze_trips WHERE {DURATION_RULE_SQL}"
+
+REJECT_RATE_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS bronze_rows,
+       CAST(count(*) FILTER (WHERE {ALL_RULES_SQL}) AS BIGINT) AS silver_rows,
+       CAST(count(*) - count(*) FILTER (WHERE {ALL_RULES_SQL}) AS BIGINT) AS rejected_rows,
+       CASE WHEN count(*) > 0
+            THEN (count(*) - count(*) FILTER (WHERE {ALL_RULES_SQL}))::DOUBLE / count(*) END
+         AS reject_rate
+FROM bronze_trips
+"""
+
+_RULE_FLAGS_SQL = f"""
+SELECT NOT {FARE_RULE_SQL} AS f_fare, NOT {DISTANCE_RULE_SQL} AS f_distance,
+       NOT {PASSENGERS_RULE_SQL} AS f_passengers, NOT {TIME_ORDER_RULE_SQL} AS f_time_order,
+       NOT {DURATION_RULE_SQL} AS f_duration
+FROM bronze_trips
+"""
+
+RULE_FAILURES_SQL = f"""
+WITH flags AS ({_RULE_FLAGS_SQL}),
+n AS (
+  SELECT *, f_fare::INT + f_distance::INT + f_passengers::INT + f_time_order::INT
+            + f_duration::INT AS n_failed
+  FROM flags
+)
+SELECT 'fare' AS rule, CAST(count(*) FILTER (WHERE f_fare) AS BIGINT) AS failed_rows,
+       CAST(count(*) FILTER (WHERE f_fare AND n_failed = 1) AS BIGINT) AS only_rule_rows FROM n
+UNION ALL
+SELECT 'distance', CAST(count(*) FILTER (WHERE f_distance) AS BIGINT),
+       CAST(count(*) FILTER (WHERE f_distance AND n_failed = 1) AS BIGINT) FROM n
+UNION ALL
+SELECT 'passengers', CAST(count(*) FILTER (WHERE f_passengers) AS BIGINT),
+       CAST(count(*) FILTER (WHERE f_passengers AND n_failed = 1) AS BIGINT) FROM n
+UNION ALL
+SELECT 'time_order', CAST(count(*) FILTER (WHERE f_time_order) AS BIGINT),
+       CAST(count(*) FILTER (WHERE f_time_order AND n_failed = 1) AS BIGINT) FROM n
+UNION ALL
+SELECT 'duration', CAST(count(*) FILTER (WHERE f_duration) AS BIGINT),
+       CAST(count(*) FILTER (WHERE f_duration AND n_failed = 1) AS BIGINT) FROM n
+"""
+
+CLEANING_REJECTS_SQL = f"""
+SELECT * FROM (
+  SELECT *, list_filter([
+      CASE WHEN NOT {FARE_RULE_SQL} THEN 'fare' END,
+      CASE WHEN NOT {DISTANCE_RULE_SQL} THEN 'distance' END,
+      CASE WHEN NOT {PASSENGERS_RULE_SQL} THEN 'passengers' END,
+      CASE WHEN NOT {TIME_ORDER_RULE_SQL} THEN 'time_order' END,
+      CASE WHEN NOT {DURATION_RULE_SQL} THEN 'duration' END], lambda x: x IS NOT NULL) AS failed_rules
+  FROM bronze_trips
+) WHERE len(failed_rules) > 0
+"""

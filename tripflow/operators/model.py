@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.rounding import residual, round_cents_even
+from tripflow.operators.cleanse import CLEANED_TRIPS_SQL
 from tripflow.schemas import (
     FEATURE_COLUMNS,
     LABEL_COLUMN,
@@ -172,3 +173,18 @@ def model_card(
         int(test_rows),
     )
     return spark.createDataFrame([row], MODEL_METRICS_SCHEMA)
+
+
+# Reference SQL (DuckDB dialect) over a view ``bronze_trips``.
+MODEL_INPUTS_SQL = f"""
+SELECT pickup_hour, pickup_day_of_week, trip_distance, passenger_count, trip_duration_minutes,
+       fare_amount
+FROM ({CLEANED_TRIPS_SQL})
+"""
+
+FEATURE_VECTORS_SQL = f"""
+SELECT [CAST(pickup_hour AS DOUBLE), CAST(pickup_day_of_week AS DOUBLE), trip_distance,
+        CAST(passenger_count AS DOUBLE), CAST(trip_duration_minutes AS DOUBLE)] AS features,
+       fare_amount AS label
+FROM ({CLEANED_TRIPS_SQL})
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.operators.metrics import HOURLY_METRICS_SQL, PAYMENT_METRICS_SQL, WEEKDAY_METRICS_SQL
 from tripflow.operators.sampling import first_rows
 
 SCATTER_ROWS = 5000
@@ -72,3 +73,22 @@ def error_by_hour(predictions: DataFrame) -> DataFrame:
         )
         .orderBy("pickup_hour")
     )
+
+
+# Reference SQL (DuckDB dialect) over a view ``bronze_trips``.
+KPIS_SQL = f"""
+WITH hourly AS ({HOURLY_METRICS_SQL})
+SELECT CAST(coalesce(sum(total_trips), 0) AS BIGINT) AS total_trips, avg(avg_fare) AS avg_fare,
+       coalesce(sum(total_revenue), 0.0) AS total_revenue
+FROM hourly
+"""
+HOURLY_VOLUME_SQL = f"SELECT pickup_hour, total_trips FROM ({HOURLY_METRICS_SQL}) ORDER BY 1"
+HOURLY_FARE_TIP_SQL = f"SELECT pickup_hour, avg_fare, avg_tip FROM ({HOURLY_METRICS_SQL}) ORDER BY 1"
+WEEKDAY_CHART_SQL = (
+    f"SELECT day_name, total_trips, avg_fare FROM ({WEEKDAY_METRICS_SQL}) "
+    "ORDER BY pickup_day_of_week"
+)
+PAYMENT_CHART_SQL = (
+    f"SELECT payment_type_name, total_trips FROM ({PAYMENT_METRICS_SQL}) "
+    "ORDER BY total_trips DESC, payment_type NULLS LAST"
+)

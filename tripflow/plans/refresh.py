@@ -20,6 +20,8 @@ from tripflow.plans.state import checkpoint_root
 from tripflow.plans.tables import Lakehouse
 from tripflow.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
 from tripflow.sources import bronze as raw
+from tripflow.operators.cleanse import ALL_RULES_SQL, CLEANED_TRIPS_SQL
+from tripflow.sources.bronze import LOADED_ROWS_SQL
 from tripflow.sources.records import LoadScope, unreadable_objects
 
 COUNT_SCHEMA = "table_name string, row_count bigint"
@@ -209,3 +211,42 @@ def full_refresh(
         COUNT_SCHEMA,
     )
     return model_counts.unionByName(refreshed.counts)
+
+
+# Reference SQL (DuckDB dialect) for the row counts a refresh reports.
+_TRANSFORM_COUNTS_BODY = """
+SELECT 'silver.cleaned_yellow_tripdata' AS table_name, CAST(count(*) AS BIGINT) AS row_count
+FROM silver
+UNION ALL SELECT 'gold.hourly_trip_metrics',
+  CAST((SELECT count(*) FROM (SELECT DISTINCT pickup_hour FROM silver)) AS BIGINT)
+UNION ALL SELECT 'gold.daily_trip_metrics',
+  CAST((SELECT count(*) FROM (SELECT DISTINCT pickup_day_of_week FROM silver)) AS BIGINT)
+UNION ALL SELECT 'gold.payment_type_metrics',
+  CAST((SELECT count(*) FROM (SELECT DISTINCT payment_type FROM silver)) AS BIGINT)
+"""
+
+# Over a view ``bronze_trips``.
+TRANSFORM_COUNTS_SQL = f"WITH silver AS ({CLEANED_TRIPS_SQL}) {_TRANSFORM_COUNTS_BODY}"
+
+# Over views ``trip_records`` and ``source_files``: the raw layer is loaded first.
+FULL_REFRESH_COUNTS_SQL = f"""
+WITH bronze_trips AS ({LOADED_ROWS_SQL}),
+silver AS ({CLEANED_TRIPS_SQL})
+SELECT 'bronze.raw_yellow_tripdata' AS table_name, CAST(count(*) AS BIGINT) AS row_count
+FROM bronze_trips
+UNION ALL {_TRANSFORM_COUNTS_BODY}
+UNION ALL SELECT 'gold.taxi_predictions',
+  CAST((least((SELECT count(*) FROM silver), 100000) + 4) // 5 AS BIGINT)
+UNION ALL SELECT 'gold.model_metrics', CAST(1 AS BIGINT)
+"""
+
+# Over a view ``bronze_trips``: sample is min(100000, silver), predictions ceil(20%).
+LAYER_COUNTS_SQL = f"""
+WITH c AS (
+  SELECT count(*) AS b, count(*) FILTER (WHERE {ALL_RULES_SQL}) AS s FROM bronze_trips
+)
+SELECT 'bronze' AS layer, CAST(b AS BIGINT) AS row_count FROM c
+UNION ALL SELECT 'silver', CAST(s AS BIGINT) FROM c
+UNION ALL SELECT 'sample', CAST(least(s, 100000) AS BIGINT) FROM c
+UNION ALL SELECT 'predictions', CAST((least(s, 100000) + 4) // 5 AS BIGINT) FROM c
+"""

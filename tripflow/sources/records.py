@@ -144,3 +144,23 @@ def read_location(spark: SparkSession, root: str, years: list[int] | None = None
 def _escape(text: str) -> str:
     special = set(r"\.^$|?*+()[]{}")
     return "".join("\\" + ch if ch in special else ch for ch in text)
+
+
+# Reference SQL (DuckDB dialect) over views ``trip_records`` and ``source_files``.
+SCOPED_RECORDS_SQL = f"""
+SELECT * FROM trip_records
+WHERE regexp_full_match(source_file, '{LOAD_PATTERN}')
+  AND source_file NOT IN (
+    SELECT path FROM source_files
+    WHERE regexp_full_match(path, '{LOAD_PATTERN}') AND magic <> 'PAR1'::BLOB)
+"""
+
+LISTED_OBJECTS_SQL = f"""
+SELECT path, size_bytes, md5, last_modified FROM source_files
+WHERE regexp_full_match(path, '{LIST_PATTERN}') ORDER BY path
+"""
+
+UNREADABLE_OBJECTS_SQL = f"""
+SELECT path, size_bytes, last_modified, lower(hex(magic)) AS magic_hex FROM source_files
+WHERE regexp_full_match(path, '{LOAD_PATTERN}') AND magic <> 'PAR1'::BLOB ORDER BY path
+"""
