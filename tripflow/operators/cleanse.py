@@ -28,59 +28,47 @@ def trip_minutes() -> Column:
     return minute_boundaries(F.col(PICKUP), F.col(DROPOFF))
 
 
-def _open_range(name: str, low: float, high: float) -> Column:
-    col = F.col(name)
-    return (col > low) & (col < high) & ~F.isnan(col)
+def predicates() -> dict[str, Column]:
+    """The rules as bare predicates, null when a tested value is null.
 
-
-def fare_rule(low: float = 0.0, high: float = 500.0) -> Column:
-    """0 < fare_amount < 500, both ends open."""
-    return F.coalesce(_open_range("fare_amount", low, high), F.lit(False))
-
-
-def distance_rule(low: float = 0.0, high: float = 100.0) -> Column:
-    """0 < trip_distance < 100 miles, both ends open."""
-    return F.coalesce(_open_range("trip_distance", low, high), F.lit(False))
-
-
-def passengers_rule(low: int = 0, high: int = 6) -> Column:
-    """0 < passenger_count <= 6."""
-    col = F.col("passenger_count")
-    return F.coalesce((col > low) & (col <= high), F.lit(False))
-
-
-def time_order_rule() -> Column:
-    """Pickup strictly before drop-off on the zone-less clock."""
-    return F.coalesce(F.col(PICKUP) < F.col(DROPOFF), F.lit(False))
-
-
-def duration_rule(low: int = 1, high: int = 240) -> Column:
-    """1 <= minutes <= 240, both ends closed."""
-    return F.coalesce(trip_minutes().between(low, high), F.lit(False))
+    Used in filters, where null already drops a row; bare comparisons on
+    columns are what the Parquet scan can push down.  NaN compares greater than
+    any number, so the upper bounds also drop NaN fares and distances.
+    """
+    fare, distance, passengers = F.col("fare_amount"), F.col("trip_distance"), F.col("passenger_count")
+    return {
+        "fare": (fare > 0) & (fare < 500),
+        "distance": (distance > 0) & (distance < 100),
+        "passengers": (passengers > 0) & (passengers <= 6),
+        "time_order": F.col(PICKUP) < F.col(DROPOFF),
+        "duration": trip_minutes().between(1, 240),
+    }
 
 
 def rules() -> dict[str, Column]:
-    """All cleaning rules by name, in report order."""
-    return {
-        "fare": fare_rule(),
-        "distance": distance_rule(),
-        "passengers": passengers_rule(),
-        "time_order": time_order_rule(),
-        "duration": duration_rule(),
-    }
+    """The rules as flags that are never null: a null tested value fails."""
+    return {name: F.coalesce(p, F.lit(False)) for name, p in predicates().items()}
 
 
 def passes_all() -> Column:
-    """True when a raw-layer row passes every cleaning rule."""
+    """Flag: the row passes every cleaning rule (never null)."""
     result = None
     for rule in rules().values():
         result = rule if result is None else result & rule
     return result
 
 
+def _keep_all() -> Column:
+    """Filter predicate for the cleaned layer (bare, so it pushes down)."""
+    result = None
+    for p in predicates().values():
+        result = p if result is None else result & p
+    return result
+
+
 def keep_rule(bronze: DataFrame, name: str) -> DataFrame:
     """Raw-layer rows passing one named rule, all columns unchanged."""
-    return bronze.where(rules()[name]).select(*BRONZE_COLUMNS)
+    return bronze.where(predicates()[name]).select(*BRONZE_COLUMNS)
 
 
 def with_time_features(df: DataFrame) -> DataFrame:
@@ -107,7 +95,7 @@ def trip_time_features(bronze: DataFrame) -> DataFrame:
 
 def silver(bronze: DataFrame) -> DataFrame:
     """The cleaned layer: rows passing every rule, 17 columns plus 3 features."""
-    return with_time_features(bronze.where(passes_all()).select(*BUSINESS_COLUMNS)).select(
+    return with_time_features(bronze.where(_keep_all()).select(*BUSINESS_COLUMNS)).select(
         *SILVER_COLUMNS
     )
 
