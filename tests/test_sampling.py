@@ -17,8 +17,7 @@ def _multiset(df):
 
 def test_sample_is_exact_size_and_a_sub_multiset(spark, small):
     silver = jobs._silver(spark, small)
-    rows = silver.count()
-    sample = sampling.sample_rows(silver, 300, rows=rows)
+    sample = sampling.sample_rows(silver, 300)
     assert sample.count() == 300
     everything = _multiset(silver)
     for row, n in _multiset(sample).items():
@@ -41,7 +40,8 @@ def test_sample_hours_are_near_their_expected_counts(spark, small):
     silver = jobs._silver(spark, small)
     rows = silver.count()
     n = rows // 3
-    sample = sampling.sample_rows(silver, n, rows=rows)
+    sample, counted = sampling.sample_with_size(silver, n)
+    assert counted == rows
     population = Counter(r["pickup_hour"] for r in silver.select("pickup_hour").collect())
     drawn = Counter(r["pickup_hour"] for r in sample.select("pickup_hour").collect())
     for hour, size in population.items():
@@ -63,9 +63,14 @@ def test_repeated_rows_are_separate_candidates(spark):
 
 
 def test_narrowing_rounds_when_the_band_is_small(spark, monkeypatch):
-    monkeypatch.setattr(sampling, "BAND_LIMIT", 5)
+    monkeypatch.setattr(sampling, "BAND_LIMIT", 1)
+    monkeypatch.setattr(sampling, "_BUCKET_BITS", 2)
     df = spark.range(2000).selectExpr("id", "id * 2 AS twice")
     assert sampling.sample_rows(df, 777).count() == 777
+    # A large group of identical rows across the cut still gives exact sizes.
+    dup = spark.range(300).selectExpr("1 AS a").unionByName(spark.range(5).selectExpr("id + 2 AS a"))
+    for k in (1, 150, 300, 302):
+        assert sampling.sample_rows(dup, k).count() == k
 
 
 @pytest.mark.parametrize("rows, test", [(11, 3), (10, 2), (1, 1), (2, 1), (100000, 20000)])

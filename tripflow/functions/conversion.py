@@ -39,7 +39,11 @@ def to_bigint(col: Column, source_type: T.DataType) -> Column:
     if isinstance(source_type, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
         return col.cast(T.LongType())
     if isinstance(source_type, T.StringType):
-        wide = _numeric_text(col).try_cast(_WIDE_INTEGER)
+        # Plain integers parse directly; only other text takes the slower
+        # decimal route, which also rounds fractions half away from zero.
+        trimmed = F.trim(col)
+        slow = _numeric_text(col).try_cast(_WIDE_INTEGER).try_cast(T.LongType())
+        return F.coalesce(trimmed.try_cast(T.LongType()), slow)
     elif isinstance(source_type, (T.FloatType, T.DoubleType)):
         wide = F.when(~F.isnan(col) & (F.abs(col) < F.lit(float("inf"))), col).try_cast(
             _WIDE_INTEGER
@@ -97,3 +101,14 @@ def convert(col: Column, source_type: T.DataType, target_type: T.DataType) -> Co
 def failed(source: Column, converted: Column) -> Column:
     """True when a present source value did not survive conversion."""
     return source.isNotNull() & converted.isNull()
+
+
+def names_where(flags: list[tuple[str, Column]]) -> Column:
+    """Array of the names whose flag is true, in the given order.
+
+    Built with ``concat_ws`` and ``split`` rather than a lambda filter, so the
+    expression stays inside whole-stage code generation.  Names must not
+    contain commas.
+    """
+    joined = F.concat_ws(",", *[F.when(flag, F.lit(name)) for name, flag in flags])
+    return F.when(joined == "", F.array().cast("array<string>")).otherwise(F.split(joined, ","))

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.functions.conversion import names_where
 from tripflow.functions.time import minute_boundaries, pickup_hour, pickup_weekday
 from tripflow.schemas import BRONZE_COLUMNS, BUSINESS_COLUMNS, SILVER_COLUMNS
 
@@ -103,8 +104,7 @@ def silver(bronze: DataFrame) -> DataFrame:
 def failed_rules_column(names: Sequence[str] = RULE_NAMES) -> Column:
     """Names of the rules a row fails, in report order."""
     all_rules = rules()
-    flagged = F.array(*[F.when(~all_rules[n], F.lit(n)) for n in names])
-    return F.filter(flagged, lambda x: x.isNotNull())
+    return names_where([(n, ~all_rules[n]) for n in names])
 
 
 def silver_rejects(bronze: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ give the same sample and the same split.
 Taking the ``k`` rows with the smallest keys gives a uniform sample without
 replacement of exactly ``k`` rows.  ``orderBy(key).limit(k)`` would merge every
 partition's top ``k`` in one task; instead ``smallest`` narrows the key range
-with conditional counts (one aggregate per round), pulls only the few keys near
-the cut to the driver (a bounded, checked number), and then keeps rows with a
-plain filter.  Identical rows share a key; when the cut falls inside such a
+with bucket histograms (one small aggregate per round), pulls only the keys
+near the cut to the driver (a bounded, checked number), and then keeps rows
+with a plain filter.  Identical rows share a key; when the cut falls inside such a
 group, the missing copies are generated from one representative row, which is
 exact because the copies are indistinguishable.
 """
@@ -26,11 +26,12 @@ from pyspark.sql import functions as F
 
 KEY = "_rank_key"
 _MIN_KEY = -(2**63)
-_MAX_KEY = 2**63  # exclusive
+_KEY_BITS = 64
+# Histogram buckets per narrowing round (a power of two); the driver receives
+# at most this many (bucket, count) pairs per round.
+_BUCKET_BITS = 12
 # Keys near the cut that may be pulled to the driver at once (16 bytes each).
 BAND_LIMIT = 250_000
-# Thresholds tried per counting round.
-_PROBES = 48
 
 
 def rank_key(columns: Sequence[str], salt: str) -> Column:
@@ -60,68 +61,63 @@ class Cut:
 
     Rows with ``key < value`` are all taken, plus ``copies`` of the group of
     identical rows whose key equals ``value`` (``tie_rows`` of them exist).
+    ``value`` is None when every row is taken.  ``rows`` is the input size.
     """
 
     value: int | None
     copies: int
     tie_rows: int
-    taken_below: int
+    rows: int
 
 
-def _count_below(df: DataFrame, thresholds: Sequence[int]) -> list[int]:
-    aggs = [F.count_if(F.col(KEY) < F.lit(t)).alias(f"c{i}") for i, t in enumerate(thresholds)]
-    row = df.agg(*aggs).first()
-    return [int(row[f"c{i}"]) for i in range(len(thresholds))]
+def _histogram(df: DataFrame, shift: int, bracket: Column | None) -> list[tuple[int, int]]:
+    """(bucket start, rows) of ``KEY >> shift`` buckets inside the bracket, in key order."""
+    scoped = df if bracket is None else df.where(bracket)
+    counts = scoped.groupBy(F.shiftright(F.col(KEY), shift).alias("b")).count().collect()
+    return sorted((int(r["b"]) << shift, int(r["count"])) for r in counts)
 
 
-def _initial_probes(rows: int, k: int) -> list[int]:
-    """Thresholds around where a uniform key distribution puts the k-th key."""
-    q = k / rows
-    sd = math.sqrt(max(rows * q * (1 - q), 1.0))
-    probes = set()
-    for step in range(-_PROBES // 2, _PROBES // 2 + 1):
-        expected = k + step * sd / 2.0
-        probes.add(key_threshold(expected / rows))
-    return sorted(t for t in probes if _MIN_KEY < t < _MAX_KEY)
-
-
-def find_cut(df: DataFrame, k: int, rows: int) -> Cut:
+def find_cut(df: DataFrame, k: int | None) -> Cut:
     """Locate the cut of the ``k`` smallest values of ``KEY`` in ``df``.
 
-    ``df`` must already carry the ``KEY`` column.  Costs one pass per counting
-    round (usually one) plus one pass that collects at most ``BAND_LIMIT`` keys.
+    Each round counts rows per bucket of the top key bits inside the current
+    bracket (one small aggregate, at most 2^12 groups), then narrows the
+    bracket to the bucket holding the k-th key.  The first round also counts
+    all rows.  Once the bracket holds at most ``BAND_LIMIT`` rows, or a single
+    key value, its (key, count) pairs are pulled and the cut is found exactly.
+    Uniform keys need one round up to a few hundred million rows.
     """
-    if k <= 0:
-        return Cut(_MIN_KEY, 0, 0, 0)
-    if k >= rows:
-        return Cut(None, 0, 0, rows)
-    lo, c_lo = _MIN_KEY, 0
-    hi, c_hi = _MAX_KEY, rows
-    probes = _initial_probes(rows, k)
-    while c_hi - c_lo > BAND_LIMIT and hi - lo > 1:
-        probes = [t for t in probes if lo < t < hi]
-        if not probes:
-            span = hi - lo
-            probes = sorted({lo + (span * i) // (_PROBES + 1) for i in range(1, _PROBES + 1)})
-            probes = [t for t in probes if lo < t < hi]
-        counts = _count_below(df, probes)
-        for t, c in zip(probes, counts):
-            if c <= k and t > lo:
-                lo, c_lo = t, c
-            if c > k and t < hi:
-                hi, c_hi = t, c
-        probes = []
-    in_band = F.col(KEY) >= F.lit(lo)
-    if hi < _MAX_KEY:
-        in_band = in_band & (F.col(KEY) < F.lit(hi))
-    # At most BAND_LIMIT rows, or a single key value (one group of identical
-    # rows), so at most BAND_LIMIT (key, count) pairs reach the driver.
-    keys = df.where(in_band).groupBy(KEY).count().collect()
-    taken = c_lo
+    lo, shift = _MIN_KEY, _KEY_BITS - _BUCKET_BITS
+    bracket = None
+    below = 0
+    rows = None
+    while True:
+        buckets = _histogram(df, shift, bracket)
+        if rows is None:
+            rows = sum(c for _, c in buckets)
+            if k is None or k >= rows:
+                return Cut(None, 0, 0, rows)
+            if k <= 0:
+                return Cut(_MIN_KEY, 0, 0, rows)
+        for start, count in buckets:
+            if below + count > k:
+                lo, size = start, count
+                break
+            below += count
+        else:
+            raise RuntimeError("rank keys changed between passes; the input is not deterministic")
+        bracket = F.shiftright(F.col(KEY), shift) == F.lit(lo >> shift)
+        if size <= BAND_LIMIT or shift == 0:
+            break
+        shift = max(shift - _BUCKET_BITS, 0)
+    # At most BAND_LIMIT rows, or one bucket that is a single key value (a
+    # group of identical rows): at most BAND_LIMIT (key, count) pairs.
+    keys = df.where(bracket).groupBy(KEY).count().collect()
+    taken = below
     for row in sorted(keys, key=lambda r: r[KEY]):
         value, count = int(row[KEY]), int(row["count"])
         if taken + count > k:
-            return Cut(value, k - taken, count, taken)
+            return Cut(value, k - taken, count, rows)
         taken += count
     raise RuntimeError("rank keys changed between passes; the input is not deterministic")
 
@@ -137,48 +133,46 @@ def _copies_of(df: DataFrame, cut: Cut, copies: int, columns: Sequence[str]) ->
     )
 
 
-def smallest(df: DataFrame, k: int, rows: int, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def smallest(
+    df: DataFrame, k: int | None, columns: Sequence[str]
+) -> tuple[DataFrame, DataFrame, int]:
     """Split ``df`` (carrying ``KEY``) into its ``k`` smallest-key rows and the rest.
 
-    Returns ``(first, rest)`` projected to ``columns``; ``first`` has exactly
-    ``min(k, rows)`` rows.
+    Returns ``(first, rest, rows)`` projected to ``columns``; ``first`` has
+    exactly ``min(k, rows)`` rows (all rows when ``k`` is None).
     """
-    cut = find_cut(df, k, rows)
+    cut = find_cut(df, k)
     if cut.value is None:
-        return df.select(*columns), df.limit(0).select(*columns)
+        return df.select(*columns), df.limit(0).select(*columns), cut.rows
     first = df.where(F.col(KEY) < F.lit(cut.value)).select(*columns)
     rest = df.where(F.col(KEY) > F.lit(cut.value)).select(*columns)
     if cut.copies > 0:
         first = first.unionByName(_copies_of(df, cut, cut.copies, columns))
     if cut.tie_rows - cut.copies > 0:
         rest = rest.unionByName(_copies_of(df, cut, cut.tie_rows - cut.copies, columns))
-    return first, rest
+    return first, rest, cut.rows
 
 
-def sample_rows(
-    df: DataFrame, n: int | None, seed: int = 42, rows: int | None = None
-) -> DataFrame:
+def sample_rows(df: DataFrame, n: int | None, seed: int = 42) -> DataFrame:
     """Uniform sample of ``min(n, rows)`` rows without replacement; all rows if fewer."""
+    return sample_with_size(df, n, seed)[0]
+
+
+def sample_with_size(df: DataFrame, n: int | None, seed: int = 42) -> tuple[DataFrame, int]:
+    """The sample and the number of rows it was drawn from."""
     columns = df.columns
-    if rows is None:
-        rows = df.count()
-    k = sample_size(rows, n)
-    if k >= rows:
-        return df
     keyed = df.withColumn(KEY, rank_key(columns, f"sample:{seed}"))
-    first, _ = smallest(keyed, k, rows, columns)
-    return first
+    first, _, rows = smallest(keyed, n, columns)
+    return first, rows
 
 
-def split_rows(
-    df: DataFrame, test_fraction: float = 0.2, seed: int = 42, rows: int | None = None
-) -> DataFrame:
+def split_rows(df: DataFrame, test_fraction: float = 0.2, seed: int = 42, rows: int | None = None) -> DataFrame:
     """Add ``split``: exactly ceil(fraction x rows) rows are 'test', the rest 'train'."""
     columns = df.columns
     if rows is None:
         rows = df.count()
     keyed = df.withColumn(KEY, rank_key(columns, f"split:{seed}"))
-    test, train = smallest(keyed, test_size(rows, test_fraction), rows, columns)
+    test, train, _ = smallest(keyed, test_size(rows, test_fraction), columns)
     return train.withColumn("split", F.lit("train")).unionByName(
         test.withColumn("split", F.lit("test"))
     )
@@ -199,9 +193,5 @@ def split_by_threshold(df: DataFrame, test_fraction: float = 0.2, seed: int = 42
 def first_rows(df: DataFrame, k: int, salt: str = "preview") -> DataFrame:
     """Exactly ``min(k, rows)`` distinct rows of ``df``, the same on every call."""
     columns = df.columns
-    rows = df.count()
-    if k >= rows:
-        return df
     keyed = df.withColumn(KEY, rank_key(columns, salt))
-    first, _ = smallest(keyed, k, rows, columns)
-    return first
+    return smallest(keyed, k, columns)[0]

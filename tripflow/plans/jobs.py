@@ -303,10 +303,9 @@ def feature_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, source_dir: str) -> DataFrame:
-    silver = _silver(spark, source_dir)
-    rows = silver.count()
-    sample = model.model_inputs(sampling.sample_rows(silver, 100_000, rows=rows))
-    return sampling.split_rows(sample, 0.2, 42, rows=sampling.sample_size(rows, 100_000))
+    sample, rows = sampling.sample_with_size(_silver(spark, source_dir), 100_000)
+    inputs = model.model_inputs(sample)
+    return sampling.split_rows(inputs, 0.2, 42, rows=sampling.sample_size(rows, 100_000))
 
 
 def model_coefficients(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ trip cells, so the three gold tables cost one scan of the cleaned layer.
 from __future__ import annotations
 
 import datetime as dt
+from zoneinfo import ZoneInfo
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +29,9 @@ COUNT_SCHEMA = "table_name string, row_count bigint"
 
 
 def load_time(spark: SparkSession) -> dt.datetime:
-    """The session's local wall-clock time, captured once per load."""
-    return spark.sql("SELECT localtimestamp() AS t").first()["t"]
+    """Wall-clock time in the session's time zone, captured once per load."""
+    zone = ZoneInfo(spark.conf.get("spark.sql.session.timeZone"))
+    return dt.datetime.now(zone).replace(tzinfo=None)
 
 
 def ingest_bronze(
@@ -42,16 +44,16 @@ def ingest_bronze(
 ) -> DataFrame:
     """Full load of the raw layer from the in-scope source files.
 
-    Creates the namespaces, resets the raw-layer table to its 18 columns and
-    appends every row that converts, stamped with one load time.  Rows with a
-    failing field go to the reject table and non-Parquet objects to the
-    unreadable-files table.  Returns the stored raw layer.
+    Creates the namespaces, then resets the raw-layer table to its 18 columns
+    and fills it with every row that converts, stamped with one load time, in
+    a single overwrite.  Rows with a failing field go to the reject table and
+    non-Parquet objects to the unreadable-files table.  Returns the stored raw
+    layer.
     """
     lakehouse.create_namespaces(spark)
     stamp = stamp or load_time(spark)
     scoped = scope.records(records, listing)
-    lakehouse.reset(spark, t.RAW_TRIPS, BRONZE_SCHEMA)
-    lakehouse.append(spark, t.RAW_TRIPS, raw.loadable(scoped, F.lit(stamp)))
+    lakehouse.replace(spark, t.RAW_TRIPS, raw.loadable(scoped, F.lit(stamp)), BRONZE_SCHEMA)
     lakehouse.replace(spark, t.RAW_REJECTS, raw.rejects(scoped))
     lakehouse.replace(spark, t.UNREADABLE_FILES, unreadable_objects(listing, scope))
     return lakehouse.read(spark, t.RAW_TRIPS, BRONZE_SCHEMA)
@@ -122,8 +124,7 @@ def train(
     the bounded sample instead of rescanning the cleaned layer.
     """
     checkpoint_root(spark)
-    rows = silver.count()
-    sample = sampling.sample_rows(silver, n, seed, rows)
+    sample, rows = sampling.sample_with_size(silver, n, seed)
     k = sampling.sample_size(rows, n)
     inputs = model.model_inputs(sample).checkpoint(eager=True)
     split = sampling.split_rows(inputs, test_fraction, seed, rows=k).checkpoint(eager=True)

@@ -63,6 +63,7 @@ class Lakehouse:
     def register(self, spark: SparkSession, table: tuple[str, str], schema: T.StructType) -> None:
         """Point the catalog entry of ``table`` at its storage path."""
         name, path = self.name(table), self.path(table)
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace(table[0])}")
         if spark.catalog.tableExists(name):
             spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
             spark.sql(f"REFRESH TABLE {name}")

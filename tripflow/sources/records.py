@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.operators.joins import broadcast_if_small
 from tripflow.schemas import PARQUET_MAGIC, SOURCE_FILE
 
 
@@ -66,12 +65,14 @@ class LoadScope:
     def records(self, records: DataFrame, listing: DataFrame) -> DataFrame:
         """Source rows of in-scope files, minus those of listed non-Parquet objects.
 
-        The list of bad objects is a small slice of the listing; it is
-        broadcast only after its size has been checked.
+        The bad objects are a small slice of the listing.  The planner
+        broadcasts that side only when its measured size is under
+        ``spark.sql.autoBroadcastJoinThreshold`` (adaptive execution checks
+        again with the real size); otherwise it shuffles both sides by path.
         """
         bad = self.unreadable(listing).select(F.col("path").alias(SOURCE_FILE)).distinct()
         scoped = records.where(full_match(F.col(SOURCE_FILE), self.pattern))
-        return scoped.join(broadcast_if_small(bad), SOURCE_FILE, "left_anti")
+        return scoped.join(bad, SOURCE_FILE, "left_anti")
 
 
 def list_objects(listing: DataFrame, pattern: str = LIST_PATTERN) -> DataFrame:
