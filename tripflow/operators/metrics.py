@@ -260,7 +260,7 @@ def pickup_year_profile(bronze: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) over a view ``bronze_trips``.  Means and sums
 # round to cents half away from zero from exact decimal sums, as above.
-def _cents_sql(value: str, mean: bool) -> str:
+def cents_sql(value: str, mean: bool) -> str:
     x = f"CAST({value} AS DOUBLE)"
     total = f"sum(TRY_CAST({x} AS DECIMAL(38,9)))"
     units = f"CAST(abs({total}) * 1000000000 AS HUGEINT)"
@@ -274,12 +274,12 @@ def _cents_sql(value: str, mean: bool) -> str:
     )
 
 
-def _avg_sql(value: str) -> str:
-    return _cents_sql(value, True)
+def avg_sql(value: str) -> str:
+    return cents_sql(value, True)
 
 
-def _sum_sql(value: str) -> str:
-    return _cents_sql(value, False)
+def sum_sql(value: str) -> str:
+    return cents_sql(value, False)
 
 
 _SILVER_CTE = f"WITH silver AS ({CLEANED_TRIPS_SQL})"
@@ -296,19 +296,19 @@ _PAYMENT_NAME_SQL = (
 HOURLY_METRICS_SQL = f"""
 {_SILVER_CTE}
 SELECT pickup_hour, CAST(count(*) AS BIGINT) AS total_trips,
-       {_avg_sql('fare_amount')} AS avg_fare, {_avg_sql('trip_distance')} AS avg_distance,
-       {_avg_sql('tip_amount')} AS avg_tip,
-       {_avg_sql('trip_duration_minutes')} AS avg_duration_minutes,
-       {_sum_sql('total_amount')} AS total_revenue
+       {avg_sql('fare_amount')} AS avg_fare, {avg_sql('trip_distance')} AS avg_distance,
+       {avg_sql('tip_amount')} AS avg_tip,
+       {avg_sql('trip_duration_minutes')} AS avg_duration_minutes,
+       {sum_sql('total_amount')} AS total_revenue
 FROM silver GROUP BY pickup_hour ORDER BY pickup_hour
 """
 
 WEEKDAY_METRICS_SQL = f"""
 {_SILVER_CTE}
 SELECT pickup_day_of_week, {_DAY_NAME_SQL} AS day_name, CAST(count(*) AS BIGINT) AS total_trips,
-       {_avg_sql('fare_amount')} AS avg_fare, {_avg_sql('trip_distance')} AS avg_distance,
-       {_avg_sql('total_amount')} AS avg_total_amount,
-       {_sum_sql('total_amount')} AS total_revenue
+       {avg_sql('fare_amount')} AS avg_fare, {avg_sql('trip_distance')} AS avg_distance,
+       {avg_sql('total_amount')} AS avg_total_amount,
+       {sum_sql('total_amount')} AS total_revenue
 FROM silver GROUP BY pickup_day_of_week ORDER BY pickup_day_of_week
 """
 
@@ -316,8 +316,8 @@ PAYMENT_METRICS_SQL = f"""
 {_SILVER_CTE}
 SELECT payment_type, {_PAYMENT_NAME_SQL} AS payment_type_name,
        CAST(count(*) AS BIGINT) AS total_trips,
-       {_avg_sql('fare_amount')} AS avg_fare, {_avg_sql('tip_amount')} AS avg_tip,
-       {_sum_sql('total_amount')} AS total_revenue
+       {avg_sql('fare_amount')} AS avg_fare, {avg_sql('tip_amount')} AS avg_tip,
+       {sum_sql('total_amount')} AS total_revenue
 FROM silver GROUP BY payment_type ORDER BY total_trips DESC, payment_type NULLS LAST
 """
 
@@ -329,10 +329,10 @@ SELECT CASE WHEN grouping(pickup_hour) = 0 THEN 'hour'
                      CASE WHEN grouping(pickup_day_of_week) = 0 THEN pickup_day_of_week END,
                      payment_type) AS BIGINT) AS key_value,
        CAST(count(*) AS BIGINT) AS total_trips,
-       {_avg_sql('fare_amount')} AS avg_fare, {_avg_sql('trip_distance')} AS avg_distance,
-       {_avg_sql('tip_amount')} AS avg_tip, {_avg_sql('total_amount')} AS avg_total_amount,
-       {_avg_sql('trip_duration_minutes')} AS avg_duration_minutes,
-       {_sum_sql('total_amount')} AS total_revenue
+       {avg_sql('fare_amount')} AS avg_fare, {avg_sql('trip_distance')} AS avg_distance,
+       {avg_sql('tip_amount')} AS avg_tip, {avg_sql('total_amount')} AS avg_total_amount,
+       {avg_sql('trip_duration_minutes')} AS avg_duration_minutes,
+       {sum_sql('total_amount')} AS total_revenue
 FROM silver
 GROUP BY GROUPING SETS ((pickup_hour), (pickup_day_of_week), (payment_type))
 """
@@ -340,9 +340,9 @@ GROUP BY GROUPING SETS ((pickup_hour), (pickup_day_of_week), (payment_type))
 WEEKDAY_HOUR_GRID_SQL = f"""
 {_SILVER_CTE}
 SELECT pickup_day_of_week, pickup_hour, CAST(count(*) AS BIGINT) AS total_trips,
-       {_avg_sql('fare_amount')} AS avg_fare,
-       {_avg_sql('trip_duration_minutes')} AS avg_duration_minutes,
-       {_sum_sql('total_amount')} AS total_revenue
+       {avg_sql('fare_amount')} AS avg_fare,
+       {avg_sql('trip_duration_minutes')} AS avg_duration_minutes,
+       {sum_sql('total_amount')} AS total_revenue
 FROM silver GROUP BY pickup_day_of_week, pickup_hour ORDER BY 1, 2
 """
 
@@ -350,8 +350,8 @@ PAYMENT_HOUR_GRID_SQL = f"""
 {_SILVER_CTE}
 SELECT payment_type, pickup_hour, {_PAYMENT_NAME_SQL} AS payment_type_name,
        CAST(count(*) AS BIGINT) AS total_trips,
-       {_avg_sql('fare_amount')} AS avg_fare, {_avg_sql('tip_amount')} AS avg_tip,
-       {_sum_sql('total_amount')} AS total_revenue
+       {avg_sql('fare_amount')} AS avg_fare, {avg_sql('tip_amount')} AS avg_tip,
+       {sum_sql('total_amount')} AS total_revenue
 FROM silver GROUP BY payment_type, pickup_hour ORDER BY 1 NULLS LAST, 2
 """
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.operators import cleanse, metrics, model, reports, sampling
+from tripflow.operators import cleanse, metrics, model, quality, reports, sampling
 from tripflow.plans import refresh
 from tripflow.plans import tables as t
 from tripflow.plans.state import lakehouse_for
@@ -381,3 +381,26 @@ def report_prediction_preview(spark: SparkSession, source_dir: str) -> DataFrame
 def prediction_error_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.error_by_hour(_stored_model(spark, source_dir).predictions)
 
+
+
+# ----------------------------------------------------------- data quality
+
+
+def pickup_zone_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips, average fare and distance, and revenue per pickup zone."""
+    return quality.zone_metrics(_silver(spark, source_dir))
+
+
+def total_amount_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw-layer trips whose total is not the sum of its fare components."""
+    return quality.total_mismatches(_bronze(spark, source_dir))
+
+
+def repeated_raw_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw-layer rows stored more than once, with their number of copies."""
+    return quality.repeated_rows(_bronze(spark, source_dir))
+
+
+def source_partition_timing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per source partition: rows picked up before, after or inside its month."""
+    return quality.partition_timing(read_table(spark, source_dir, "trip_records"))
