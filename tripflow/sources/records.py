@@ -98,12 +98,15 @@ def unreadable_objects(listing: DataFrame, scope: LoadScope = LoadScope()) -> Da
     )
 
 
-def list_location(spark: SparkSession, root: str, pattern: str = ".*") -> DataFrame:
+def list_location(
+    spark: SparkSession, root: str, pattern: str = ".*", checksums: bool = False
+) -> DataFrame:
     """List objects under a storage location in the listing's shape.
 
-    Uses the ``binaryFile`` source, which reads file contents only for the
-    columns asked for; here that is just the first four bytes.  ``md5`` is not
-    computed (it would read every byte) and is left null.
+    Uses the ``binaryFile`` source, which reads an object's bytes only when its
+    content is used: for the first four bytes, and for ``md5`` when
+    ``checksums`` is set (that reads every byte; objects must be under 2 GiB).
+    Without checksums ``md5`` is null.
     """
     root = root.rstrip("/")
     files = (
@@ -116,7 +119,7 @@ def list_location(spark: SparkSession, root: str, pattern: str = ".*") -> DataFr
     return files.select(
         relative.alias("path"),
         F.col("length").alias("size_bytes"),
-        F.lit(None).cast("string").alias("md5"),
+        (F.md5(F.col("content")) if checksums else F.lit(None).cast("string")).alias("md5"),
         F.to_timestamp_ntz(F.date_format("modificationTime", "yyyy-MM-dd HH:mm:ss.SSSSSS")).alias(
             "last_modified"
         ),
