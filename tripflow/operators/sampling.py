@@ -7,10 +7,13 @@ give the same sample and the same split.
 
 Taking the ``k`` rows with the smallest keys gives a uniform sample without
 replacement of exactly ``k`` rows.  ``orderBy(key).limit(k)`` would merge every
-partition's top ``k`` in one task; instead ``smallest`` narrows the key range
-with bucket histograms (one small aggregate per round), pulls only the keys
-near the cut to the driver (a bounded, checked number), and then keeps rows
-with a plain filter.  Identical rows share a key; when the cut falls inside such a
+partition's top ``k`` in one task; instead ``smallest`` makes two passes over
+the input.  The first counts rows per log-scale bucket of the key (at most
+1,025 counts reach the driver) and so learns the row count and the bucket
+that holds the k-th key.  The second checkpoints the *candidates*, the rows in
+buckets up to that one: about ``1.05 k`` rows.  The exact cut is then found on
+the candidates with key-bit histograms, pulling only the keys near the cut to
+the driver (a bounded, checked number), and rows are kept with a plain filter.  Identical rows share a key; when the cut falls inside such a
 group, the missing copies are generated from one representative row, which is
 exact because the copies are indistinguishable.
 """
@@ -24,14 +27,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.session import checkpoint_root
+
 KEY = "_rank_key"
 _MIN_KEY = -(2**63)
 _KEY_BITS = 64
 # Histogram buckets per narrowing round (a power of two); the driver receives
 # at most this many (bucket, count) pairs per round.
 _BUCKET_BITS = 12
-# Keys near the cut that may be pulled to the driver at once (16 bytes each).
-BAND_LIMIT = 250_000
+# Keys near the cut that may be pulled to the driver at once.
+BAND_LIMIT = 50_000
 
 
 def rank_key(columns: Sequence[str], salt: str) -> Column:
@@ -70,6 +75,47 @@ class Cut:
     rows: int
 
 
+# Log-scale buckets per doubling of the distance from the smallest key.
+_PER_OCTAVE = 16
+# Inputs larger than this many rows get their candidates checkpointed, so the
+# cut search rereads a small set instead of recomputing the input.
+MATERIALIZE_ABOVE = 2_000_000
+
+
+def _log_bucket() -> Column:
+    """Bucket of the key's distance from the smallest key, 16 per doubling (0-1024)."""
+    distance = F.col(KEY).cast("double") + F.lit(float(2**63))
+    return F.floor(F.log2(distance + F.lit(1.0)) * _PER_OCTAVE).cast("int")
+
+
+def candidates(df: DataFrame, k: int | None) -> tuple[DataFrame | None, int, int, int, int]:
+    """Rows that may be among the ``k`` smallest keys, and where the cut lies.
+
+    Returns ``(pool, rows, last, below, band_rows)``: the candidate rows (all
+    rows in log buckets up to ``last``, the bucket holding the k-th key), the
+    input row count, that bucket, the rows in earlier buckets and the rows in
+    it.  The pool has about ``1.05 k`` rows for distinct keys, plus repeats of
+    those rows; it is checkpointed when the input has more than
+    ``MATERIALIZE_ABOVE`` rows.  ``pool`` is None when every row is taken.
+    """
+    counts = df.groupBy(_log_bucket().alias("b")).count().collect()
+    rows = sum(int(r["count"]) for r in counts)
+    if k is None or k >= rows:
+        return None, rows, -1, 0, 0
+    below, last, band_rows = 0, -1, 0
+    for row in sorted(counts, key=lambda r: r["b"]):
+        count = int(row["count"])
+        if below + count >= k:
+            last, band_rows = int(row["b"]), count
+            break
+        below += count
+    pool = df.where(_log_bucket() <= F.lit(last))
+    if rows > MATERIALIZE_ABOVE:
+        checkpoint_root(df.sparkSession)
+        pool = pool.checkpoint(eager=True)
+    return pool, rows, last, below, band_rows
+
+
 def _histogram(df: DataFrame, shift: int, bracket: Column | None) -> list[tuple[int, int]]:
     """(bucket start, rows) of ``KEY >> shift`` buckets inside the bracket, in key order."""
     scoped = df if bracket is None else df.where(bracket)
@@ -77,7 +123,7 @@ def _histogram(df: DataFrame, shift: int, bracket: Column | None) -> list[tuple[
     return sorted((int(r["b"]) << shift, int(r["count"])) for r in counts)
 
 
-def find_cut(df: DataFrame, k: int | None) -> Cut:
+def find_cut(df: DataFrame, k: int | None, below: int = 0, rows: int | None = None) -> Cut:
     """Locate the cut of the ``k`` smallest values of ``KEY`` in ``df``.
 
     Each round counts rows per bucket of the top key bits inside the current
@@ -85,15 +131,16 @@ def find_cut(df: DataFrame, k: int | None) -> Cut:
     bracket to the bucket holding the k-th key.  The first round also counts
     all rows.  Once the bracket holds at most ``BAND_LIMIT`` rows, or a single
     key value, its (key, count) pairs are pulled and the cut is found exactly.
-    Uniform keys need one round up to a few hundred million rows.
+    Uniform keys need one round up to a few hundred million rows.  ``below``
+    rows with smaller keys lie outside ``df`` (then ``rows`` is the full count).
     """
     lo, shift = _MIN_KEY, _KEY_BITS - _BUCKET_BITS
     bracket = None
-    below = 0
-    rows = None
+    first_round = rows is None
     while True:
         buckets = _histogram(df, shift, bracket)
-        if rows is None:
+        if first_round:
+            first_round = False
             rows = sum(c for _, c in buckets)
             if k is None or k >= rows:
                 return Cut(None, 0, 0, rows)
@@ -112,13 +159,20 @@ def find_cut(df: DataFrame, k: int | None) -> Cut:
         shift = max(shift - _BUCKET_BITS, 0)
     # At most BAND_LIMIT rows, or one bucket that is a single key value (a
     # group of identical rows): at most BAND_LIMIT (key, count) pairs.
-    keys = df.where(bracket).groupBy(KEY).count().collect()
+    return _exact_cut(df.where(bracket), k, below, rows)
+
+
+def _exact_cut(band: DataFrame, k: int, below: int, rows: int) -> Cut:
+    """The cut, from the (key, count) pairs of ``band``; ``below`` rows precede it."""
+    keys = band.groupBy(KEY).count().collect()
     taken = below
     for row in sorted(keys, key=lambda r: r[KEY]):
         value, count = int(row[KEY]), int(row["count"])
         if taken + count > k:
             return Cut(value, k - taken, count, rows)
         taken += count
+    if taken == k:
+        return Cut(None, 0, 0, rows)  # the band ends exactly at the cut
     raise RuntimeError("rank keys changed between passes; the input is not deterministic")
 
 
@@ -141,16 +195,26 @@ def smallest(
     Returns ``(first, rest, rows)`` projected to ``columns``; ``first`` has
     exactly ``min(k, rows)`` rows (all rows when ``k`` is None).
     """
-    cut = find_cut(df, k)
+    pool, rows, last, below, band_rows = candidates(df, k)
+    if pool is None:
+        return df.select(*columns), df.limit(0).select(*columns), rows
+    outside = df.where(_log_bucket() > F.lit(last))
+    band = pool.where(_log_bucket() == F.lit(last))
+    if band_rows <= BAND_LIMIT:
+        cut = _exact_cut(band, k, below, rows)
+    else:
+        cut = find_cut(band, k, below, rows)
     if cut.value is None:
-        return df.select(*columns), df.limit(0).select(*columns), cut.rows
-    first = df.where(F.col(KEY) < F.lit(cut.value)).select(*columns)
-    rest = df.where(F.col(KEY) > F.lit(cut.value)).select(*columns)
+        return pool.select(*columns), outside.select(*columns), rows
+    first = pool.where(F.col(KEY) < F.lit(cut.value)).select(*columns)
+    rest = pool.where(F.col(KEY) > F.lit(cut.value)).select(*columns).unionByName(
+        outside.select(*columns)
+    )
     if cut.copies > 0:
-        first = first.unionByName(_copies_of(df, cut, cut.copies, columns))
+        first = first.unionByName(_copies_of(pool, cut, cut.copies, columns))
     if cut.tie_rows - cut.copies > 0:
-        rest = rest.unionByName(_copies_of(df, cut, cut.tie_rows - cut.copies, columns))
-    return first, rest, cut.rows
+        rest = rest.unionByName(_copies_of(pool, cut, cut.tie_rows - cut.copies, columns))
+    return first, rest, rows
 
 
 def sample_rows(df: DataFrame, n: int | None, seed: int = 42) -> DataFrame:

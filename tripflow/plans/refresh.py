@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tripflow.operators import cleanse, metrics, model, sampling
 from tripflow.plans import tables as t
-from tripflow.plans.state import checkpoint_root
+from tripflow.session import checkpoint_root
 from tripflow.plans.tables import Lakehouse
 from tripflow.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
 from tripflow.sources import bronze as raw
@@ -119,15 +119,16 @@ def train(
 ) -> TrainingResult:
     """Sample, split exactly, fit and evaluate; writes nothing.
 
-    The sample holds at most ``n`` rows, so it is checkpointed to the
-    session's checkpoint folder: fitting, scoring and evaluation then read
-    the bounded sample instead of rescanning the cleaned layer.
+    The sample's model inputs (at most ``n`` rows) are checkpointed to the
+    session's checkpoint folder, so the split, the fit (two passes), scoring
+    and evaluation read that bounded set instead of recomputing the sample
+    from the cleaned layer.
     """
     checkpoint_root(spark)
     sample, rows = sampling.sample_with_size(silver, n, seed)
     k = sampling.sample_size(rows, n)
     inputs = model.model_inputs(sample).checkpoint(eager=True)
-    split = sampling.split_rows(inputs, test_fraction, seed, rows=k).checkpoint(eager=True)
+    split = sampling.split_rows(inputs, test_fraction, seed, rows=k)
     fitted = model.fit(split.where(F.col(model.SPLIT) == "train"))
     scored = model.score(split, fitted)
     stats = model.split_metrics(scored).collect()

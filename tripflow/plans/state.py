@@ -1,9 +1,7 @@
-"""Shared locations for tables, stream checkpoints and materialized samples.
+"""Locations of the lakehouse and stream checkpoints that belong to one input.
 
-On a cluster these must be shared storage, never a machine-local folder.  The
-session's own settings decide: ``spark.checkpoint.dir`` for checkpoints and
-``spark.sql.warehouse.dir`` for tables.  A checkpoint folder is set only when
-the session has none.
+Derived state (tables, stream progress) is kept apart per source location so
+that runs over different inputs never share it.
 """
 
 from __future__ import annotations
@@ -13,22 +11,7 @@ import hashlib
 from pyspark.sql import SparkSession
 
 from tripflow.plans.tables import Lakehouse
-
-
-def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set under the warehouse if unset."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    if not configured:
-        configured = f"{warehouse_root(spark)}/_checkpoints"
-    spark.sparkContext.setCheckpointDir(configured)
-    return spark.sparkContext.getCheckpointDir() or configured
-
-
-def warehouse_root(spark: SparkSession) -> str:
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+from tripflow.session import checkpoint_root, warehouse_root
 
 
 def scope_id(source: str) -> str:
@@ -41,6 +24,11 @@ def lakehouse_for(spark: SparkSession, source: str, database: str | None = None)
     return Lakehouse(f"{warehouse_root(spark)}/tripflow/{scope_id(source)}", database)
 
 
-def stream_checkpoint(spark: SparkSession, source: str, name: str) -> str:
-    """Checkpoint location of a named stream over ``source``."""
-    return f"{checkpoint_root(spark).rstrip('/')}/tripflow/{scope_id(source)}/{name}"
+def stream_checkpoint(spark: SparkSession, source: str, target: str, name: str) -> str:
+    """Checkpoint location of a named stream from ``source`` into ``target``.
+
+    Keyed by both ends: a stream that writes somewhere else starts afresh
+    instead of skipping input it wrote to another place.
+    """
+    scope = scope_id(f"{source}->{target}")
+    return f"{checkpoint_root(spark).rstrip('/')}/tripflow/streams/{scope}/{name}"

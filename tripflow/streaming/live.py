@@ -46,7 +46,7 @@ def clean_stream(spark: SparkSession, source: str, lakehouse: Lakehouse, name: s
     query = (
         cleanse.silver(raw_stream(spark, source))
         .writeStream.format("parquet")
-        .option("checkpointLocation", stream_checkpoint(spark, source, name))
+        .option("checkpointLocation", stream_checkpoint(spark, source, target, name))
         .outputMode("append")
         .trigger(availableNow=True)
         .start(target)
@@ -70,7 +70,10 @@ def hourly_stream(spark: SparkSession, source: str, lakehouse: Lakehouse, name:
     query = (
         running_totals(cleanse.silver(raw_stream(spark, source)))
         .writeStream.outputMode("complete")
-        .option("checkpointLocation", stream_checkpoint(spark, source, name))
+        .option(
+            "checkpointLocation",
+            stream_checkpoint(spark, source, lakehouse.path(t.HOURLY), name),
+        )
         .foreachBatch(publish)
         .trigger(availableNow=True)
         .start()
