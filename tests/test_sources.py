@@ -134,3 +134,35 @@ def test_mixed_type_location(spark, tmp_path):
     assert rows[(None, 1)]["failed_fields"] == ["vendorID"]
     assert rows[(1, None)]["failed_fields"] == ["passengerCount"]
     assert all(r["source_file"].startswith("puYear=2019/") for r in typed.collect())
+
+
+def test_live_location_prunes_partitions(spark, tmp_path):
+    # Made-up rows written as a Hive-partitioned location.
+    root = str(tmp_path / "yellow")
+    df = spark.createDataFrame(
+        [("1", 2018, 12), ("2", 2019, 1), ("3", 2019, 10), ("4", 2020, 1)],
+        "vendorID string, puYear int, puMonth int",
+    )
+    df.write.partitionBy("puYear", "puMonth").parquet(root)
+    read = records.read_location(spark, root, years=[2019])
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "puYear" in plan.split("PartitionFilters")[1]
+    got = sorted(r["source_file"].split("/")[1] for r in read.collect())
+    assert got == ["puMonth=1", "puMonth=10"]
+    scoped = read.where(records.full_match(F.col("source_file"), records.LIST_PATTERN))
+    assert [r["vendorID"] for r in scoped.collect()] == ["2"]
+
+
+def test_catalog_entry_follows_schema_changes(spark, tmp_path):
+    lakehouse = Lakehouse(str(tmp_path / "lake"))
+    lakehouse.replace(spark, ("gold", "shape_probe"), spark.createDataFrame([(1,)], "a long"))
+    lakehouse.replace(spark, ("gold", "shape_probe"), spark.createDataFrame([("x", 2.0)], "b string, c double"))
+    assert spark.table("gold.shape_probe").columns == ["b", "c"]
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_load_report_matches_sql(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    report = jobs.bronze_load_report(spark, path)
+    shaped = report.withColumn("has_error", F.col("first_error").isNotNull()).drop("first_error")
+    assert_matches_sql(shaped, path, bronze.LOAD_REPORT_SQL)

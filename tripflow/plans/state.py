@@ -14,6 +14,11 @@ from tripflow.plans.tables import Lakehouse
 from tripflow.session import checkpoint_root, warehouse_root
 
 
+# Version of the table layout; a new version starts every lakehouse afresh
+# instead of reusing tables written in an older layout.
+LAYOUT_VERSION = 1
+
+
 def scope_id(source: str) -> str:
     """Short stable id of a source location, to keep its derived state apart."""
     return hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
@@ -21,7 +26,8 @@ def scope_id(source: str) -> str:
 
 def lakehouse_for(spark: SparkSession, source: str, database: str | None = None) -> Lakehouse:
     """The lakehouse that holds the layer tables built from ``source``."""
-    return Lakehouse(f"{warehouse_root(spark)}/tripflow/{scope_id(source)}", database)
+    scope = scope_id(f"{source}@{LAYOUT_VERSION}")
+    return Lakehouse(f"{warehouse_root(spark)}/tripflow/{scope}", database)
 
 
 def stream_checkpoint(spark: SparkSession, source: str, target: str, name: str) -> str:

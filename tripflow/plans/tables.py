@@ -65,10 +65,16 @@ class Lakehouse:
         name, path = self.name(table), self.path(table)
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace(table[0])}")
         if spark.catalog.tableExists(name):
-            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-            spark.sql(f"REFRESH TABLE {name}")
-        else:
-            spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
+            if spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} is a managed table; refusing to repoint it")
+            if _shape(spark.table(name).schema) == _shape(schema):
+                spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+                spark.sql(f"REFRESH TABLE {name}")
+                return
+            # Same name, new columns: drop the entry (external, so no data
+            # is touched) and register the table afresh.
+            spark.sql(f"DROP TABLE {name}")
+        spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
 
     def replace(
         self,
@@ -103,3 +109,7 @@ class Lakehouse:
         path = jvm.org.apache.hadoop.fs.Path(self.path(table))
         fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(path))
+
+
+def _shape(schema: T.StructType) -> list[tuple[str, str]]:
+    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
