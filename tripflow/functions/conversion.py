@@ -98,6 +98,19 @@ def convert(col: Column, source_type: T.DataType, target_type: T.DataType) -> Co
     return col.try_cast(target_type)
 
 
+def can_fail(source_type: T.DataType, target_type: T.DataType) -> bool:
+    """False when every value of ``source_type`` converts (same type or a widening)."""
+    if source_type == target_type:
+        return False
+    if isinstance(target_type, T.LongType):
+        return not isinstance(source_type, (T.ByteType, T.ShortType, T.IntegerType, T.BooleanType))
+    if isinstance(target_type, T.DoubleType):
+        return not isinstance(source_type, T.NumericType)
+    if isinstance(target_type, T.StringType):
+        return False
+    return not (isinstance(target_type, T.TimestampNTZType) and isinstance(source_type, (T.TimestampType, T.DateType)))
+
+
 def failed(source: Column, converted: Column) -> Column:
     """True when a present source value did not survive conversion."""
     return source.isNotNull() & converted.isNull()
@@ -110,5 +123,7 @@ def names_where(flags: list[tuple[str, Column]]) -> Column:
     expression stays inside whole-stage code generation.  Names must not
     contain commas.
     """
+    if not flags:
+        return F.array().cast("array<string>")
     joined = F.concat_ws(",", *[F.when(flag, F.lit(name)) for name, flag in flags])
     return F.when(joined == "", F.array().cast("array<string>")).otherwise(F.split(joined, ","))

@@ -70,7 +70,7 @@ class LoadScope:
         ``spark.sql.autoBroadcastJoinThreshold`` (adaptive execution checks
         again with the real size); otherwise it shuffles both sides by path.
         """
-        bad = self.unreadable(listing).select(F.col("path").alias(SOURCE_FILE)).distinct()
+        bad = self.unreadable(listing).select(F.col("path").alias(SOURCE_FILE))
         scoped = records.where(full_match(F.col(SOURCE_FILE), self.pattern))
         return scoped.join(bad, SOURCE_FILE, "left_anti")
 
