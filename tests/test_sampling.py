@@ -107,3 +107,19 @@ def test_first_rows_are_stable_and_distinct(spark, small):
     a = sampling.first_rows(inputs, 40, "preview")
     b = sampling.first_rows(inputs.repartition(5), 40, "preview")
     assert a.count() == 40 and _multiset(a) == _multiset(b)
+
+
+def test_copies_at_the_cut_keep_timestamps(spark):
+    import datetime as dt
+
+    # Made-up trips: 40 copies of one row plus distinct rows, under a zone with DST.
+    ts = dt.datetime(2019, 3, 10, 2, 30)
+    rows = [(ts, 1.5)] * 40 + [(ts + dt.timedelta(minutes=i), float(i)) for i in range(1, 41)]
+    df = spark.createDataFrame(rows, "t timestamp_ntz, v double")
+    for k in (5, 30, 41, 60):
+        sample = sampling.sample_rows(df, k)
+        got = _multiset(sample)
+        assert sum(got.values()) == k
+        full = _multiset(df)
+        for row, n in got.items():
+            assert full[row] >= n

@@ -177,14 +177,16 @@ def _exact_cut(band: DataFrame, k: int, below: int, rows: int) -> Cut:
 
 
 def _copies_of(df: DataFrame, cut: Cut, copies: int, columns: Sequence[str]) -> DataFrame:
-    """``copies`` rows identical to the rows whose key equals the cut value."""
-    spark = df.sparkSession
-    template = df.where(F.col(KEY) == F.lit(cut.value)).select(*columns).limit(1).collect()[0]
-    fields = {f.name: f.dataType for f in df.schema.fields}
-    partitions = max(1, copies // 1_000_000)
-    return spark.range(copies, numPartitions=partitions).select(
-        *[F.lit(template[c]).cast(fields[c]).alias(c) for c in columns]
-    )
+    """``copies`` rows identical to the rows whose key equals the cut value.
+
+    One representative row is repeated inside Spark (values never pass
+    through Python); ``copies`` is at most the requested sample size.
+    """
+    template = df.where(F.col(KEY) == F.lit(cut.value)).select(*columns).limit(1)
+    repeated = template.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies)))
+    if copies > 1_000_000:
+        repeated = repeated.repartition(max(1, copies // 1_000_000))
+    return repeated.select(*columns)
 
 
 def smallest(
