@@ -78,15 +78,21 @@ def transform(spark: SparkSession, bronze: DataFrame, lakehouse: Lakehouse) -> T
         hourly = lakehouse.replace(spark, t.HOURLY, metrics.hourly(cells))
         daily = lakehouse.replace(spark, t.DAILY, metrics.weekday(cells))
         payment = lakehouse.replace(spark, t.PAYMENT, metrics.payment(cells))
-        silver_rows = cells.agg(F.sum("trips")).first()[0] or 0
+        # Row counts of all four tables from the cells, in one small job.
+        sizes = cells.agg(
+            F.sum("trips").alias("silver"),
+            F.count_distinct("pickup_hour").alias("hours"),
+            F.count_distinct("pickup_day_of_week").alias("days"),
+            F.count_distinct(F.coalesce(F.col("payment_type").cast("string"), F.lit("null"))).alias("codes"),
+        ).first()
     finally:
         cells.unpersist()
     counts = spark.createDataFrame(
         [
-            (lakehouse.name(t.CLEAN_TRIPS), int(silver_rows)),
-            (lakehouse.name(t.HOURLY), hourly.count()),
-            (lakehouse.name(t.DAILY), daily.count()),
-            (lakehouse.name(t.PAYMENT), payment.count()),
+            (lakehouse.name(t.CLEAN_TRIPS), int(sizes["silver"] or 0)),
+            (lakehouse.name(t.HOURLY), int(sizes["hours"])),
+            (lakehouse.name(t.DAILY), int(sizes["days"])),
+            (lakehouse.name(t.PAYMENT), int(sizes["codes"])),
         ],
         COUNT_SCHEMA,
     )
