@@ -166,3 +166,22 @@ def test_load_report_matches_sql(spark, request, folder):
     report = jobs.bronze_load_report(spark, path)
     shaped = report.withColumn("has_error", F.col("first_error").isNotNull()).drop("first_error")
     assert_matches_sql(shaped, path, bronze.LOAD_REPORT_SQL)
+
+
+def test_live_listing_reads_magic_and_checksums(spark, tmp_path):
+    import hashlib
+
+    # Made-up objects: one Parquet file, one text file posing as Parquet, one marker.
+    root = tmp_path / "yellow"
+    spark.createDataFrame([(1,)], "a int").coalesce(1).write.parquet(str(root / "puYear=2019" / "puMonth=1"))
+    bogus = root / "puYear=2019" / "puMonth=1" / "broken.parquet"
+    bogus.write_bytes(b'{"ad": 1}')
+    listing = records.list_location(spark, str(root), checksums=True)
+    rows = {r["path"]: r for r in listing.collect()}
+    broken = rows["puYear=2019/puMonth=1/broken.parquet"]
+    assert bytes(broken["magic"]) == b'{"ad' and broken["size_bytes"] == 9
+    assert broken["md5"] == hashlib.md5(b'{"ad": 1}').hexdigest()
+    parquet = [p for p in rows if p.endswith(".parquet") and "part-" in p]
+    assert parquet and bytes(rows[parquet[0]]["magic"]) == b"PAR1"
+    unreadable = records.unreadable_objects(listing).collect()
+    assert [r["path"] for r in unreadable] == ["puYear=2019/puMonth=1/broken.parquet"]
