@@ -50,13 +50,27 @@ def ingest_bronze(
     non-Parquet objects to the unreadable-files table.  Returns the stored raw
     layer.
     """
+    return ingest_bronze_counted(spark, records, listing, lakehouse, scope, stamp)[0]
+
+
+def ingest_bronze_counted(
+    spark: SparkSession,
+    records: DataFrame,
+    listing: DataFrame,
+    lakehouse: Lakehouse,
+    scope: LoadScope = LoadScope(),
+    stamp: dt.datetime | None = None,
+) -> tuple[DataFrame, int]:
+    """``ingest_bronze``, also returning the rows loaded (counted during the write)."""
     lakehouse.create_namespaces(spark)
     stamp = stamp or load_time(spark)
     scoped = scope.records(records, listing)
-    lakehouse.replace(spark, t.RAW_TRIPS, raw.loadable(scoped, F.lit(stamp)), BRONZE_SCHEMA)
+    stored, rows = lakehouse.replace_counted(
+        spark, t.RAW_TRIPS, raw.loadable(scoped, F.lit(stamp)), BRONZE_SCHEMA
+    )
     lakehouse.replace(spark, t.RAW_REJECTS, raw.rejects(scoped))
     lakehouse.replace(spark, t.UNREADABLE_FILES, unreadable_objects(listing, scope))
-    return lakehouse.read(spark, t.RAW_TRIPS, BRONZE_SCHEMA)
+    return stored, rows
 
 
 @dataclass(frozen=True)
@@ -206,15 +220,14 @@ def full_refresh(
     n: int | None = 100_000,
 ) -> DataFrame:
     """Rebuild all seven tables in order from the source files; returns row counts."""
-    bronze = ingest_bronze(spark, records, listing, lakehouse, scope)
-    bronze_rows = bronze.count()
+    bronze, bronze_rows = ingest_bronze_counted(spark, records, listing, lakehouse, scope)
     refreshed = transform(spark, bronze, lakehouse)
     trained = train_and_store(spark, refreshed.silver, lakehouse, n)
     model_counts = spark.createDataFrame(
         [
             (lakehouse.name(t.RAW_TRIPS), bronze_rows),
-            (lakehouse.name(t.PREDICTIONS), trained.predictions.count()),
-            (lakehouse.name(t.MODEL_METRICS), trained.card.count()),
+            (lakehouse.name(t.PREDICTIONS), trained.test_rows),
+            (lakehouse.name(t.MODEL_METRICS), 1),
         ],
         COUNT_SCHEMA,
     )

@@ -13,7 +13,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LAYERS = ("bronze", "silver", "gold")
@@ -89,6 +90,18 @@ class Lakehouse:
         self.register(spark, table, schema)
         return self.read(spark, table, schema)
 
+    def replace_counted(
+        self,
+        spark: SparkSession,
+        table: tuple[str, str],
+        df: DataFrame,
+        schema: T.StructType | None = None,
+    ) -> tuple[DataFrame, int]:
+        """Like ``replace``, also returning the rows written, counted during the write."""
+        observed = Observation(f"rows_{table[1]}")
+        stored = self.replace(spark, table, df.observe(observed, F.count(F.lit(1)).alias("rows")), schema)
+        return stored, int(observed.get["rows"])
+
     def append(self, spark: SparkSession, table: tuple[str, str], df: DataFrame) -> None:
         """Append the rows of ``df`` to ``table``."""
         df.write.mode("append").parquet(self.path(table))
