@@ -60,3 +60,23 @@ def test_prediction_reports(spark, small, tmp_path):
 def test_model_card_report(spark, small, name):
     card = getattr(jobs, name)(spark, small).collect()
     assert len(card) == 1 and card[0]["model_name"] == "LinearRegression_FarePrediction"
+
+
+def test_full_refresh_on_empty_training_set_keeps_model_tables(spark, small, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tripflow.operators.model import EmptyTrainingSet
+
+    lakehouse = Lakehouse(str(tmp_path / "lake"))
+    records = jobs.read_table(spark, small, "trip_records")
+    listing = jobs.read_table(spark, small, "source_files")
+    refresh.full_refresh(spark, records, listing, lakehouse)
+    card = rows_of(lakehouse.read(spark, t.MODEL_METRICS))
+    predictions = lakehouse.read(spark, t.PREDICTIONS).count()
+    # Made-up failure: every fare set to zero, so no trip survives cleaning.
+    zero_fares = records.withColumn("fareAmount", F.lit(0.0))
+    with pytest.raises(EmptyTrainingSet):
+        refresh.full_refresh(spark, zero_fares, listing, lakehouse)
+    assert rows_of(lakehouse.read(spark, t.MODEL_METRICS)) == card
+    assert lakehouse.read(spark, t.PREDICTIONS).count() == predictions
+    assert lakehouse.read(spark, t.CLEAN_TRIPS).count() == 0
