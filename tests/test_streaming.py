@@ -46,3 +46,31 @@ def test_hourly_stream_equals_batch(spark, odd, tmp_path):
     out = live.hourly_stream(spark, source, lakehouse)
     batch = metrics.hourly(metrics.trip_cells(cleanse.silver(jobs._bronze(spark, odd))))
     assert rows_of(out) == rows_of(batch)
+
+
+def test_clean_stream_restarts_when_its_output_is_gone(spark, odd, tmp_path):
+    source = str(tmp_path / "raw")
+    _arrive(spark, odd, source, 0)
+    first = Lakehouse(str(tmp_path / "lake-a"))
+    live.clean_stream(spark, source, first)
+    # A new, empty output location must not inherit the first one's progress.
+    second = Lakehouse(str(tmp_path / "lake-b"))
+    out = live.clean_stream(spark, source, second)
+    bronze = jobs._bronze(spark, odd)
+    third = bronze.where(F.abs(F.xxhash64(*bronze.columns)) % 3 == 0)
+    assert _bag(out) == _bag(cleanse.silver(third))
+
+
+def test_clean_stream_rebuilds_a_wiped_output(spark, odd, tmp_path):
+    import shutil
+
+    source = str(tmp_path / "raw")
+    _arrive(spark, odd, source, 1)
+    lake_root = tmp_path / "lake"
+    lakehouse = Lakehouse(str(lake_root))
+    live.clean_stream(spark, source, lakehouse)
+    shutil.rmtree(lake_root)  # the test's own output folder, made above
+    out = live.clean_stream(spark, source, lakehouse)
+    bronze = jobs._bronze(spark, odd)
+    part = bronze.where(F.abs(F.xxhash64(*bronze.columns)) % 3 == 1)
+    assert _bag(out) == _bag(cleanse.silver(part))

@@ -7,6 +7,7 @@ that runs over different inputs never share it.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -30,11 +31,37 @@ def lakehouse_for(spark: SparkSession, source: str, database: str | None = None)
     return Lakehouse(f"{warehouse_root(spark)}/tripflow/{scope}", database)
 
 
-def stream_checkpoint(spark: SparkSession, source: str, target: str, name: str) -> str:
-    """Checkpoint location of a named stream from ``source`` into ``target``.
+def stream_identity(spark: SparkSession, folder: str) -> str:
+    """Id of the stream output kept in ``folder``, created on first use.
 
-    Keyed by both ends: a stream that writes somewhere else starts afresh
-    instead of skipping input it wrote to another place.
+    Stored as ``folder/_stream_id`` (names starting with ``_`` are ignored by
+    readers).  A wiped output folder gets a new id, and so a new checkpoint,
+    instead of resuming from progress whose output no longer exists.
     """
-    scope = scope_id(f"{source}->{target}")
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_stream_id")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path):
+        stream = fs.open(path)
+        try:
+            return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")).strip()
+        finally:
+            stream.close()
+    identity = uuid.uuid4().hex
+    out = fs.create(path, False)
+    try:
+        out.write(bytearray(identity.encode()))
+    finally:
+        out.close()
+    return identity
+
+
+def stream_checkpoint(spark: SparkSession, source: str, output: str, name: str) -> str:
+    """Checkpoint location of a named stream from ``source`` into the ``output`` folder.
+
+    Keyed by the source, the output folder and the output's identity: a
+    stream that writes somewhere else, or into a wiped folder, starts afresh.
+    """
+    identity = stream_identity(spark, output)
+    scope = scope_id(f"{source}->{output}#{identity}")
     return f"{checkpoint_root(spark).rstrip('/')}/tripflow/streams/{scope}/{name}"

@@ -5,8 +5,8 @@ stateless filter, so the cleaned-layer stream writes through the file sink,
 whose commit log makes every micro-batch land exactly once even when a batch
 is retried after a stop.  The hourly metrics keep running totals (count, and
 sum and non-null count per measure) per pickup hour in the state store; each
-micro-batch rewrites the small metrics table from the totals, so a replayed
-batch leaves the same table.  There is no watermark: state is 24 keys and no
+micro-batch stores the totals and rewrites the small metrics table from them,
+so a replayed batch leaves the same tables.  There is no watermark: state is 24 keys and no
 row is ever dropped for arriving late.  Restarts resume from the checkpoint.
 """
 
@@ -65,14 +65,17 @@ def hourly_stream(spark: SparkSession, source: str, lakehouse: Lakehouse, name:
     lakehouse.create_namespaces(spark)
 
     def publish(totals: DataFrame, batch_id: int) -> None:
-        lakehouse.replace(spark, t.HOURLY, metrics.hourly(totals))
+        # Totals first, then the rounded table derived from them, so the
+        # table can always be rebuilt from the stored totals.
+        stored = lakehouse.replace(spark, t.HOURLY_TOTALS, totals)
+        lakehouse.replace(spark, t.HOURLY, metrics.hourly(stored))
 
     query = (
         running_totals(cleanse.silver(raw_stream(spark, source)))
         .writeStream.outputMode("complete")
         .option(
             "checkpointLocation",
-            stream_checkpoint(spark, source, lakehouse.path(t.HOURLY), name),
+            stream_checkpoint(spark, source, f"{lakehouse.root.rstrip('/')}/_streams/{name}", name),
         )
         .foreachBatch(publish)
         .trigger(availableNow=True)
@@ -80,7 +83,11 @@ def hourly_stream(spark: SparkSession, source: str, lakehouse: Lakehouse, name:
     )
     query.awaitTermination()
     if not lakehouse.exists(spark, t.HOURLY):
-        # No micro-batch ran (no input at all): publish an empty table.
-        lakehouse.replace(spark, t.HOURLY, metrics.hourly(running_totals(
-            spark.createDataFrame([], SILVER_SCHEMA))))
+        if lakehouse.exists(spark, t.HOURLY_TOTALS):
+            # Stopped between the two writes: rebuild from the stored totals.
+            totals = lakehouse.read(spark, t.HOURLY_TOTALS)
+        else:
+            # No micro-batch has run (no input yet): publish an empty table.
+            totals = running_totals(spark.createDataFrame([], SILVER_SCHEMA))
+        lakehouse.replace(spark, t.HOURLY, metrics.hourly(totals))
     return lakehouse.read(spark, t.HOURLY).orderBy("pickup_hour")
