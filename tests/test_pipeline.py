@@ -80,3 +80,14 @@ def test_full_refresh_on_empty_training_set_keeps_model_tables(spark, small, tmp
     assert rows_of(lakehouse.read(spark, t.MODEL_METRICS)) == card
     assert lakehouse.read(spark, t.PREDICTIONS).count() == predictions
     assert lakehouse.read(spark, t.CLEAN_TRIPS).count() == 0
+
+
+def test_command_line_lists_and_runs_jobs(spark, small, capsys):
+    from tripflow.__main__ import main
+
+    main(["list"])
+    listed = capsys.readouterr().out
+    assert "gold_hourly" in listed and "full_refresh" in listed
+    main(["job", "report_hourly_volume", small, "--show", "3"])
+    shown = capsys.readouterr().out
+    assert "pickup_hour" in shown and "total_trips" in shown
