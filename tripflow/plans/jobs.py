@@ -138,30 +138,37 @@ def trip_time_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def filter_fare(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw-layer trips with 0 < fare < 500."""
     return cleanse.keep_rule(_bronze(spark, source_dir), "fare")
 
 
 def filter_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw-layer trips with 0 < distance < 100 miles."""
     return cleanse.keep_rule(_bronze(spark, source_dir), "distance")
 
 
 def filter_passengers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw-layer trips with one to six passengers."""
     return cleanse.keep_rule(_bronze(spark, source_dir), "passengers")
 
 
 def filter_time_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw-layer trips whose pickup is strictly before drop-off."""
     return cleanse.keep_rule(_bronze(spark, source_dir), "time_order")
 
 
 def filter_duration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw-layer trips lasting 1 to 240 minutes, counted as minute boundaries."""
     return cleanse.keep_rule(_bronze(spark, source_dir), "duration")
 
 
 def silver_reject_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw, kept and dropped row counts and the share dropped."""
     return cleanse.reject_rate(_bronze(spark, source_dir))
 
 
 def silver_rule_failures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows failing each cleaning rule, and rows failing only that rule."""
     return cleanse.rule_failures(_bronze(spark, source_dir))
 
 
@@ -220,15 +227,18 @@ def transform_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def gold_grouping_sets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly, weekday and payment metrics as one long table."""
     return metrics.grouping_sets(metrics.trip_cells(_silver(spark, source_dir)))
 
 
 def hourly_weekday_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekday-by-hour grid of trips, fare, minutes and revenue."""
     cells = metrics.trip_cells(_silver(spark, source_dir), ["pickup_day_of_week", "pickup_hour"])
     return metrics.weekday_hour_grid(cells)
 
 
 def payment_hour_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment-type-by-hour grid of trips, fare, tip and revenue."""
     cells = metrics.trip_cells(_silver(spark, source_dir), ["payment_type", "pickup_hour"])
     return metrics.payment_hour_grid(cells)
 
@@ -291,41 +301,50 @@ def train_fare_model_full(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sample_training_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Uniform sample of at most 100,000 cleaned trips."""
     return sampling.sample_rows(_silver(spark, source_dir), 100_000)
 
 
 def model_inputs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five model features and the fare label of every cleaned trip."""
     return model.model_inputs(_silver(spark, source_dir))
 
 
 def feature_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each cleaned trip's features as one numeric array, with its label."""
     return model.feature_vectors(_silver(spark, source_dir))
 
 
 def train_test_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The training sample with an exact 80/20 train/test split."""
     sample, rows = sampling.sample_with_size(_silver(spark, source_dir), 100_000)
     inputs = model.model_inputs(sample)
     return sampling.split_rows(inputs, 0.2, 42, rows=sampling.sample_size(rows, 100_000))
 
 
 def model_coefficients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Intercept and coefficients of the fare model fitted on the train rows."""
     return _trained(spark, source_dir).model.terms(spark)
 
 
 def predict_fare(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train and test rows of the sample with unrounded predictions."""
     return _trained(spark, source_dir).scored
 
 
 def model_split_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, MAE and R squared of the fare model per split."""
     result = _trained(spark, source_dir)
     return spark.createDataFrame(result.split_metrics, "split string, rows bigint, mae double, r2 double")
 
 
 def gold_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store and return the test-set predictions."""
     return _stored_model(spark, source_dir).predictions
 
 
 def gold_model_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store and return the one-row model card."""
     return _stored_model(spark, source_dir).card
 
 
@@ -347,38 +366,47 @@ def _gold(spark: SparkSession, source_dir: str, build) -> DataFrame:
 
 
 def dashboard_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total trips, mean of hourly average fares, and total revenue."""
     return reports.kpis(_gold(spark, source_dir, metrics.hourly))
 
 
 def report_hourly_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips by pickup hour."""
     return reports.hourly_volume(_gold(spark, source_dir, metrics.hourly))
 
 
 def report_hourly_fare_tip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Average fare and tip by pickup hour."""
     return reports.hourly_fare_tip(_gold(spark, source_dir, metrics.hourly))
 
 
 def report_weekday_chart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and average fare by weekday name, Sunday first."""
     return reports.weekday_chart(_gold(spark, source_dir, metrics.weekday))
 
 
 def report_payment_chart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips by payment type name, most first."""
     return reports.payment_chart(_gold(spark, source_dir, metrics.payment))
 
 
 def report_model_card(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Model name, test MAE and R squared of the stored model."""
     return reports.model_card(_stored_model(spark, source_dir).card)
 
 
 def report_actual_vs_predicted(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Up to 5,000 (actual, predicted) fare pairs of stored predictions."""
     return reports.actual_vs_predicted(_stored_model(spark, source_dir).predictions)
 
 
 def report_prediction_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Up to 100 full rows of the stored predictions."""
     return reports.prediction_preview(_stored_model(spark, source_dir).predictions)
 
 
 def prediction_error_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, mean absolute residual and mean residual per pickup hour."""
     return reports.error_by_hour(_stored_model(spark, source_dir).predictions)
 
 
