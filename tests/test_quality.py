@@ -7,6 +7,7 @@ import pytest
 from support import assert_matches_sql
 from tripflow.operators import quality
 from tripflow.plans import jobs
+from tripflow.sources import incremental
 
 
 @pytest.mark.parametrize(
@@ -16,6 +17,9 @@ from tripflow.plans import jobs
         ("total_amount_mismatches", quality.TOTAL_MISMATCHES_SQL),
         ("repeated_raw_rows", quality.REPEATED_ROWS_SQL),
         ("source_partition_timing", quality.PARTITION_TIMING_SQL),
+        ("zone_hour_demand", quality.ZONE_HOUR_DEMAND_SQL),
+        ("rejects_by_month", quality.REJECTS_BY_MONTH_SQL),
+        ("load_history_by_week", incremental.HISTORY_BY_WEEK_SQL),
     ],
 )
 @pytest.mark.parametrize("folder", ["small", "odd"])
@@ -36,3 +40,10 @@ def test_repeated_rows_account_for_duplicates(spark, odd):
     copies = jobs.repeated_raw_rows(spark, odd).collect()
     extra = sum(r["copies"] - 1 for r in copies)
     assert bronze.count() - extra == bronze.distinct().count()
+
+
+def test_rejects_by_month_add_up_to_rule_failures(spark, odd):
+    per_rule = {r["rule"]: r["failed_rows"] for r in jobs.silver_rule_failures(spark, odd).collect()}
+    by_month = jobs.rejects_by_month(spark, odd).collect()
+    for rule, failed in per_rule.items():
+        assert sum(r["failed_rows"] for r in by_month if r["rule"] == rule) == failed

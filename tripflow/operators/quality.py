@@ -12,7 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripflow.operators import metrics
-from tripflow.operators.cleanse import CLEANED_TRIPS_SQL
+from tripflow.operators.cleanse import (
+    CLEANED_TRIPS_SQL,
+    DISTANCE_RULE_SQL,
+    DURATION_RULE_SQL,
+    FARE_RULE_SQL,
+    PASSENGERS_RULE_SQL,
+    TIME_ORDER_RULE_SQL,
+    failed_rules_column,
+    passes_all,
+)
 from tripflow.schemas import BRONZE_COLUMNS
 from tripflow.sources.records import month_of_path
 
@@ -48,6 +57,38 @@ def zone_metrics(silver: DataFrame) -> DataFrame:
     ).orderBy(F.desc("total_trips"), F.asc_nulls_last("pu_location_id"))
 
 
+def zone_hour_demand(silver: DataFrame) -> DataFrame:
+    """Per pickup zone and hour of the cleaned trips: trips, average fare, revenue."""
+    cells = metrics.trip_cells(silver, ["pu_location_id", "pickup_hour"])
+    return metrics.rollup(
+        cells,
+        ["pu_location_id", "pickup_hour"],
+        {
+            "total_trips": metrics.total_trips(),
+            "avg_fare": metrics.avg_of("fare"),
+            "total_revenue": metrics.revenue(),
+        },
+    ).orderBy(F.asc_nulls_last("pu_location_id"), "pickup_hour")
+
+
+def rejects_by_month(bronze: DataFrame) -> DataFrame:
+    """Per pickup year and month and cleaning rule: raw-layer rows failing that rule.
+
+    Only rows the cleaned layer drops are expanded (at most five rules each);
+    a null pickup forms its own month.
+    """
+    dropped = bronze.where(~passes_all()).select(
+        F.year("tpep_pickup_datetime").alias("pickup_year"),
+        F.month("tpep_pickup_datetime").alias("pickup_month"),
+        F.explode(failed_rules_column()).alias("rule"),
+    )
+    return (
+        dropped.groupBy("pickup_year", "pickup_month", "rule")
+        .agg(F.count(F.lit(1)).alias("failed_rows"))
+        .orderBy(F.asc_nulls_first("pickup_year"), F.asc_nulls_first("pickup_month"), "rule")
+    )
+
+
 def total_mismatches(bronze: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Raw-layer rows whose total differs from the sum of its parts by more than a cent.
 
@@ -140,3 +181,28 @@ SELECT pu_year, pu_month, CAST(count(*) AS BIGINT) AS rows,
        CAST(count(*) FILTER (WHERE pickup IS NULL) AS BIGINT) AS undated_rows
 FROM r GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+ZONE_HOUR_DEMAND_SQL = f"""
+WITH silver AS ({CLEANED_TRIPS_SQL})
+SELECT pu_location_id, pickup_hour, CAST(count(*) AS BIGINT) AS total_trips,
+       {metrics.avg_sql('fare_amount')} AS avg_fare,
+       {metrics.sum_sql('total_amount')} AS total_revenue
+FROM silver GROUP BY pu_location_id, pickup_hour ORDER BY 1 NULLS LAST, 2
+"""
+
+_RULE_FAILS_SQL = " UNION ALL ".join(
+    f"SELECT year(tpep_pickup_datetime) AS pickup_year, month(tpep_pickup_datetime) AS pickup_month, "
+    f"'{name}' AS rule FROM bronze_trips WHERE NOT {rule}"
+    for name, rule in (
+        ("fare", FARE_RULE_SQL),
+        ("distance", DISTANCE_RULE_SQL),
+        ("passengers", PASSENGERS_RULE_SQL),
+        ("time_order", TIME_ORDER_RULE_SQL),
+        ("duration", DURATION_RULE_SQL),
+    )
+)
+REJECTS_BY_MONTH_SQL = f"""
+SELECT CAST(pickup_year AS INTEGER) AS pickup_year, CAST(pickup_month AS INTEGER) AS pickup_month,
+       rule, CAST(count(*) AS BIGINT) AS failed_rows
+FROM ({_RULE_FAILS_SQL}) GROUP BY 1, 2, 3 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST, 3
+"""

@@ -432,3 +432,18 @@ def repeated_raw_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def source_partition_timing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per source partition: rows picked up before, after or inside its month."""
     return quality.partition_timing(read_table(spark, source_dir, "trip_records"))
+
+
+def zone_hour_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips, average fare and revenue per pickup zone and hour."""
+    return quality.zone_hour_demand(_silver(spark, source_dir))
+
+
+def rejects_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw-layer rows the cleaning rules drop, per pickup month and rule."""
+    return quality.rejects_by_month(_bronze(spark, source_dir))
+
+
+def load_history_by_week(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Files and load attempts per load week and status of the earlier loads."""
+    return incremental.history_by_week(read_table(spark, source_dir, "load_history"))
