@@ -74,3 +74,17 @@ def test_clean_stream_rebuilds_a_wiped_output(spark, odd, tmp_path):
     bronze = jobs._bronze(spark, odd)
     part = bronze.where(F.abs(F.xxhash64(*bronze.columns)) % 3 == 1)
     assert _bag(out) == _bag(cleanse.silver(part))
+
+
+def test_hourly_table_is_rebuilt_from_stored_totals(spark, odd, tmp_path):
+    import shutil
+
+    from tripflow.plans import tables as t
+
+    source = str(tmp_path / "raw")
+    lakehouse = Lakehouse(str(tmp_path / "lake"))
+    _arrive(spark, odd, source, 0)
+    first = rows_of(live.hourly_stream(spark, source, lakehouse))
+    shutil.rmtree(lakehouse.path(t.HOURLY))  # the test's own output table, made above
+    again = live.hourly_stream(spark, source, lakehouse)
+    assert rows_of(again) == first
