@@ -88,3 +88,14 @@ def test_hourly_table_is_rebuilt_from_stored_totals(spark, odd, tmp_path):
     shutil.rmtree(lakehouse.path(t.HOURLY))  # the test's own output table, made above
     again = live.hourly_stream(spark, source, lakehouse)
     assert rows_of(again) == first
+
+
+def test_stream_checkpoint_is_stable_across_applications(spark, tmp_path):
+    from tripflow.plans.state import stream_checkpoint
+
+    out = str(tmp_path / "out")
+    first = stream_checkpoint(spark, "src", out, "silver")
+    assert first == stream_checkpoint(spark, "src", out, "silver")
+    current = spark.sparkContext.getCheckpointDir() or ""
+    # Not inside this application's own checkpoint folder, which a later run won't see.
+    assert not current or not first.startswith(current.rstrip("/") + "/")

@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 from tripflow.plans.tables import Lakehouse
-from tripflow.session import checkpoint_root, warehouse_root
+from tripflow.session import checkpoint_base, warehouse_root
 
 
 # Version of the table layout; a new version starts every lakehouse afresh
@@ -64,4 +64,4 @@ def stream_checkpoint(spark: SparkSession, source: str, output: str, name: str)
     """
     identity = stream_identity(spark, output)
     scope = scope_id(f"{source}->{output}#{identity}")
-    return f"{checkpoint_root(spark).rstrip('/')}/tripflow/streams/{scope}/{name}"
+    return f"{checkpoint_base(spark)}/tripflow/streams/{scope}/{name}"

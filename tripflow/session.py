@@ -23,3 +23,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse_root(spark)}/_checkpoints"
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured
+
+
+def checkpoint_base(spark: SparkSession) -> str:
+    """The configured checkpoint folder itself, stable across applications.
+
+    ``SparkContext.getCheckpointDir`` adds a fresh per-application folder, which
+    suits lineage checkpoints but not state that a later run must find again
+    (stream progress).  Falls back to the parent of that folder, then to the
+    warehouse.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/").rsplit("/", 1)[0]
+    return f"{warehouse_root(spark)}/_checkpoints"
