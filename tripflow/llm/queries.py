@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import line_quality, mixing, quality_model, simhash
+from tripflow.llm import captures, decontamination, line_quality, mixing, packing, quality_model, repeated_text, simhash
+from tripflow.llm.storage import new_folder, stored
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,3 +49,39 @@ def line_cleaning(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of the line rules for every document."""
     judged = line_quality.clean_lines(_table(spark, folder, "documents"))
     return judged.drop("cleaned").withColumnRenamed("id", "doc_id")
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page, then find each capture by its URL and read it back."""
+    pages = _table(spark, folder, "pages")
+    archive, index = new_folder(spark, "archive"), new_folder(spark, "capture-index")
+    captures.write_archives(pages, archive)
+    records = stored(captures.read_archives(spark, archive), "records")
+    captures.write_index(records, index)
+    found = captures.find(pages, index).select("file", "offset")
+    return records.join(found, ["file", "offset"]).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents, with the edits of the best match."""
+    found = decontamination.find_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select(F.col("id").alias("doc_id"), F.col("item").alias("item_id"), "start_word", "distance")
+
+
+def packed_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as packed rows of token ids."""
+    return packing.pack(_table(spark, folder, "documents"))
+
+
+def earlier_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings of earlier ones."""
+    left = repeated_text.remove_repeats(_table(spark, folder, "documents"), length=50)
+    return left.select(
+        F.col("id").alias("doc_id"),
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

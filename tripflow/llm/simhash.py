@@ -6,7 +6,7 @@ vantage-point tree: a node splits its values by Hamming distance to a vantage
 value, and the triangle inequality tells which side a query can skip.  The top
 of a tree is built from the counts of the 65,536 possible values, so it is
 bounded at any corpus size; its leaves are the shards.  A fingerprint lives in
-one shard and also visits the shards whose boundary lies within reach.  Inside
+one shard and also visits the later shards whose boundary lies within reach.  Inside
 a shard a tree over its fingerprints finds the candidates, which are then
 compared on all 64 bits.
 """
@@ -198,6 +198,9 @@ def _shards(nodes: DataFrame, distance: int, shard_size: int):
         for leaf, members in enumerate(tree.leaves):
             home[points[members]] = leaf
         query, leaf = tree.visit(points, distance // QUARTERS)
+        # Of two shards within reach, only the earlier one's fingerprints visit.
+        ahead = leaf >= home[points[query]]
+        query, leaf = query[ahead], leaf[ahead]
         order = np.argsort(points[query], kind="stable")
         first = np.searchsorted(points[query][order], np.arange((1 << QUARTER_BITS) + 1))
         tables.append((home, first, leaf[order].astype(np.int32)))
