@@ -41,13 +41,14 @@ def url_key(url: str | None) -> str:
 
     What is no URL is its own key; null has the empty key.
     """
+    url = (url or "").replace("\r", "%0D").replace("\n", "%0A").strip()
     try:
-        parts = urlsplit((url or "").strip())
+        parts = urlsplit(url)
         host, port = parts.hostname, parts.port
     except ValueError:
         return url
     if not host:
-        return url or ""
+        return url
     port = f":{port}" if port and port not in (80, 443) else ""
     query = f"?{parts.query}" if parts.query else ""
     return f"{','.join(reversed(host.split('.')))}{port}){parts.path or '/'}{query}"

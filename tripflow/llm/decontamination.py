@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.arrays import PIECE_BYTES, lower_ascii, mix, pieces, span_hashes, text_bytes, words
+from tripflow.llm.arrays import PIECE_BYTES, mix, pieces, span_hashes, text_bytes, words
 
 SIMILARITY, FEWEST_WORDS = 0.8, 5
 # Random walks, keys sampled from each, and positions in a key.
@@ -35,11 +35,11 @@ _PLAIN[[b for b in range(33, 128) if not chr(b).isalnum()]] = 32
 def word_sequences(column) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Pieces of the texts: number of the first text, word hashes, each text's first word.
 
-    A-Z are lower case and ASCII punctuation separates words.
+    ASCII punctuation separates words.
     """
     data, offsets = text_bytes(column)
     for first, last in pieces(offsets, 4 * PIECE_BYTES):
-        own = lower_ascii(_PLAIN[data[offsets[first] : offsets[last]]])
+        own = _PLAIN[data[offsets[first] : offsets[last]]]
         starts, ends, firsts = words(own, offsets[first : last + 1] - offsets[first])
         yield first, span_hashes(own, starts, ends), firsts
 
@@ -195,13 +195,13 @@ def find_items(
     """Rows (id, item, start_word, distance): the best match of each item in each document.
 
     A match is a run of words that the item turns into with at most
-    ``1 - similarity`` edits for each of its words.  Items of fewer than five words, null and empty texts match nothing.
+    ``1 - similarity`` edits for each of its words, whatever their case.  Items of fewer than five words, null and empty texts match nothing.
     Rows of ``docs`` are searched one by one, so repeated rows give repeated
     matches.  ``benchmark`` is searched in blocks of bounded size.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).where("text IS NOT NULL")
+    texts = docs.select(F.col(id_col).alias("id"), F.lower(text_col).alias("text"))
+    items = benchmark.select(F.col(item_col).alias("item"), F.lower(item_text_col).alias("text")).where("text IS NOT NULL")
     schema = f"id {texts.schema['id'].dataType.simpleString()}, item {items.schema['item'].dataType.simpleString()}"
     blocks = items.count() // ITEMS_AT_ONCE + 1
 

@@ -227,3 +227,14 @@ def score(docs: DataFrame, model: AdditiveModel, id_col: str = "doc_id", text_co
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(read, f"id {rows.schema['id'].dataType.simpleString()}, score double")
+
+
+def keep_good(docs: DataFrame, model: AdditiveModel, least: float = 0.5, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, all columns, whose text scores at least ``least``."""
+    place = docs.columns.index(text_col)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(model.score(features(batch.column(place))) >= least))
+
+    return docs.mapInArrow(choose, docs.schema)

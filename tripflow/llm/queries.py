@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import captures, decontamination, line_quality, mixing, packing, quality_model, repeated_text, simhash
+from tripflow.llm import (
+    captures,
+    decontamination,
+    language_model,
+    line_alignment,
+    line_quality,
+    mixing,
+    packing,
+    quality_model,
+    repeated_text,
+    simhash,
+)
 from tripflow.llm.storage import new_folder, stored
 
 
@@ -85,3 +96,16 @@ def earlier_text(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model of six sevenths of them."""
+    scores = language_model.score(_table(spark, folder, "documents"), learn_from=_fold(7) != 2)
+    held_out = F.crc32(F.col("id").cast("string")) % 7 == 2
+    return scores.select(F.col("id").alias("doc_id"), held_out.alias("held_out"), *scores.columns[1:])
+
+
+def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the line blocks that an earlier one holds."""
+    cleaned = line_alignment.remove_shared_lines(_table(spark, folder, "documents"))
+    return cleaned.withColumnRenamed("id", "doc_id")
