@@ -11,6 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 # Texts are handled in pieces of about this many bytes to bound the arrays.
 PIECE_BYTES = 1 << 20
@@ -107,3 +108,19 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 def as_array(values: np.ndarray, kind: pa.DataType | None = None) -> pa.Array:
     """An Arrow array; unsigned 64-bit values keep their bits as signed ones."""
     return pa.array(values.view(np.int64) if values.dtype == np.uint64 else values, kind)
+
+
+def squeeze(values: np.ndarray) -> bytes:
+    """Compressed bytes of an array.
+
+    First bytes of all values come first, then second bytes and so on, which
+    suits sorted and small numbers.
+    """
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+    return zstandard.compress(np.ascontiguousarray(planes), 1)
+
+
+def stretch(data: bytes, kind) -> np.ndarray:
+    """The array that ``squeeze`` was given."""
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.arrays import byte_values, mix, pieces, span_hashes, text_bytes
+from tripflow.llm.arrays import byte_values, mix, pieces, span_hashes, squeeze, stretch, text_bytes
 
 LENGTH = 50
 # Text in a group of documents, about, and documents that make a key frequent.
@@ -72,7 +72,8 @@ def runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray
     first, end = edges[:-1], edges[1:]
     good = inside[first]
     first, end = first[good], end[good]
-    return mix(keys[first]), first, end, np.searchsorted(offsets, first, "right") - 1
+    # Six bytes are enough: keys that meet by chance only cost a comparison.
+    return mix(keys[first]) >> np.uint64(16), first, end, np.searchsorted(offsets, first, "right") - 1
 
 
 def equal_strings(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -191,7 +192,7 @@ class _Texts:
 
 
 def _blobs(table: pa.Table, name: str, kind) -> list[np.ndarray]:
-    return [np.frombuffer(x.as_py(), kind) for x in table[name]]
+    return [stretch(x.as_py(), kind) for x in table[name]]
 
 
 def remove_repeats(
@@ -218,7 +219,7 @@ def remove_repeats(
         bucket = (keys % np.uint64(groups)).astype(np.int32)
         order = np.argsort(bucket, kind="stable")
         buckets, first = np.unique(bucket[order], return_index=True)
-        split = lambda x: [p.tobytes() for p in np.split(x[order], first[1:])] if len(buckets) else []
+        split = lambda x: [squeeze(p) for p in np.split(x[order], first[1:])] if len(buckets) else []
         return pa.table(
             {"bucket": buckets, "g": np.full(len(buckets), table["g"][0].as_py(), np.int32),
              "keys": pa.array(split(keys), pa.binary()), "counts": pa.array(split(counts), pa.binary())}
@@ -231,8 +232,8 @@ def remove_repeats(
         parts = np.split(documents, np.cumsum([len(k) for k in own])[:-1])
         return pa.table(
             {"g": table["g"],
-             "keys": pa.array([k[n > 1].tobytes() for k, n in zip(own, parts)], pa.binary()),
-             "frequent": pa.array([(n[n > 1] >= FREQUENT).tobytes() for n in parts], pa.binary())}
+             "keys": pa.array([squeeze(k[n > 1]) for k, n in zip(own, parts)], pa.binary()),
+             "frequent": pa.array([squeeze(n[n > 1] >= FREQUENT) for n in parts], pa.binary())}
         )
 
     def known(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -257,8 +258,9 @@ def remove_repeats(
                 order = sorted(own)
                 keys, frequent, data = zip(*order)
                 rows.append(
-                    (b, g, np.array(keys, np.uint64).tobytes(), np.array(frequent, bool).tobytes(),
-                     np.array([len(x) for x in data], np.int32).tobytes(), least[b][[own[x] for x in order]].tobytes(), b"".join(data))
+                    (b, g, squeeze(np.array(keys, np.uint64)), squeeze(np.array(frequent, bool)),
+                     squeeze(np.array([len(x) for x in data], np.int32)), squeeze(least[b][[own[x] for x in order]]),
+                     squeeze(np.frombuffer(b"".join(data), np.uint8)))
                 )
         columns = zip(*rows) if rows else [[]] * 7
         kinds = [pa.int32()] * 2 + [pa.binary()] * 5
@@ -277,7 +279,7 @@ def remove_repeats(
         each = np.cumsum([int((n.astype(np.int64) - length + 1).sum()) for n in lengths])[:-1]
         return pa.table(
             {"g": table["g"], "bucket": table["bucket"], "keys": table["keys"], "frequent": table["frequent"],
-             "least": pa.array([x.tobytes() for x in np.split(least[number], each)], pa.binary())}
+             "least": pa.array([squeeze(x) for x in np.split(least[number], each)], pa.binary())}
         )
 
     def remove(table: pa.Table, answers: pa.Table) -> pa.Table:
