@@ -28,7 +28,7 @@ from tripflow.llm.arrays import byte_values, mix, pieces, span_hashes, squeeze,
 
 LENGTH = 50
 # Text in a group of documents, about, and documents that make a key frequent.
-GROUP_BYTES, FREQUENT = 8 << 20, 1_000
+GROUP_BYTES, FREQUENT = 6 << 20, 1_000
 # Bytes that the first sort looks at, and window starts hashed at once.
 SHALLOW_WORDS, STARTS_AT_ONCE = 2, 1 << 16
 _STEP = 0x9E3779B97F4A7C15
@@ -96,7 +96,7 @@ def equal_strings(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np
     done = np.zeros(len(order), bool)
     while True:
         heads = np.flatnonzero(new)
-        sizes = np.diff([*heads, len(order)])
+        sizes = np.diff(np.append(heads, len(order)))
         open_groups = (sizes > 1) & ~done[heads]
         if not open_groups.any():
             break
@@ -155,17 +155,14 @@ class _Texts:
         counts = np.bincount(where, np.concatenate([c for _, c in found]), len(keys))
         return keys, np.minimum(counts, 255).astype(np.uint8)
 
-    def repeated(self, keys: np.ndarray, frequent: np.ndarray):
-        """Runs with one of the (sorted) ``keys``.
-
-        Returns the different ones as ``{bucket: {(key, frequent, text): number}}``
-        and all of them as arrays (number, document, start).
-        """
-        different: dict[int, dict[tuple[int, bool, bytes], int]] = {}
-        number, documents, starts = [], [], []
+    def repeated(self, keys: np.ndarray, frequent: np.ndarray) -> "_Repeated":
+        """The runs with one of the (sorted) ``keys``."""
+        found = _Repeated()
         for key, start, end, text in self.runs():
             at = np.searchsorted(keys, key)
             known = np.flatnonzero(keys[np.minimum(at, len(keys) - 1)] == key) if len(keys) else at[:0]
+            if not len(known):
+                continue
             often = frequent[at[known]]
             key, start, end, text = key[known], start[known], end[known], text[known]
             # Frequent keys: each string on its own, filed under its own hash.
@@ -174,21 +171,42 @@ class _Texts:
             key, text, often = np.repeat(key, sizes), np.repeat(text, sizes), np.repeat(often, sizes)
             end[often] = start[often] + 1
             route = key.copy()
+            base = start[0]
+            whole = self.data[base : end[-1] + self.length - 1]
             if often.any():
-                low, high = start[often].min(), end[often].max() + self.length
-                first = start[often] - low
-                route[often] = span_hashes(self.data[low:high], first, first + self.length)
-            whole = self.data[start[0] : end[-1] + self.length - 1].tobytes() if len(start) else b""
-            base = int(start[0]) if len(start) else 0
-            for b, k, f, s, e in zip(
-                (route % np.uint64(self.buckets)).tolist(), key.tolist(), often.tolist(), (start - base).tolist(), (end - base).tolist()
-            ):
-                own = different.setdefault(b, {})
-                number.append((b, own.setdefault((k, f, whole[s : e + self.length - 1]), len(own))))
-            documents.append(text)
-            starts.append(start)
-        none = [np.zeros(0, np.int64)]
-        return different, number, np.concatenate(documents + none), np.concatenate(starts + none)
+                first = start[often] - base
+                route[often] = span_hashes(whole, first, first + self.length)
+            bucket = (route % np.uint64(self.buckets)).astype(np.int64)
+            found.add(whole.tobytes(), start - base, end - base + self.length - 1, bucket, key, often)
+            found.documents.append(text)
+            found.starts.append(start)
+        return found
+
+
+class _Repeated:
+    """Runs found in a group, equal ones held once."""
+
+    def __init__(self) -> None:
+        self.different: dict[bytes, int] = {}
+        none = np.zeros(0, np.int64)
+        self.number, self.documents, self.starts = [none], [none], [none]
+        self.filed: list[tuple[int, int, bool]] = []
+
+    def add(self, data: bytes, start: np.ndarray, end: np.ndarray, bucket: np.ndarray, key: np.ndarray, often: np.ndarray) -> None:
+        known, before = self.different, len(self.different)
+        number = np.array([known.setdefault(data[a:b], len(known)) for a, b in zip(start.tolist(), end.tolist())], np.int64)
+        _, first = np.unique(number, return_index=True)
+        first = first[number[first] >= before]
+        self.filed += zip(bucket[first].tolist(), key[first].tolist(), often[first].tolist())
+        self.number.append(number)
+
+    def in_order(self) -> tuple[np.ndarray, list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+        """Order of the different runs by bucket and text, then texts, buckets, keys and marks in it."""
+        texts = list(self.different)
+        order = np.array(sorted(range(len(texts)), key=texts.__getitem__), np.int64)
+        buckets, keys, often = (np.array(x, k) for x, k in zip(zip(*self.filed), (np.int64, np.uint64, bool))) if texts else [order] * 3
+        order = order[np.argsort(buckets[order], kind="stable")]
+        return order, [texts[i] for i in order], buckets[order], keys[order], often[order]
 
 
 def _blobs(table: pa.Table, name: str, kind) -> list[np.ndarray]:
@@ -248,64 +266,63 @@ def remove_repeats(
         rows = []
         if table.num_rows:
             texts = _Texts(table, length, groups)
-            different, number, documents, _ = texts.repeated(*known(answers))
-            least = {b: np.full(len(own), _LAST) for b, own in different.items()}
-            for (b, i), id_ in zip(number, texts.ids[documents].tolist()):
-                if id_ < least[b][i]:
-                    least[b][i] = id_
-            g = table["g"][0].as_py()
-            for b, own in different.items():
-                order = sorted(own)
-                keys, frequent, data = zip(*order)
-                rows.append(
-                    (b, g, squeeze(np.array(keys, np.uint64)), squeeze(np.array(frequent, bool)),
-                     squeeze(np.array([len(x) for x in data], np.int32)), squeeze(least[b][[own[x] for x in order]]),
-                     squeeze(np.frombuffer(b"".join(data), np.uint8)))
-                )
+            found = texts.repeated(*known(answers))
+            least = np.full(len(found.different), _LAST)
+            np.minimum.at(least, np.concatenate(found.number), texts.ids[np.concatenate(found.documents)])
+            order, own, buckets, keys, frequent = found.in_order()
+            lengths, g = np.array([len(x) for x in own], np.int32), table["g"][0].as_py()
+            bucket, first = np.unique(buckets, return_index=True)
+            for b, i, j in zip(bucket.tolist(), first, [*first[1:], len(own)]):
+                columns = (keys[i:j], frequent[i:j], lengths[i:j], least[order[i:j]], np.frombuffer(b"".join(own[i:j]), np.uint8))
+                rows.append((b, g, *map(squeeze, columns)))
         columns = zip(*rows) if rows else [[]] * 7
         kinds = [pa.int32()] * 2 + [pa.binary()] * 5
         return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], [x.split()[0] for x in ask.split(", ")])
 
     def sort(table: pa.Table) -> pa.Table:
-        data = np.concatenate(_blobs(table, "data", np.uint8))
         lengths = _blobs(table, "lengths", np.int32)
-        sizes = np.concatenate(lengths).astype(np.int64)
+        ends = np.cumsum(np.concatenate(lengths), dtype=np.int64)
+        data = np.concatenate(_blobs(table, "data", np.uint8)).tobytes()
+        # Runs that several groups sent are sorted once.
+        different: dict[bytes, int] = {}
+        run = [different.setdefault(data[a:b], len(different)) for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
+        first_ids = np.full(len(different), _LAST)
+        np.minimum.at(first_ids, run, np.concatenate(_blobs(table, "ids", np.int64)))
+        sizes = np.array([len(x) for x in different])
         strings = sizes - length + 1
-        starts = _spread(np.cumsum(sizes) - sizes, strings)
-        _, number = equal_strings(data, starts, length)
-        ids = np.repeat(np.concatenate(_blobs(table, "ids", np.int64)), strings)
+        _, number = equal_strings(
+            np.frombuffer(b"".join(different), np.uint8), _spread(np.cumsum(sizes) - sizes, strings), length
+        )
         least = np.full(number.max() + 1, _LAST)
-        np.minimum.at(least, number, ids)
+        np.minimum.at(least, number, np.repeat(first_ids, strings))
+        answer = least[number][_spread((np.cumsum(strings) - strings)[run], strings[run])]
         each = np.cumsum([int((n.astype(np.int64) - length + 1).sum()) for n in lengths])[:-1]
         return pa.table(
             {"g": table["g"], "bucket": table["bucket"], "keys": table["keys"], "frequent": table["frequent"],
-             "least": pa.array([squeeze(x) for x in np.split(least[number], each)], pa.binary())}
+             "least": pa.array([squeeze(x) for x in np.split(answer, each)], pa.binary())}
         )
 
     def remove(table: pa.Table, answers: pa.Table) -> pa.Table:
         texts = _Texts(table, length, groups)
-        different, number, documents, starts = texts.repeated(*known(answers))
+        found = texts.repeated(*known(answers))
+        order, own, buckets, _, _ = found.in_order()
         least = dict(zip(answers["bucket"].to_pylist(), _blobs(answers, "least", np.int64)))
-        # Where the strings of each different run begin in the answer of its bucket.
-        place, answer, base = {}, [np.zeros(0, np.int64)], 0
-        for b, own in different.items():
-            order = sorted(own)
-            sizes = np.array([len(x[2]) - length + 1 for x in order])
-            at = np.empty((len(own), 2), np.int64)
-            at[[own[x] for x in order]] = np.stack([np.cumsum(sizes) - sizes + base, sizes], axis=1)
-            place[b] = at.tolist()
-            answer.append(least[b])
-            base += len(least[b])
-        answer = np.concatenate(answer)
-        where = np.array([place[b][i] for b, i in number], np.int64).reshape(-1, 2)
-        earlier = answer[_spread(where[:, 0], where[:, 1])] < np.repeat(texts.ids[documents], where[:, 1])
-        hit = _spread(starts, where[:, 1])[earlier]
+        answer = np.concatenate([np.zeros(0, np.int64), *(least[b] for b in np.unique(buckets).tolist())])
+        # Where the strings of each different run begin in the answers, and how many they are.
+        strings = np.array([len(x) - length + 1 for x in own], np.int64)
+        first, size = np.empty_like(strings), np.empty_like(strings)
+        first[order], size[order] = np.cumsum(strings) - strings, strings
+        number, documents = np.concatenate(found.number), np.concatenate(found.documents)
+        first, size = first[number], size[number]
+        earlier = answer[_spread(first, size)] < np.repeat(texts.ids[documents], size)
+        hit = _spread(np.concatenate(found.starts), size)[earlier]
 
         data, offsets = texts.data, texts.offsets
-        depth = np.zeros(len(data) + 1, np.int32)
-        np.add.at(depth, hit, 1)
-        np.subtract.at(depth, hit + length, 1)
-        gone = np.cumsum(depth[:-1]) > 0
+        depth = np.zeros(len(data) + 1, np.int8)
+        # A string starts once at each place.
+        depth[hit] += 1
+        depth[hit + length] -= 1
+        gone = np.cumsum(depth[:-1], dtype=np.int32) > 0
         edge = np.zeros(len(data) + 1, bool)
         edge[1:-1] = gone[1:] != gone[:-1]
         edge[offsets] = True
