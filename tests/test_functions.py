@@ -108,3 +108,11 @@ def test_prediction_rounding_is_half_even_on_cents(spark):
     assert rows[0]["p2"] == 0.12 and rows[0]["r"] == 0.88
     # -0.001 rounds to zero, stored as 0.0, never -0.0.
     assert str(rows[1]["p2"]) == "0.0" and str(rows[1]["r"]) == "0.0"
+
+
+def test_text_with_control_characters_and_infinite_values_are_rejected(spark):
+    values = ["\t5", "5\n", "1e999", "-1e999", " 5 "]
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    for target, five in ((T.LongType(), 5), (T.DoubleType(), 5.0)):
+        got = [r[0] for r in df.select(convert(F.col("s"), T.StringType(), target)).collect()]
+        assert got == [None, None, None, None, five]

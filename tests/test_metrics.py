@@ -108,3 +108,15 @@ def test_results_do_not_depend_on_partitioning(spark, small):
     one = metrics.hourly(metrics.trip_cells(silver.repartition(1))).collect()
     many = metrics.hourly(metrics.trip_cells(silver.repartition(13, "fare_amount"))).collect()
     assert one == many
+
+
+def test_very_large_values_stay_in_the_mean(spark):
+    from tripflow.operators import metrics
+
+    rows = [(1, 10.0), (1, 1e30)]
+    df = spark.createDataFrame(rows, "pickup_hour int, fare_amount double")
+    for column in metrics.MEASURES.values():
+        if column not in df.columns:
+            df = df.withColumn(column, df["fare_amount"])
+    cells = metrics.trip_cells(df, ["pickup_hour"])
+    assert cells.select(metrics.mean_of("fare")).first()[0] == 5e29

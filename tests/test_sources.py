@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -185,3 +187,18 @@ def test_live_listing_reads_magic_and_checksums(spark, tmp_path):
     assert parquet and bytes(rows[parquet[0]]["magic"]) == b"PAR1"
     unreadable = records.unreadable_objects(listing).collect()
     assert [r["path"] for r in unreadable] == ["puYear=2019/puMonth=1/broken.parquet"]
+
+
+def test_broken_objects_are_reported_and_skipped(spark, odd, tmp_path):
+    from tripflow.sources.location import broken_files
+
+    folder = tmp_path / "yellow"
+    part = folder / "puYear=2019" / "puMonth=1"
+    source = spark.read.parquet(os.path.join(odd, "trip_records.parquet")).drop("source_file", "puYear", "puMonth")
+    source.write.parquet(str(part))
+    # Made-up objects of the kinds that such a location holds.
+    (folder / "README.TXT").write_text("about these files")
+    (part / "_committed_1").write_text("")
+    (part / "broken.parquet").write_bytes(b"no parquet file")
+    assert load_location(spark, str(folder)).count() == source.count()
+    assert [r["path"].rsplit("/", 1)[1] for r in broken_files(spark, str(folder)).collect()] == ["broken.parquet"]

@@ -99,3 +99,16 @@ def test_stream_checkpoint_is_stable_across_applications(spark, tmp_path):
     current = spark.sparkContext.getCheckpointDir() or ""
     # Not inside this application's own checkpoint folder, which a later run won't see.
     assert not current or not first.startswith(current.rstrip("/") + "/")
+
+
+def test_streams_read_a_folder_named_like_a_file_and_start_afresh(spark, odd, tmp_path):
+    import shutil
+
+    source = str(tmp_path / "bronze_trips.parquet")
+    jobs._bronze(spark, odd).repartition(3).write.parquet(source)
+    lakehouse = Lakehouse(str(tmp_path / "lake"))
+    expected = rows_of(jobs.gold_hourly(spark, odd))
+    assert _bag(live.clean_stream(spark, source, lakehouse)) == _bag(jobs._silver(spark, odd))
+    assert rows_of(live.hourly_stream(spark, source, lakehouse)) == expected
+    shutil.rmtree(tmp_path / "lake" / "gold")  # the test's own output tables, made above
+    assert rows_of(live.hourly_stream(spark, source, lakehouse)) == expected

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Plain decimal notation with an optional exponent; no NaN, infinity or suffixes.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 _WIDE_INTEGER = T.DecimalType(38, 0)
 
@@ -40,10 +40,10 @@ def to_bigint(col: Column, source_type: T.DataType) -> Column:
         return col.cast(T.LongType())
     if isinstance(source_type, T.StringType):
         # Plain integers parse directly; only other text takes the slower
-        # decimal route, which also rounds fractions half away from zero.
-        trimmed = F.trim(col)
-        slow = _numeric_text(col).try_cast(_WIDE_INTEGER).try_cast(T.LongType())
-        return F.coalesce(trimmed.try_cast(T.LongType()), slow)
+        # decimal route, which also rounds fractions half away from zero.  The
+        # text is tested first, as a cast also skips tabs and line ends.
+        text = _numeric_text(col)
+        return F.coalesce(text.try_cast(T.LongType()), text.try_cast(_WIDE_INTEGER).try_cast(T.LongType()))
     elif isinstance(source_type, (T.FloatType, T.DoubleType)):
         wide = F.when(~F.isnan(col) & (F.abs(col) < F.lit(float("inf"))), col).try_cast(
             _WIDE_INTEGER
@@ -59,11 +59,11 @@ def to_bigint(col: Column, source_type: T.DataType) -> Column:
 
 def to_double(col: Column, source_type: T.DataType) -> Column:
     """Convert a source value to double; text must be a finite decimal number."""
-    if isinstance(source_type, T.StringType):
-        return _numeric_text(col).try_cast(T.DoubleType())
     if isinstance(source_type, T.NumericType):
         return col.cast(T.DoubleType())
-    return _numeric_text(col.try_cast(T.StringType())).try_cast(T.DoubleType())
+    text = col if isinstance(source_type, T.StringType) else col.try_cast(T.StringType())
+    value = _numeric_text(text).try_cast(T.DoubleType())
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def to_timestamp_ntz(col: Column, source_type: T.DataType) -> Column:

@@ -12,7 +12,7 @@ when a group has no non-null value.  Sums are kept as exact decimals, and the
 mean or total is rounded to cents half away from zero with integer division,
 so a value exactly on a half cent always rounds up in magnitude and the
 result never depends on how rows were partitioned or summed.  A group holding
-NaN or infinity falls back to floating point, where such values propagate.
+NaN, infinity or a value of 1e29 and more falls back to floating point, where such values propagate.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ _EXACT_LIMIT = 10**16
 
 
 def trip_cells(silver: DataFrame, keys: Sequence[str] = CELL_KEYS) -> DataFrame:
-    """Trip count, and per measure: exact sum, float sum, non-null and non-finite counts."""
+    """Trip count, and per measure: exact sum, float sum, non-null and inexact counts."""
     aggs = [F.count(F.lit(1)).alias("trips")]
     for short, column in MEASURES.items():
         value = F.col(column).cast("double")
@@ -52,7 +52,7 @@ def trip_cells(silver: DataFrame, keys: Sequence[str] = CELL_KEYS) -> DataFrame:
         aggs.append(F.sum(value).alias(f"fsum_{short}"))
         aggs.append(F.count(value).alias(f"n_{short}"))
         aggs.append(
-            F.count_if(F.isnan(value) | (F.abs(value) == float("inf"))).alias(f"bad_{short}")
+            F.count_if(value.isNotNull() & value.try_cast(EXACT).isNull()).alias(f"bad_{short}")
         )
     return silver.groupBy(*keys).agg(*aggs)
 
@@ -61,8 +61,8 @@ def _cents(short: str, divisor: str) -> Column:
     """sum_<short> / divisor rounded to cents half away from zero, exactly.
 
     The cent count is the integer quotient (200 |sum| + d) div 2d, computed on
-    exact decimals; floating point is used only where a group holds NaN or
-    infinity, or the sum is too large for a bigint count of cents.
+    exact decimals; floating point is used only where a group holds NaN,
+    infinity or a value too large for the decimals, or the sum is too large for a bigint count of cents.
     """
     total = F.col(f"sum_{short}")
     count = F.col(f"n_{short}")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tripflow.operators import cleanse, metrics, model, quality, reports, sampling
 from tripflow.plans import refresh
 from tripflow.plans import tables as t
-from tripflow.plans.state import lakehouse_for
+from tripflow.plans.state import input_state, lakehouse_for
 from tripflow.plans.tables import Lakehouse
 from tripflow.schemas import MODEL_NAME, SILVER_SCHEMA
 from tripflow.sources import bronze as raw
@@ -361,54 +361,83 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 
-def _gold(spark: SparkSession, source_dir: str, build) -> DataFrame:
-    return build(metrics.trip_cells(_silver(spark, source_dir)))
+def _report_tables(spark: SparkSession, source_dir: str) -> Lakehouse:
+    """Tables behind the reports; raw-layer files that change start new ones."""
+    state = input_state(spark, f"{source_dir.rstrip('/')}/bronze_trips.parquet")
+    return _lakehouse(spark, source_dir, f"reports-{state}")
+
+
+def _gold(spark: SparkSession, source_dir: str, table: tuple[str, str], build) -> DataFrame:
+    """The stored metrics table, built first if it is missing."""
+    lakehouse = _report_tables(spark, source_dir)
+    if not lakehouse.exists(spark, table):
+        lakehouse.replace(spark, table, build(metrics.trip_cells(_silver(spark, source_dir))))
+    return lakehouse.read(spark, table)
+
+
+def _model_table(spark: SparkSession, source_dir: str, table: tuple[str, str]) -> DataFrame | None:
+    """A stored table of the fare model, trained first if missing; None without cleaned trips."""
+    lakehouse = _report_tables(spark, source_dir)
+    if not lakehouse.exists(spark, t.MODEL_METRICS):
+        if _silver(spark, source_dir).isEmpty():
+            return None
+        refresh.store_model(spark, _trained(spark, source_dir), lakehouse)
+    return lakehouse.read(spark, table)
 
 
 def dashboard_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total trips, mean of hourly average fares, and total revenue."""
-    return reports.kpis(_gold(spark, source_dir, metrics.hourly))
+    return reports.kpis(_gold(spark, source_dir, t.HOURLY, metrics.hourly))
 
 
 def report_hourly_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips by pickup hour."""
-    return reports.hourly_volume(_gold(spark, source_dir, metrics.hourly))
+    return reports.hourly_volume(_gold(spark, source_dir, t.HOURLY, metrics.hourly))
 
 
 def report_hourly_fare_tip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Average fare and tip by pickup hour."""
-    return reports.hourly_fare_tip(_gold(spark, source_dir, metrics.hourly))
+    return reports.hourly_fare_tip(_gold(spark, source_dir, t.HOURLY, metrics.hourly))
 
 
 def report_weekday_chart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips and average fare by weekday name, Sunday first."""
-    return reports.weekday_chart(_gold(spark, source_dir, metrics.weekday))
+    return reports.weekday_chart(_gold(spark, source_dir, t.DAILY, metrics.weekday))
 
 
 def report_payment_chart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips by payment type name, most first."""
-    return reports.payment_chart(_gold(spark, source_dir, metrics.payment))
+    return reports.payment_chart(_gold(spark, source_dir, t.PAYMENT, metrics.payment))
 
 
 def report_model_card(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Model name, test MAE and R squared of the stored model."""
-    return reports.model_card(_stored_model(spark, source_dir).card)
+    """Model name, test MAE and R squared of the stored model; no row without one."""
+    card = _model_table(spark, source_dir, t.MODEL_METRICS)
+    if card is None:
+        return spark.createDataFrame([], "model_name string, mae double, r2_score double")
+    return reports.model_card(card)
+
+
+def _predictions(spark: SparkSession, source_dir: str) -> DataFrame:
+    stored = _model_table(spark, source_dir, t.PREDICTIONS)
+    if stored is None:
+        raise ValueError("no cleaned trips to train the fare model on")
+    return stored
 
 
 def report_actual_vs_predicted(spark: SparkSession, source_dir: str) -> DataFrame:
     """Up to 5,000 (actual, predicted) fare pairs of stored predictions."""
-    return reports.actual_vs_predicted(_stored_model(spark, source_dir).predictions)
+    return reports.actual_vs_predicted(_predictions(spark, source_dir))
 
 
 def report_prediction_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     """Up to 100 full rows of the stored predictions."""
-    return reports.prediction_preview(_stored_model(spark, source_dir).predictions)
+    return reports.prediction_preview(_predictions(spark, source_dir))
 
 
 def prediction_error_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, mean absolute residual and mean residual per pickup hour."""
-    return reports.error_by_hour(_stored_model(spark, source_dir).predictions)
-
+    return reports.error_by_hour(_predictions(spark, source_dir))
 
 
 # ----------------------------------------------------------- data quality

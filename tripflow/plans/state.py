@@ -17,7 +17,7 @@ from tripflow.session import checkpoint_base, warehouse_root
 
 # Version of the table layout; a new version starts every lakehouse afresh
 # instead of reusing tables written in an older layout.
-LAYOUT_VERSION = 1
+LAYOUT_VERSION = 2
 
 
 def scope_id(source: str) -> str:
@@ -65,3 +65,19 @@ def stream_checkpoint(spark: SparkSession, source: str, output: str, name: str)
     identity = stream_identity(spark, output)
     scope = scope_id(f"{source}->{output}#{identity}")
     return f"{checkpoint_base(spark)}/tripflow/streams/{scope}/{name}"
+
+
+def input_state(spark: SparkSession, path: str) -> str:
+    """Short id of what an input holds now: its files, bytes and last change."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    content, changed = fs.getContentSummary(root), fs.getFileStatus(root).getModificationTime()
+    return scope_id(f"{content.getFileCount()}/{content.getLength()}/{changed}")
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a single object and not a folder."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(root) and fs.getFileStatus(root).isFile())

@@ -4,13 +4,18 @@ Tables are Parquet directories under one storage root, registered in the
 session catalog as external tables of the layer namespaces
 (``bronze.raw_yellow_tripdata``, ``gold.hourly_trip_metrics`` ...).  Writing by
 path and registering by location keeps them readable from any later session,
-whatever catalog it uses, and lets a refresh replace a table without dropping
-its data first.  Replacing a table is an overwrite, so every refresh is safe
-to rerun from the start.
+whatever catalog it uses.
+
+Replacing a table writes a new version folder beside the old ones.  The newest
+completed version is the table, so frames that read an older one stay readable,
+and a write that stops halfway changes nothing.  Old versions stay until the
+storage's own lifecycle rules expire them.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,6 +24,9 @@ from pyspark.sql import types as T
 
 LAYERS = ("bronze", "silver", "gold")
 
+# Start of the names of version folders; what follows is the time of the write.
+_VERSION = "version-"
+
 # Table names of the raw, cleaned and gold layers.
 RAW_TRIPS = ("bronze", "raw_yellow_tripdata")
 RAW_REJECTS = ("bronze", "raw_yellow_tripdata_rejects")
@@ -62,9 +70,27 @@ class Lakehouse:
         for layer in LAYERS:
             spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace(layer)}")
 
+    def location(self, spark: SparkSession, table: tuple[str, str]) -> str | None:
+        """Folder with the current data of ``table``; None if nothing was completed.
+
+        That is the newest complete version, or the table's own folder if
+        something else than ``replace`` wrote it (a stream, for instance).
+        """
+        jvm = spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path(table))
+        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return None
+        names = sorted(status.getPath().getName() for status in fs.listStatus(root))
+        for name in reversed([n for n in names if n.startswith(_VERSION)]):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path(table)}/{name}/_SUCCESS")):
+                return f"{self.path(table)}/{name}"
+        written = any(n == "_SUCCESS" or not n.startswith((_VERSION, "_", ".")) for n in names)
+        return self.path(table) if written else None
+
     def register(self, spark: SparkSession, table: tuple[str, str], schema: T.StructType) -> None:
-        """Point the catalog entry of ``table`` at its storage path."""
-        name, path = self.name(table), self.path(table)
+        """Point the catalog entry of ``table`` at its current data."""
+        name, path = self.name(table), self.location(spark, table) or self.path(table)
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace(table[0])}")
         if spark.catalog.tableExists(name):
             if spark.catalog.getTable(name).tableType != "EXTERNAL":
@@ -87,7 +113,8 @@ class Lakehouse:
     ) -> DataFrame:
         """Replace ``table`` with the rows of ``df``; returns the stored table."""
         schema = schema or df.schema
-        df.write.mode("overwrite").parquet(self.path(table))
+        version = f"{_VERSION}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(f"{self.path(table)}/{version}")
         self.register(spark, table, schema)
         return self.read(spark, table, schema)
 
@@ -103,26 +130,13 @@ class Lakehouse:
         stored = self.replace(spark, table, df.observe(observed, F.count(F.lit(1)).alias("rows")), schema)
         return stored, int(observed.get["rows"])
 
-    def append(self, spark: SparkSession, table: tuple[str, str], df: DataFrame) -> None:
-        """Append the rows of ``df`` to ``table``."""
-        df.write.mode("append").parquet(self.path(table))
-        self.register(spark, table, df.schema)
-
-    def reset(self, spark: SparkSession, table: tuple[str, str], schema: T.StructType) -> None:
-        """Empty ``table``, leaving its schema in place."""
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(table))
-        self.register(spark, table, schema)
-
     def read(self, spark: SparkSession, table: tuple[str, str], schema: T.StructType | None = None) -> DataFrame:
         reader = spark.read if schema is None else spark.read.schema(schema)
-        return reader.parquet(self.path(table))
+        return reader.parquet(self.location(spark, table) or self.path(table))
 
     def exists(self, spark: SparkSession, table: tuple[str, str]) -> bool:
-        """True when the table's directory holds a completed write."""
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(path))
+        """True when a completed write of the table is there."""
+        return self.location(spark, table) is not None
 
 
 def _shape(schema: T.StructType) -> list[tuple[str, str]]:

@@ -136,7 +136,7 @@ def read_location(spark: SparkSession, root: str, years: list[int] | None = None
     to ``root``, from the file metadata column.
     """
     root = root.rstrip("/")
-    df = spark.read.option("basePath", root).parquet(root)
+    df = spark.read.option("basePath", root).option("pathGlobFilter", "*.parquet").parquet(root)
     if years:
         df = df.where(F.col("puYear").isin(years))
     relative = F.regexp_replace(

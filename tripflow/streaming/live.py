@@ -18,18 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.operators import cleanse, metrics
 from tripflow.plans import tables as t
-from tripflow.plans.state import stream_checkpoint
+from tripflow.plans.state import is_file, stream_checkpoint
 from tripflow.plans.tables import Lakehouse
 from tripflow.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
 
-# Files picked up per micro-batch.
-FILES_PER_TRIGGER = 64
+# Files picked up per micro-batch unless the caller says otherwise.
+FILES_PER_TRIGGER = 1_000
 
 
-def raw_stream(spark: SparkSession, source: str) -> DataFrame:
+def raw_stream(spark: SparkSession, source: str, files: int = FILES_PER_TRIGGER) -> DataFrame:
     """Raw-layer rows of ``source`` (a folder of Parquet files, or one file) as a stream."""
-    reader = spark.readStream.schema(BRONZE_SCHEMA).option("maxFilesPerTrigger", FILES_PER_TRIGGER)
-    if source.endswith(".parquet"):
+    reader = spark.readStream.schema(BRONZE_SCHEMA).option("maxFilesPerTrigger", files)
+    if is_file(spark, source):
         folder, name = os.path.split(source.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(source)
@@ -51,6 +51,7 @@ def clean_stream(spark: SparkSession, source: str, lakehouse: Lakehouse, name: s
         .start(target)
     )
     query.awaitTermination()
+    lakehouse.register(spark, t.CLEAN_TRIPS, SILVER_SCHEMA)
     return spark.read.schema(SILVER_SCHEMA).parquet(target)
 
 
@@ -74,7 +75,8 @@ def hourly_stream(spark: SparkSession, source: str, lakehouse: Lakehouse, name:
         .writeStream.outputMode("complete")
         .option(
             "checkpointLocation",
-            stream_checkpoint(spark, source, f"{lakehouse.root.rstrip('/')}/_streams/{name}", name),
+            # Progress belongs to the stored totals: without them the stream starts afresh.
+            stream_checkpoint(spark, source, lakehouse.path(t.HOURLY_TOTALS), name),
         )
         .foreachBatch(publish)
         .trigger(availableNow=True)
