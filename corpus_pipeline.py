@@ -43,11 +43,7 @@ def unseen_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the source mix takes them, to the nearest whole number."""
-    copies = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
-    taken = mixing.mix(docs).groupBy("id").agg(F.max(copies).alias("copies")).where("copies > 0")
-    taken = stored(taken, "copies")
-    repeated = docs.join(taken, docs["doc_id"].eqNullSafe(taken["id"]))
-    return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    return mixing.mixed(docs)
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

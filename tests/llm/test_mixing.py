@@ -75,3 +75,15 @@ def test_no_rows_no_words_and_repeated_rows(spark):
     empty = mixing.mix(docs.withColumn("text", F.lit(None).cast("string"))).collect()
     assert [(r["size"], r["taken"], r["target"]) for r in empty] == [(0, 0, 0.0)] * 3
     assert mixing.mix(docs.union(docs)).count() == 6
+
+
+def test_documents_are_repeated_as_planned(spark):
+    docs = corpus(spark).withColumns({name: F.lit("x") for name in ("of", "part", "first", "times", "key", "shard")})
+    plan = {r["id"]: r for r in mixing.mix(docs, shard_docs=40).collect()}
+    rows = mixing.mixed(docs, shard_docs=40).groupBy("doc_id").count().collect()
+    found = {r["doc_id"]: r["count"] for r in rows}
+    for i, r in plan.items():
+        if r["size"]:
+            assert found.get(i, 0) == int(r["taken"] / r["size"] + 0.5)
+    assert mixing.mixed(docs).columns == docs.columns
+    assert mixing.mixed(docs.limit(0)).count() == 0

@@ -17,7 +17,7 @@ from tripflow.llm.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Words in a block, and documents of a source that are put in order by one task, about.
-BLOCK_WORDS, SHARD_DOCS = 64, 50_000
+BLOCK_WORDS, SHARD_DOCS = 64, 10_000
 
 
 def word_count(text: str) -> Column:
@@ -99,12 +99,13 @@ def mix(
     block: int = BLOCK_WORDS,
     shard_docs: int = SHARD_DOCS,
 ) -> DataFrame:
-    """Rows (id, size, source_size, target, taken), one for each document.
+    """Rows (id, size, source_size, target, taken, source, shard, key), one for each document.
 
     ``taken`` is the number of the document's words in the mix, repeats
     counted: 0 leaves it out, twice its size takes it two times.  A null text
     has no words; null is a source of its own; repeated rows count as
-    documents of their own.  The same rows and seed give the same mix.
+    documents of their own.  The same rows and seed give the same mix.  A
+    source's documents lie on its line by (``shard``, ``key``).
     """
     key = F.xxhash64(F.lit(seed), F.col(id_col))
     sized = stored(
@@ -145,4 +146,38 @@ def mix(
         return F.greatest(F.least(end + shift, run_end) - first, F.lit(0))
 
     taken = rounds * F.col("size") + shared(F.lit(0)) + shared(F.col("source_size"))
-    return placed.select("id", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    return placed.select("id", "size", "source_size", "target", taken.cast("long").alias("taken"), "source", "shard", "key")
+
+
+def mixed(docs: DataFrame, seed: int = 7, id_col: str = "doc_id", source_col: str = "source", **options) -> DataFrame:
+    """The rows of ``docs``, all columns, as often as ``mix`` takes them.
+
+    A document counts as taken to the nearest whole number of times.  What is
+    taken forms a few stretches of each source's line, so the documents are
+    matched with those and not with a row each; texts without words go the way
+    of their neighbours.
+    """
+    plan = stored(mix(docs, seed=seed, id_col=id_col, source_col=source_col, **options), "mix").where("size > 0")
+    line = Window.partitionBy("source", "shard").orderBy("key", "id", "size")
+    times = F.round(F.col("taken") / F.col("size")).cast("int")
+    plan = plan.select("source", "shard", "key", "id", "size", times.alias("times"))
+    plan = plan.select("*", F.lag("times").over(line).alias("last")).where("last IS NULL OR last <> times")
+    stretches = stored(
+        plan.select(
+            F.col("source").alias("of"),
+            F.col("shard").alias("part"),
+            F.when(F.col("last").isNotNull(), F.col("key")).alias("first"),
+            F.lead("key").over(line).alias("end"),
+            "times",
+        ),
+        "stretches",
+    )
+    shards = docs.count() // options.get("shard_docs", SHARD_DOCS) + 1
+    stretches = stretches.where("times > 0")
+    key = F.xxhash64(F.lit(seed), docs[id_col])
+    inside = F.coalesce(key >= stretches["first"], F.lit(True)) & F.coalesce(key < stretches["end"], F.lit(True))
+    place = docs[source_col].eqNullSafe(stretches["of"]) & (F.pmod(key, F.lit(shards)) == stretches["part"])
+    # A name that no column of the documents can have.
+    turn = "_".join([*docs.columns, "turn"])
+    times = F.explode(F.sequence(F.lit(1), stretches["times"])).alias(turn)
+    return docs.join(stretches, place & inside).select(*(docs[c] for c in docs.columns), times).drop(turn)

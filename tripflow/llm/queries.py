@@ -31,7 +31,8 @@ def _fold(parts: int):
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of sources weighing 5, 2 and 1 takes."""
-    return mixing.mix(_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+    taken = mixing.mix(_table(spark, folder, "documents"))
+    return taken.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
