@@ -118,7 +118,8 @@ def remove_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     split = F.split("text", "\n")
     removed = F.coalesce("removed", F.array().cast("array<int>"))
     kept = F.array_join(F.filter(split, lambda x, i: ~F.array_contains(removed, i)), "\n")
-    return rows.join(gone, "key", "left").select(
+    # The list grows with the documents, so it is never sent to every task.
+    return rows.join(gone.hint("merge"), "key", "left").select(
         "id",
         F.when(F.col("text").isNotNull(), F.size(split)).otherwise(0).alias("n_lines"),
         removed.alias("removed"),
