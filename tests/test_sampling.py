@@ -62,6 +62,17 @@ def test_repeated_rows_are_separate_candidates(spark):
         assert got[(1, 1.0)] <= 50
 
 
+def test_stored_copies_are_drawn_independently(spark, tmp_path):
+    # 50 copies of one made-up row and 50 distinct rows.
+    rows = [(1, 1.0)] * 50 + [(i, float(i)) for i in range(2, 52)]
+    spark.createDataFrame(rows, "a long, b double").write.parquet(str(tmp_path / "rows"))
+    stored = spark.read.parquet(str(tmp_path / "rows")).where("b > 0").select("a", "b")
+    drawn = [sampling.sample_rows(stored, 50, seed).where("a = 1").count() for seed in range(8)]
+    assert all(abs(n - 25) <= 10 for n in drawn)  # four standard deviations
+    moved = sampling.sample_rows(stored.repartition(3), 50, 1)
+    assert _multiset(moved) == _multiset(sampling.sample_rows(stored, 50, 1))
+
+
 def test_narrowing_rounds_when_the_band_is_small(spark, monkeypatch):
     monkeypatch.setattr(sampling, "BAND_LIMIT", 1)
     monkeypatch.setattr(sampling, "_BUCKET_BITS", 2)

@@ -19,12 +19,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripflow.functions.codes import day_name, payment_name
-from tripflow.operators.cleanse import ALL_RULES_SQL, CLEANED_TRIPS_SQL, passes_all
+from tripflow.operators.cleanse import ALL_RULES_SQL, CLEANED_TRIPS_SQL, passes_all, with_time_features
 
 # Measures kept in trip cells: short name -> cleaned-layer column.
 MEASURES = {
@@ -132,6 +132,26 @@ def hourly(cells: DataFrame) -> DataFrame:
     ).orderBy("pickup_hour")
 
 
+def hourly_by_load(bronze: DataFrame) -> DataFrame:
+    """The hourly trips, average fare and revenue as they stood after each load date.
+
+    Every load date has 24 rows; hours without trips so far hold nulls.  Each
+    load is summed once, and small running totals over the loads do the rest.
+    """
+    dated = bronze.withColumn("load_date", F.to_date("load_timestamp"))
+    keys = ["load_date", "pickup_hour"]
+    cells = trip_cells(with_time_features(dated.where(passes_all())), keys)
+    hours = F.explode(F.expr("sequence(0L, 23L)")).alias("pickup_hour")
+    grid = dated.select("load_date").distinct().select("load_date", hours)
+    so_far = Window.partitionBy("pickup_hour").orderBy("load_date")
+    totals = grid.join(cells, keys, "left").select(
+        *keys, *[F.sum(c).over(so_far).alias(c) for c in cells.columns if c not in keys]
+    )
+    return totals.select(
+        *keys, total_trips().alias("total_trips"), avg_of("fare").alias("avg_fare"), revenue().alias("total_revenue")
+    )
+
+
 def weekday(cells: DataFrame) -> DataFrame:
     """Weekday metrics: one row per pickup weekday present, Sunday (0) first."""
     out = rollup(

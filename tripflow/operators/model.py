@@ -13,6 +13,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -33,15 +34,16 @@ from tripflow.schemas import (
 VECTOR = "features"
 PREDICTION = "prediction"
 SPLIT = "split"
+BACKTEST_SCHEMA = "month date, training_rows bigint, test_rows bigint, mae double, r2 double"
 
 
 class EmptyTrainingSet(ValueError):
     """Raised before anything is written when no row is left to train on."""
 
 
-def model_inputs(silver: DataFrame) -> DataFrame:
-    """The five features and the label, in the model's column order."""
-    return silver.select(*FEATURE_COLUMNS, LABEL_COLUMN)
+def model_inputs(silver: DataFrame, *others: str) -> DataFrame:
+    """The five features and the label, in the model's column order, then ``others``."""
+    return silver.select(*FEATURE_COLUMNS, LABEL_COLUMN, *others)
 
 
 def assembler(features: Sequence[str] = FEATURE_COLUMNS) -> VectorAssembler:
@@ -135,6 +137,77 @@ def split_metrics(scored: DataFrame, label: str = LABEL_COLUMN) -> DataFrame:
     return stats.select(SPLIT, "rows", "mae", r2.alias("r2")).orderBy(F.desc(SPLIT))
 
 
+def _sums_by_month(trips: DataFrame) -> list:
+    """Per month: rows, and sum, extremes and pairwise products of features and label."""
+    names = [*FEATURE_COLUMNS, LABEL_COLUMN]
+    value = {name: F.col(name).cast("double") for name in names}
+    sums = [F.sum(value[n]).alias(f"sum_{n}") for n in names]
+    extremes = [f(value[n]).alias(f"{f.__name__}_{n}") for n in FEATURE_COLUMNS for f in (F.min, F.max)]
+    products = [
+        F.sum(value[a] * value[b]).alias(f"{a}*{b}") for i, a in enumerate(names) for b in names[i:]
+    ]
+    return trips.groupBy("month").agg(F.count(F.lit(1)).alias("rows"), *sums, *extremes, *products).collect()
+
+
+def _fit_sums(months: list) -> FareModel:
+    """Least squares from the sums of some months; a constant feature gets coefficient 0."""
+    names = [*FEATURE_COLUMNS, LABEL_COLUMN]
+    rows = sum(m["rows"] for m in months)
+    means = np.array([sum(m[f"sum_{n}"] for m in months) for n in names]) / rows
+    moments = np.zeros((len(names), len(names)))
+    for i, a in enumerate(names):
+        for j, b in enumerate(names[i:], i):
+            moments[i, j] = moments[j, i] = sum(m[f"{a}*{b}"] for m in months) / rows
+    spread = moments - np.outer(means, means)
+    varying = [
+        i for i, n in enumerate(FEATURE_COLUMNS)
+        if min(m[f"min_{n}"] for m in months) < max(m[f"max_{n}"] for m in months)
+    ]
+    coefficients = np.zeros(len(FEATURE_COLUMNS))
+    if varying:
+        scale = np.sqrt(np.diag(spread)[varying])
+        between = spread[np.ix_(varying, varying)] / np.outer(scale, scale)
+        solved = np.linalg.lstsq(between, spread[varying, -1] / scale, rcond=1e-10)[0]
+        coefficients[varying] = solved / scale
+    return FareModel(float(means[-1] - coefficients @ means[:-1]), tuple(map(float, coefficients)))
+
+
+def backtest(silver: DataFrame, year: int = 2019) -> DataFrame:
+    """Per month of ``year``: error of the model learnt from the year's earlier months.
+
+    One pass adds up each month's least-squares sums, of which twelve small
+    rows reach the driver and give every model; a second pass measures the
+    errors.  A month without earlier trips has no row.
+    """
+    pickup = F.col("tpep_pickup_datetime")
+    trips = model_inputs(silver.where(F.year(pickup) == year).withColumn("month", F.month(pickup)), "month")
+    months = sorted(_sums_by_month(trips), key=lambda m: m["month"])
+    models = {m["month"]: _fit_sums(months[:i]) for i, m in enumerate(months) if i}
+    before = {m["month"]: sum(e["rows"] for e in months[:i]) for i, m in enumerate(months)}
+    if not models:
+        return silver.sparkSession.createDataFrame([], BACKTEST_SCHEMA)
+    prediction, training_rows = F.lit(None).cast("double"), F.lit(None).cast("bigint")
+    for month, fitted in models.items():
+        prediction = F.when(F.col("month") == month, fitted.predict()).otherwise(prediction)
+        training_rows = F.when(F.col("month") == month, F.lit(before[month]).cast("bigint")).otherwise(training_rows)
+    fare = F.col(LABEL_COLUMN).cast("double")
+    error = fare - F.col(PREDICTION)
+    tested = trips.where(F.col("month").isin(*models)).withColumn(PREDICTION, prediction).groupBy("month")
+    measured = tested.agg(
+        F.count(F.lit(1)).alias("test_rows"),
+        F.avg(F.abs(error)).alias("mae"),
+        F.sum(error * error).alias("sse"),
+        (F.var_pop(fare) * F.count(fare)).alias("sst"),
+    )
+    return measured.select(
+        F.make_date(F.lit(year), F.col("month"), F.lit(1)).alias("month"),
+        training_rows.alias("training_rows"),
+        "test_rows",
+        "mae",
+        F.when(F.col("sst") > 0, 1 - F.col("sse") / F.col("sst")).alias("r2"),
+    ).orderBy("month")
+
+
 def prediction_rows(scored: DataFrame) -> DataFrame:
     """Stored predictions of test rows: features, actual, rounded prediction, residual."""
     test = scored.where(F.col(SPLIT) == "test")

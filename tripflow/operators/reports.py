@@ -11,16 +11,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.operators.metrics import HOURLY_METRICS_SQL, PAYMENT_METRICS_SQL, WEEKDAY_METRICS_SQL
+from tripflow.operators.cleanse import ALL_RULES_SQL
+from tripflow.operators.metrics import (
+    HOURLY_METRICS_SQL,
+    PAYMENT_METRICS_SQL,
+    WEEKDAY_METRICS_SQL,
+    avg_sql,
+    sum_sql,
+)
 from tripflow.operators.sampling import first_rows
 
 SCATTER_ROWS = 5000
 PREVIEW_ROWS = 100
 
 
-def kpis(hourly: DataFrame) -> DataFrame:
-    """Total trips, unweighted mean of the hourly average fares, total revenue."""
-    return hourly.agg(
+def kpis(hourly: DataFrame, *keys: str) -> DataFrame:
+    """Total trips, unweighted mean of the hourly average fares, total revenue; per ``keys`` if any."""
+    return hourly.groupBy(*keys).agg(
         F.coalesce(F.sum("total_trips"), F.lit(0)).cast("bigint").alias("total_trips"),
         F.avg("avg_fare").alias("avg_fare"),
         F.coalesce(F.sum("total_revenue"), F.lit(0.0)).alias("total_revenue"),
@@ -82,6 +89,18 @@ SELECT CAST(coalesce(sum(total_trips), 0) AS BIGINT) AS total_trips, avg(avg_far
        coalesce(sum(total_revenue), 0.0) AS total_revenue
 FROM hourly
 """
+KPIS_BY_LOAD_SQL = f"""
+WITH loads AS (SELECT DISTINCT CAST(load_timestamp AS DATE) AS load_date FROM bronze_trips),
+hourly AS (
+  SELECT l.load_date, hour(tpep_pickup_datetime) AS pickup_hour, count(*) AS trips,
+         {avg_sql('fare_amount')} AS fare, {sum_sql('total_amount')} AS revenue
+  FROM loads l JOIN bronze_trips b ON CAST(b.load_timestamp AS DATE) <= l.load_date
+  WHERE {ALL_RULES_SQL} GROUP BY 1, 2
+)
+SELECT load_date, CAST(coalesce(sum(trips), 0) AS BIGINT) AS total_trips, avg(fare) AS avg_fare,
+       coalesce(sum(revenue), 0.0) AS total_revenue
+FROM loads LEFT JOIN hourly USING (load_date) GROUP BY load_date
+"""
 HOURLY_VOLUME_SQL = f"SELECT pickup_hour, total_trips FROM ({HOURLY_METRICS_SQL}) ORDER BY 1"
 HOURLY_FARE_TIP_SQL = f"SELECT pickup_hour, avg_fare, avg_tip FROM ({HOURLY_METRICS_SQL}) ORDER BY 1"
 WEEKDAY_CHART_SQL = (

@@ -1,9 +1,11 @@
 """Exact, reproducible sampling and splitting that scale out.
 
 Rows carry no key, so each row gets a pseudo-random 64-bit *rank key*: an
-``xxhash64`` of a salt and every column.  The key depends only on the row's
-content, never on how the data is partitioned, so reruns and repartitioning
-give the same sample and the same split.
+``xxhash64`` of a salt and, for samples of a stored table, the row's file and
+position in it.  Repeated rows are thus drawn independently, and no other
+column is read to draw them.  Splits, previews and samples of rows that come
+from no single file scan hash every column instead.  Neither key depends on how
+the data is partitioned, so reruns and repartitioning give the same rows.
 
 Taking the ``k`` rows with the smallest keys gives a uniform sample without
 replacement of exactly ``k`` rows.  ``orderBy(key).limit(k)`` would merge every
@@ -24,6 +26,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +47,16 @@ def rank_key(columns: Sequence[str], salt: str) -> Column:
     return F.xxhash64(F.lit(salt), *[F.col(c) for c in columns])
 
 
+def row_identity(df: DataFrame) -> list[str]:
+    """Columns that tell rows apart: file and position where a file scan offers them, else all."""
+    position = ["_metadata.file_path", "_metadata.row_index"]
+    try:
+        df.select(*position)
+    except AnalysisException:
+        return df.columns
+    return position
+
+
 def key_threshold(fraction: float) -> int:
     """Key below which a uniform key falls with probability ``fraction``."""
     fraction = min(max(fraction, 0.0), 1.0)
@@ -77,9 +90,6 @@ class Cut:
 
 # Log-scale buckets per doubling of the distance from the smallest key.
 _PER_OCTAVE = 16
-# Inputs larger than this many rows get their candidates checkpointed, so the
-# cut search rereads a small set instead of recomputing the input.
-MATERIALIZE_ABOVE = 2_000_000
 
 
 def _log_bucket() -> Column:
@@ -88,32 +98,29 @@ def _log_bucket() -> Column:
     return F.floor(F.log2(distance + F.lit(1.0)) * _PER_OCTAVE).cast("int")
 
 
-def candidates(df: DataFrame, k: int | None) -> tuple[DataFrame | None, int, int, int, int]:
+def candidates(df: DataFrame, k: int | None) -> tuple[DataFrame | None, int, int, int]:
     """Rows that may be among the ``k`` smallest keys, and where the cut lies.
 
-    Returns ``(pool, rows, last, below, band_rows)``: the candidate rows (all
-    rows in log buckets up to ``last``, the bucket holding the k-th key), the
-    input row count, that bucket, the rows in earlier buckets and the rows in
-    it.  The pool has about ``1.05 k`` rows for distinct keys, plus repeats of
-    those rows; it is checkpointed when the input has more than
-    ``MATERIALIZE_ABOVE`` rows.  ``pool`` is None when every row is taken.
+    Returns ``(pool, rows, last, below)``: the candidate rows (all rows in log
+    buckets up to ``last``, the bucket holding the k-th key), the input row
+    count, that bucket and the number of rows in earlier buckets.  The pool has about ``1.05 k`` rows for distinct keys, plus repeats of
+    those rows; it is checkpointed, so that the cut search rereads a small set
+    instead of the input.  ``pool`` is None when every row is taken.
     """
     counts = df.groupBy(_log_bucket().alias("b")).count().collect()
     rows = sum(int(r["count"]) for r in counts)
     if k is None or k >= rows:
-        return None, rows, -1, 0, 0
-    below, last, band_rows = 0, -1, 0
+        return None, rows, -1, 0
+    below, last = 0, -1
     for row in sorted(counts, key=lambda r: r["b"]):
         count = int(row["count"])
         if below + count >= k:
-            last, band_rows = int(row["b"]), count
+            last = int(row["b"])
             break
         below += count
-    pool = df.where(_log_bucket() <= F.lit(last))
-    if rows > MATERIALIZE_ABOVE:
-        checkpoint_root(df.sparkSession)
-        pool = pool.checkpoint(eager=True)
-    return pool, rows, last, below, band_rows
+    checkpoint_root(df.sparkSession)
+    pool = df.where(_log_bucket() <= F.lit(last)).checkpoint(eager=True)
+    return pool, rows, last, below
 
 
 def _histogram(df: DataFrame, shift: int, bracket: Column | None) -> list[tuple[int, int]]:
@@ -152,6 +159,8 @@ def find_cut(df: DataFrame, k: int | None, below: int = 0, rows: int | None = No
                 break
             below += count
         else:
+            if below == k:
+                return Cut(None, 0, 0, rows)  # the input ends exactly at the cut
             raise RuntimeError("rank keys changed between passes; the input is not deterministic")
         bracket = F.shiftright(F.col(KEY), shift) == F.lit(lo >> shift)
         if size <= BAND_LIMIT or shift == 0:
@@ -197,15 +206,12 @@ def smallest(
     Returns ``(first, rest, rows)`` projected to ``columns``; ``first`` has
     exactly ``min(k, rows)`` rows (all rows when ``k`` is None).
     """
-    pool, rows, last, below, band_rows = candidates(df, k)
+    pool, rows, last, below = candidates(df, k)
     if pool is None:
         return df.select(*columns), df.limit(0).select(*columns), rows
     outside = df.where(_log_bucket() > F.lit(last))
     band = pool.where(_log_bucket() == F.lit(last))
-    if band_rows <= BAND_LIMIT:
-        cut = _exact_cut(band, k, below, rows)
-    else:
-        cut = find_cut(band, k, below, rows)
+    cut = find_cut(band, k, below, rows)
     if cut.value is None:
         return pool.select(*columns), outside.select(*columns), rows
     first = pool.where(F.col(KEY) < F.lit(cut.value)).select(*columns)
@@ -227,7 +233,7 @@ def sample_rows(df: DataFrame, n: int | None, seed: int = 42) -> DataFrame:
 def sample_with_size(df: DataFrame, n: int | None, seed: int = 42) -> tuple[DataFrame, int]:
     """The sample and the number of rows it was drawn from."""
     columns = df.columns
-    keyed = df.withColumn(KEY, rank_key(columns, f"sample:{seed}"))
+    keyed = df.withColumn(KEY, rank_key(row_identity(df), f"sample:{seed}"))
     first, _, rows = smallest(keyed, n, columns)
     return first, rows
 

@@ -9,10 +9,12 @@ session's warehouse location, so runs over different inputs never collide.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.operators import cleanse, metrics, model, quality, reports, sampling
+from tripflow.operators import cleanse, demand, metrics, model, quality, reports, sampling
 from tripflow.plans import refresh
 from tripflow.plans import tables as t
 from tripflow.plans.state import input_state, lakehouse_for
@@ -338,6 +340,11 @@ def model_split_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(result.split_metrics, "split string, rows bigint, mae double, r2 double")
 
 
+def fare_model_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Error of the fare model on each month after training on the months before."""
+    return model.backtest(_silver(spark, source_dir))
+
+
 def gold_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store and return the test-set predictions."""
     return _stored_model(spark, source_dir).predictions
@@ -390,6 +397,14 @@ def dashboard_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.kpis(_gold(spark, source_dir, t.HOURLY, metrics.hourly))
 
 
+def kpis_by_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The dashboard's figures as they stood after each load."""
+    lakehouse = _report_tables(spark, source_dir)
+    if not lakehouse.exists(spark, t.HOURLY_BY_LOAD):
+        lakehouse.replace(spark, t.HOURLY_BY_LOAD, metrics.hourly_by_load(_bronze(spark, source_dir)))
+    return reports.kpis(lakehouse.read(spark, t.HOURLY_BY_LOAD), "load_date")
+
+
 def report_hourly_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips by pickup hour."""
     return reports.hourly_volume(_gold(spark, source_dir, t.HOURLY, metrics.hourly))
@@ -473,6 +488,41 @@ def rejects_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.rejects_by_month(_bronze(spark, source_dir))
 
 
+def fare_per_mile_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fares over miles per pickup zone, very short trips left out."""
+    return demand.fare_per_mile(_silver(spark, source_dir))
+
+
+def zone_pair_travel_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median and 90th percentile of minutes from each zone to each other."""
+    return demand.zone_pair_minutes(_silver(spark, source_dir))
+
+
+def trips_in_progress(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Peak and average number of trips under way per clock hour."""
+    return demand.trips_in_progress(_silver(spark, source_dir))
+
+
+def zone_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips per pickup zone and hour expected from the four weeks before."""
+    return demand.zone_forecast(_silver(spark, source_dir))
+
+
 def load_history_by_week(spark: SparkSession, source_dir: str) -> DataFrame:
     """Files and load attempts per load week and status of the earlier loads."""
     return incremental.history_by_week(read_table(spark, source_dir, "load_history"))
+
+
+def ledger_by_week(
+    spark: SparkSession, source_dir: str, load_time: dt.datetime = dt.datetime(2027, 3, 1, 3)
+) -> DataFrame:
+    """Files and load attempts per week and status, a load-once run at ``load_time`` included."""
+    loader = incremental.IncrementalLoader(
+        spark,
+        _lakehouse(spark, source_dir, f"ledger-{load_time:%Y%m%d%H%M%S}"),
+        read_table(spark, source_dir, "load_history"),
+    )
+    loader.run(
+        read_table(spark, source_dir, "trip_records"), read_table(spark, source_dir, "source_files"), load_time
+    )
+    return incremental.ledger_by_week(loader.ledger())

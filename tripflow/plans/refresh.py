@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.functions.time import wall_clock
 from tripflow.operators import cleanse, metrics, model, sampling
 from tripflow.plans import tables as t
 from tripflow.session import checkpoint_root
@@ -66,7 +67,7 @@ def ingest_bronze_counted(
     stamp = stamp or load_time(spark)
     scoped = scope.records(records, listing)
     stored, rows = lakehouse.replace_counted(
-        spark, t.RAW_TRIPS, raw.loadable(scoped, F.lit(stamp)), BRONZE_SCHEMA
+        spark, t.RAW_TRIPS, raw.loadable(scoped, wall_clock(stamp)), BRONZE_SCHEMA
     )
     lakehouse.replace(spark, t.RAW_REJECTS, raw.rejects(scoped))
     lakehouse.replace(spark, t.UNREADABLE_FILES, unreadable_objects(listing, scope))

@@ -35,6 +35,7 @@ LOAD_LEDGER = ("bronze", "load_ledger")
 CLEAN_TRIPS = ("silver", "cleaned_yellow_tripdata")
 CLEAN_REJECTS = ("silver", "cleaned_yellow_tripdata_rejects")
 HOURLY = ("gold", "hourly_trip_metrics")
+HOURLY_BY_LOAD = ("gold", "hourly_trip_metrics_by_load")
 HOURLY_TOTALS = ("gold", "hourly_running_totals")
 DAILY = ("gold", "daily_trip_metrics")
 PAYMENT = ("gold", "payment_type_metrics")
