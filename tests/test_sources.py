@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from support import assert_matches_sql
 from tripflow.plans import jobs, refresh
-from tripflow.plans import tables as t
 from tripflow.plans.tables import Lakehouse
 from tripflow.schemas import BRONZE_COLUMNS
 from tripflow.sources import bronze, records
-from tripflow.sources.location import load_location
+from tripflow.sources.location import load_location, load_objects
+from tripflow.sources.raw_layer import RawLayer
 
 
 @pytest.mark.parametrize(
@@ -65,9 +65,9 @@ def test_raw_layer_load(spark, odd, tmp_path):
     )
     assert loaded.columns == BRONZE_COLUMNS
     assert_matches_sql(loaded.drop("load_timestamp"), odd, bronze.LOADED_ROWS_SQL)
-    assert loaded.where(F.col("load_timestamp") != F.lit(stamp)).count() == 0
+    assert [r[0] for r in loaded.select("load_timestamp").distinct().collect()] == [stamp]
     scoped = jobs.scan_year_partition(spark, odd).count()
-    rejects = lakehouse.read(spark, t.RAW_REJECTS).count()
+    rejects = RawLayer(spark, lakehouse).rejects().count()
     first_count = loaded.count()
     assert first_count + rejects == scoped
     for namespace in ("bronze", "silver", "gold"):
@@ -202,3 +202,9 @@ def test_broken_objects_are_reported_and_skipped(spark, odd, tmp_path):
     (part / "broken.parquet").write_bytes(b"no parquet file")
     assert load_location(spark, str(folder)).count() == source.count()
     assert [r["path"].rsplit("/", 1)[1] for r in broken_files(spark, str(folder)).collect()] == ["broken.parquet"]
+    outcomes = {r["path"].rsplit("/", 1)[-1]: r for r in load_objects(spark, str(folder), Lakehouse(str(tmp_path / "lake"))).collect()}
+    assert outcomes["README.TXT"]["outcome"] == outcomes["_committed_1"]["outcome"] == "ignored"
+    assert outcomes["broken.parquet"]["outcome"] == "unreadable"
+    read = [r for r in outcomes.values() if r["outcome"] == "read"]
+    assert sum(r["rows_loaded"] + r["rows_rejected"] for r in read) == source.count()
+    assert spark.table("bronze.unreadable_source_files").count() == 1

@@ -10,6 +10,7 @@ session's warehouse location, so runs over different inputs never collide.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from tripflow.plans.tables import Lakehouse
 from tripflow.schemas import MODEL_NAME, SILVER_SCHEMA
 from tripflow.sources import bronze as raw
 from tripflow.sources import incremental
+from tripflow.sources.raw_layer import RawLayer
 from tripflow.sources.records import LoadScope, list_objects, unreadable_objects
 from tripflow.streaming import live
 
@@ -69,10 +71,10 @@ def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bronze_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantine of the 2019 source rows with a field that fails conversion."""
-    scoped = scan_year_partition(spark, source_dir)
-    lakehouse = _lakehouse(spark, source_dir, "load")
-    lakehouse.create_namespaces(spark)
-    return lakehouse.replace(spark, t.RAW_REJECTS, raw.rejects(scoped))
+    records = read_table(spark, source_dir, "trip_records")
+    layer = RawLayer(spark, _lakehouse(spark, source_dir, "load"))
+    layer.load_all(records, read_table(spark, source_dir, "source_files"))
+    return layer.rejects(records.schema)
 
 
 def bronze_load_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -108,15 +110,37 @@ def files_due_for_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bronze_ingest_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load-once ingest: append rows of due files; reruns add nothing twice."""
-    loader = incremental.IncrementalLoader(
-        spark,
-        _lakehouse(spark, source_dir, "incremental"),
-        read_table(spark, source_dir, "load_history"),
-    )
-    loader.run(
-        read_table(spark, source_dir, "trip_records"), read_table(spark, source_dir, "source_files")
+    layer = RawLayer(spark, _lakehouse(spark, source_dir, "incremental"), read_table(spark, source_dir, "load_history"))
+    layer.load_due(read_table(spark, source_dir, "trip_records"), read_table(spark, source_dir, "source_files"))
+    return layer.rows()
+
+
+def bronze_catch_up(
+    spark: SparkSession, source_dir: str, cutoff: dt.datetime = dt.datetime(2026, 10, 15)
+) -> DataFrame:
+    """A full load of the files older than ``cutoff``, two load-once runs over all, and a full load.
+
+    All four fill one raw layer; each row tells what it holds after a run.
+    """
+    records, listing = (read_table(spark, source_dir, name) for name in ("trip_records", "source_files"))
+    layer = RawLayer(spark, _lakehouse(spark, source_dir, f"catch-up-{uuid.uuid4().hex}"))
+
+    def full(files: DataFrame) -> str:
+        listed = files.select(F.col("path").alias("source_file"))
+        return layer.load_all(records.join(listed, "source_file", "left_semi"), files)
+
+    runs = (
+        lambda: full(listing.where(F.col("last_modified") < F.lit(cutoff))),
+        lambda: layer.load_due(records, listing),
+        lambda: layer.load_due(records, listing),
+        lambda: full(listing),
     )
-    return loader.appended_rows()
+    found = []
+    for number, run in enumerate(runs, 1):
+        load = run()
+        files = layer.entries([load]).count() if load else 0
+        found.append((number, files, layer.rows().count(), layer.rejects().count()))
+    return spark.createDataFrame(found, "run bigint, files bigint, raw_rows bigint, reject_rows bigint")
 
 
 def pickup_year_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -517,12 +541,7 @@ def ledger_by_week(
     spark: SparkSession, source_dir: str, load_time: dt.datetime = dt.datetime(2027, 3, 1, 3)
 ) -> DataFrame:
     """Files and load attempts per week and status, a load-once run at ``load_time`` included."""
-    loader = incremental.IncrementalLoader(
-        spark,
-        _lakehouse(spark, source_dir, f"ledger-{load_time:%Y%m%d%H%M%S}"),
-        read_table(spark, source_dir, "load_history"),
-    )
-    loader.run(
-        read_table(spark, source_dir, "trip_records"), read_table(spark, source_dir, "source_files"), load_time
-    )
-    return incremental.ledger_by_week(loader.ledger())
+    lakehouse = _lakehouse(spark, source_dir, f"ledger-{load_time:%Y%m%d%H%M%S}")
+    layer = RawLayer(spark, lakehouse, read_table(spark, source_dir, "load_history"))
+    layer.load_due(read_table(spark, source_dir, "trip_records"), read_table(spark, source_dir, "source_files"), load_time)
+    return incremental.ledger_by_week(layer.ledger())

@@ -9,32 +9,24 @@ trip cells, so the three gold tables cost one scan of the cleaned layer.
 from __future__ import annotations
 
 import datetime as dt
-from zoneinfo import ZoneInfo
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.functions.time import wall_clock
 from tripflow.operators import cleanse, metrics, model, sampling
 from tripflow.plans import tables as t
 from tripflow.session import checkpoint_root
 from tripflow.plans.tables import Lakehouse
-from tripflow.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
-from tripflow.sources import bronze as raw
+from tripflow.schemas import SILVER_SCHEMA
 from tripflow.operators.cleanse import ALL_RULES_SQL, CLEANED_TRIPS_SQL
 from tripflow.sources.bronze import LOADED_ROWS_SQL
-from tripflow.sources.records import LoadScope, unreadable_objects
+from tripflow.sources.raw_layer import RawLayer
+from tripflow.sources.records import LoadScope
 
 COUNT_SCHEMA = "table_name string, row_count bigint"
 
 
-def load_time(spark: SparkSession) -> dt.datetime:
-    """Wall-clock time in the session's time zone, captured once per load."""
-    zone = ZoneInfo(spark.conf.get("spark.sql.session.timeZone"))
-    return dt.datetime.now(zone).replace(tzinfo=None)
-
-
 def ingest_bronze(
     spark: SparkSession,
     records: DataFrame,
@@ -43,35 +35,15 @@ def ingest_bronze(
     scope: LoadScope = LoadScope(),
     stamp: dt.datetime | None = None,
 ) -> DataFrame:
-    """Full load of the raw layer from the in-scope source files.
+    """Full load of the raw layer from the in-scope source files; returns the stored rows.
 
-    Creates the namespaces, then resets the raw-layer table to its 18 columns
-    and fills it with every row that converts, stamped with one load time, in
-    a single overwrite.  Rows with a failing field go to the reject table and
-    non-Parquet objects to the unreadable-files table.  Returns the stored raw
-    layer.
+    Every row that converts goes to the raw table, stamped with one load time,
+    the others to the reject table.  Objects that are no Parquet files are
+    listed and skipped, and the ledger records every file.
     """
-    return ingest_bronze_counted(spark, records, listing, lakehouse, scope, stamp)[0]
-
-
-def ingest_bronze_counted(
-    spark: SparkSession,
-    records: DataFrame,
-    listing: DataFrame,
-    lakehouse: Lakehouse,
-    scope: LoadScope = LoadScope(),
-    stamp: dt.datetime | None = None,
-) -> tuple[DataFrame, int]:
-    """``ingest_bronze``, also returning the rows loaded (counted during the write)."""
-    lakehouse.create_namespaces(spark)
-    stamp = stamp or load_time(spark)
-    scoped = scope.records(records, listing)
-    stored, rows = lakehouse.replace_counted(
-        spark, t.RAW_TRIPS, raw.loadable(scoped, wall_clock(stamp)), BRONZE_SCHEMA
-    )
-    lakehouse.replace(spark, t.RAW_REJECTS, raw.rejects(scoped))
-    lakehouse.replace(spark, t.UNREADABLE_FILES, unreadable_objects(listing, scope))
-    return stored, rows
+    layer = RawLayer(spark, lakehouse, scope=scope)
+    layer.load_all(records, listing, stamp)
+    return layer.rows()
 
 
 @dataclass(frozen=True)
@@ -221,7 +193,8 @@ def full_refresh(
     n: int | None = 100_000,
 ) -> DataFrame:
     """Rebuild all seven tables in order from the source files; returns row counts."""
-    bronze, bronze_rows = ingest_bronze_counted(spark, records, listing, lakehouse, scope)
+    bronze = ingest_bronze(spark, records, listing, lakehouse, scope)
+    bronze_rows = RawLayer(spark, lakehouse).entries().agg(F.sum("rows_loaded")).first()[0] or 0
     refreshed = transform(spark, bronze, lakehouse)
     trained = train_and_store(spark, refreshed.silver, lakehouse, n)
     model_counts = spark.createDataFrame(

@@ -105,6 +105,15 @@ class Lakehouse:
             spark.sql(f"DROP TABLE {name}")
         spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
 
+    def drop_entry(self, spark: SparkSession, table: tuple[str, str]) -> None:
+        """Remove the catalog entry of ``table``; its data stays."""
+        name = self.name(table)
+        if spark.catalog.tableExists(name):
+            kind = spark.catalog.getTable(name).tableType
+            if kind == "MANAGED":
+                raise ValueError(f"{name} is a managed table; refusing to drop it")
+            spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
+
     def replace(
         self,
         spark: SparkSession,

@@ -131,8 +131,3 @@ PARQUET_MAGIC = b"PAR1"
 # count as "already loaded".
 LOADED, PARTIALLY_LOADED, LOAD_FAILED = "LOADED", "PARTIALLY_LOADED", "LOAD_FAILED"
 HISTORY_LOADED_STATUSES = ("Loaded", "Partially loaded")
-HISTORY_STATUS_BY_OUTCOME = {
-    LOADED: "Loaded",
-    PARTIALLY_LOADED: "Partially loaded",
-    LOAD_FAILED: "Load failed",
-}

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.schemas import PARQUET_MAGIC, SOURCE_FILE
+from tripflow.session import checkpoint_root
 
 
 def year_pattern(year: int) -> str:
@@ -62,6 +63,10 @@ class LoadScope:
         """In-scope objects that are not Parquet files."""
         return self.objects(listing).where(~is_parquet(F.col("magic")))
 
+    def matching(self, records: DataFrame) -> DataFrame:
+        """Source rows of files in scope, whatever the listing says of them."""
+        return records.where(full_match(F.col(SOURCE_FILE), self.pattern))
+
     def records(self, records: DataFrame, listing: DataFrame) -> DataFrame:
         """Source rows of in-scope files, minus those of listed non-Parquet objects.
 
@@ -71,8 +76,7 @@ class LoadScope:
         again with the real size); otherwise it shuffles both sides by path.
         """
         bad = self.unreadable(listing).select(F.col("path").alias(SOURCE_FILE))
-        scoped = records.where(full_match(F.col(SOURCE_FILE), self.pattern))
-        return scoped.join(bad, SOURCE_FILE, "left_anti")
+        return self.matching(records).join(bad, SOURCE_FILE, "left_anti")
 
 
 def list_objects(listing: DataFrame, pattern: str = LIST_PATTERN) -> DataFrame:
@@ -98,33 +102,86 @@ def unreadable_objects(listing: DataFrame, scope: LoadScope = LoadScope()) -> Da
     )
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme, as Spark's own readers would resolve it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return str(found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(found)).rstrip("/")
+
+
+def file_opener():
+    """A function from an address to its Arrow file system and path, for use in tasks."""
+
+    def open_uri(uri: str):
+        import re
+
+        import pyarrow.fs as pafs
+
+        # Arrow knows Hadoop's names for S3 only as "s3".
+        return pafs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", re.sub("^file:/+", "file:///", uri)))
+
+    return open_uri
+
+
 def list_location(
     spark: SparkSession, root: str, pattern: str = ".*", checksums: bool = False
 ) -> DataFrame:
-    """List objects under a storage location in the listing's shape.
+    """List objects under a storage location in the listing's shape, hidden names included.
 
-    Uses the ``binaryFile`` source, which reads an object's bytes only when its
-    content is used: for the first four bytes, and for ``md5`` when
-    ``checksums`` is set (that reads every byte; objects must be under 2 GiB).
-    Without checksums ``md5`` is null.
+    Tasks list the folders and read the first four bytes of each matching object;
+    the driver only gets the folders' names.  ``checksums`` reads every byte, in
+    pieces; without it ``md5`` is null.  The result is checkpointed, so the
+    location is read once.
     """
-    root = root.rstrip("/")
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select("path", "length", "modificationTime", "content")
-    )
-    relative = F.regexp_replace(F.col("path"), r"^.*?" + _escape(root.split(":", 1)[-1]) + "/", "")
-    return files.select(
-        relative.alias("path"),
-        F.col("length").alias("size_bytes"),
-        (F.md5(F.col("content")) if checksums else F.lit(None).cast("string")).alias("md5"),
-        F.to_timestamp_ntz(F.date_format("modificationTime", "yyyy-MM-dd HH:mm:ss.SSSSSS")).alias(
-            "last_modified"
-        ),
-        F.substring(F.col("content"), 1, 4).alias("magic"),
-    ).where(full_match(F.col("path"), pattern))
+    root, open_uri = qualified(spark, root), file_opener()
+
+    def children(batches):
+        import pandas as pd
+        import pyarrow.fs as pafs
+
+        store, top = open_uri(root)
+        for batch in batches:
+            for folder in batch["folder"]:
+                found = store.get_file_info(pafs.FileSelector(f"{top}/{folder}".rstrip("/")))
+                yield pd.DataFrame(
+                    {
+                        "path": [f"{folder}/{x.base_name}".lstrip("/") for x in found],
+                        "is_folder": [x.type == pafs.FileType.Directory for x in found],
+                        "size_bytes": [x.size or 0 for x in found],
+                        "modified": [(x.mtime_ns or 0) // 1000 for x in found],
+                    }
+                )
+
+    def contents(batches):
+        import hashlib
+
+        store, top = open_uri(root)
+        for batch in batches:
+            magic, md5 = [], []
+            for path in batch["path"]:
+                with store.open_input_stream(f"{top}/{path}") as data:
+                    magic.append(data.read(4))
+                    digest = hashlib.md5(magic[-1])
+                    while checksums and (piece := data.read(1 << 22)):
+                        digest.update(piece)
+                    md5.append(digest.hexdigest() if checksums else None)
+            yield batch.assign(magic=magic, md5=md5)
+
+    entry = "path string, is_folder boolean, size_bytes long, modified long"
+
+    def inside(folders: list[str]) -> DataFrame:
+        return spark.createDataFrame([(f,) for f in folders], "folder string").mapInPandas(children, entry)
+
+    folders, level = [], [""]
+    while level:
+        folders += level
+        level = [row["path"] for row in inside(level).where("is_folder").select("path").collect()]
+    files = inside(folders).where(~F.col("is_folder") & full_match(F.col("path"), pattern)).repartition("path")
+    read = files.mapInPandas(contents, f"{entry}, magic binary, md5 string")
+    time = F.date_format(F.timestamp_micros("modified"), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    checkpoint_root(spark)
+    return read.select(
+        "path", "size_bytes", "md5", F.to_timestamp_ntz(time).alias("last_modified"), "magic"
+    ).checkpoint()
 
 
 def read_location(spark: SparkSession, root: str, years: list[int] | None = None) -> DataFrame:
@@ -139,10 +196,12 @@ def read_location(spark: SparkSession, root: str, years: list[int] | None = None
     df = spark.read.option("basePath", root).option("pathGlobFilter", "*.parquet").parquet(root)
     if years:
         df = df.where(F.col("puYear").isin(years))
-    relative = F.regexp_replace(
-        F.col("_metadata.file_path"), r"^.*?" + _escape(root.split(":", 1)[-1]) + "/", ""
-    )
-    return df.select(relative.alias(SOURCE_FILE), *df.columns)
+    return df.select(file_below(root).alias(SOURCE_FILE), *df.columns)
+
+
+def file_below(root: str) -> Column:
+    """Path of a row's file relative to ``root``."""
+    return F.regexp_replace(F.col("_metadata.file_path"), r"^.*?" + _escape(root.split(":", 1)[-1]) + "/", "")
 
 
 def _escape(text: str) -> str:
