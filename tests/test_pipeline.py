@@ -91,3 +91,19 @@ def test_command_line_lists_and_runs_jobs(spark, small, capsys):
     main(["job", "report_hourly_volume", small, "--show", "3"])
     shown = capsys.readouterr().out
     assert "pickup_hour" in shown and "total_trips" in shown
+
+
+def test_command_line_refresh_skips_broken_files(spark, small, tmp_path, capsys):
+    from tripflow.__main__ import main
+
+    part = tmp_path / "yellow" / "puYear=2019" / "puMonth=1"
+    source = jobs.read_table(spark, small, "trip_records").drop("source_file", "puYear", "puMonth")
+    source.write.parquet(str(part))
+    # A made-up object that is no Parquet file, and a note beside the folders.
+    (part / "broken.parquet").write_bytes(b"no parquet file")
+    (tmp_path / "yellow" / "README.TXT").write_text("about these files")
+    main(["refresh", "--source", str(tmp_path / "yellow"), "--lakehouse", str(tmp_path / "lake"), "--database", "cli"])
+    shown = capsys.readouterr().out
+    assert "unreadable" in shown and "cli_gold.model_metrics" in shown
+    stored = spark.table("cli_bronze.raw_yellow_tripdata").count()
+    assert stored + spark.table("cli_bronze.raw_yellow_tripdata_rejects").count() == source.count()

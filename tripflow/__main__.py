@@ -17,7 +17,8 @@ from pyspark.sql import SparkSession
 
 from tripflow.plans import jobs, refresh
 from tripflow.plans.tables import Lakehouse
-from tripflow.sources.records import LoadScope, list_location, read_location, year_pattern
+from tripflow.sources.location import load_objects
+from tripflow.sources.records import year_pattern
 
 
 def _job_names() -> list[str]:
@@ -52,11 +53,10 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName("tripflow").getOrCreate()
     if args.command == "refresh":
-        scope = LoadScope(year_pattern(args.year))
-        records = read_location(spark, args.source, years=[args.year])
-        listing = list_location(spark, args.source, checksums=args.checksums)
         lakehouse = Lakehouse(args.lakehouse, args.database)
-        refresh.full_refresh(spark, records, listing, lakehouse, scope).show(truncate=False)
+        outcomes = load_objects(spark, args.source, lakehouse, year_pattern(args.year), args.checksums)
+        outcomes.groupBy("outcome").count().show()
+        refresh.rebuild(spark, lakehouse).show(truncate=False)
     else:
         getattr(jobs, args.name)(spark, args.folder).show(args.show, truncate=False)
 

@@ -193,9 +193,15 @@ def full_refresh(
     n: int | None = 100_000,
 ) -> DataFrame:
     """Rebuild all seven tables in order from the source files; returns row counts."""
-    bronze = ingest_bronze(spark, records, listing, lakehouse, scope)
-    bronze_rows = RawLayer(spark, lakehouse).entries().agg(F.sum("rows_loaded")).first()[0] or 0
-    refreshed = transform(spark, bronze, lakehouse)
+    ingest_bronze(spark, records, listing, lakehouse, scope)
+    return rebuild(spark, lakehouse, n)
+
+
+def rebuild(spark: SparkSession, lakehouse: Lakehouse, n: int | None = 100_000) -> DataFrame:
+    """Rebuild the six tables that follow from the stored raw layer; row counts of all seven."""
+    layer = RawLayer(spark, lakehouse)
+    bronze_rows = layer.entries().agg(F.sum("rows_loaded")).first()[0] or 0
+    refreshed = transform(spark, layer.rows(), lakehouse)
     trained = train_and_store(spark, refreshed.silver, lakehouse, n)
     model_counts = spark.createDataFrame(
         [
