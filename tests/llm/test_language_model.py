@@ -41,13 +41,31 @@ def test_filter_returns_quantised_counts():
     rng = np.random.default_rng(3)
     keys = rng.integers(0, 1 << 63, 40_000).astype(np.uint64) % np.uint64(1 << 56)
     counts = (rng.pareto(1, len(keys)) + 1).astype(np.int64)
-    bits = np.zeros((language_model.SEGMENTS, language_model.SEGMENT_BYTES), np.uint8)
-    bits[0] = language_model.fill_segment(keys, counts)
-    found = language_model.Model(keys[:0], counts[:0], bits, 1, 1).probe(keys)
+    bits = language_model.fill_segment(keys, counts)
+    found = language_model.Model(keys[:0], counts[:0], [(0, bits)], language_model.SEGMENTS, 1, 1).probe(keys)
     assert (found[found <= counts] * 1.5 + 1 >= counts[found <= counts]).all()
     assert (found > counts).mean() < 0.05
 
 
+def test_filter_holds_every_ngram_of_a_large_corpus():
+    keys = np.random.default_rng(4).integers(0, 1 << 56, 400_000).astype(np.uint64)
+    bits = language_model.fill_segment(keys, np.ones(len(keys), np.int64))
+    assert (language_model.probe_segment(bits, keys) > 0).all()
+    others = np.random.default_rng(5).integers(0, 1 << 56, 100_000).astype(np.uint64)
+    assert (language_model.probe_segment(bits, others) > 0).mean() < 0.05
+
+
+def test_score_does_not_depend_on_segments_and_passes(spark, monkeypatch):
+    rng = random.Random(12)
+    docs = documents(spark, [prose(rng, 300) for _ in range(60)])
+    scores = lambda: {r["id"]: r["score"] for r in language_model.score(docs).collect()}
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", 20)
+    expected = scores()
+    monkeypatch.setattr(language_model, "SEGMENT_TOKENS", 20)
+    monkeypatch.setattr(language_model, "PASS_TOKENS", 500)
+    assert scores() == pytest.approx(expected, rel=0.02)
+
+
 def test_no_rows(spark):
     assert language_model.score(documents(spark, [])).count() == 0
     assert language_model.score(documents(spark, ["a b"]), learn_from=F.lit(False)).first()["n_known"] == 0

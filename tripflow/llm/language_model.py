@@ -2,8 +2,10 @@
 
 The filter holds (n-gram, level) for each level up to the logarithm of the
 n-gram's count.  Probing level after level until one is missing gives the
-quantised count.  The filter has a fixed size, so it can be sent to every
-worker; each of its segments keeps the most frequent n-grams that fit.
+quantised count.  The filter holds every n-gram: the number of its segments
+grows with the text, and each is as large as its entries need.  Executors get it
+as files; a task gathers many tokens, then passes over the segments one by one,
+so memory stays bounded at any size of the filter.
 
 Beside it, the add-one unigram score of each text is exact: the most frequent
 words are scored on the spot, and the rare rest is joined with its counts.
@@ -11,12 +13,13 @@ words are scored on the spot, and the rare rest is joined with its counts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.parquet as pq
+from pyspark import SparkFiles, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +28,10 @@ from tripflow.llm.storage import stored
 
 # Words whose exact counts every worker gets, at most.
 FREQUENT_WORDS = 250_000
-# The filter: its segments, bytes in each, and bits set for each entry.
-SEGMENTS, SEGMENT_BYTES, PROBES = 256, 1 << 17, 5
+# The filter: its segments, at least; tokens counted in each, at most; bits set for each entry.
+SEGMENTS, SEGMENT_TOKENS, PROBES = 256, 1 << 21, 5
+# Tokens that a task gathers for one pass over the filter, about.
+PASS_TOKENS = 1 << 22
 # Counts are rounded down to powers of this; weight of the bigram estimate.
 LEVEL_BASE, BIGRAM_WEIGHT = 1.5, 0.3
 
@@ -63,48 +68,75 @@ def levels(counts: np.ndarray) -> np.ndarray:
     return 1 + np.floor(np.log(counts) / np.log(LEVEL_BASE) + 1e-9).astype(np.int64)
 
 
-def _bits(keys: np.ndarray, level: int, probe: int) -> np.ndarray:
-    """Bit of its segment that an entry sets or asks for with one probe."""
+def _bits(keys: np.ndarray, level: int, probe: int, size: int) -> np.ndarray:
+    """Bit, of the ``size`` in its segment, that an entry sets or asks for with one probe."""
     salt = np.uint64((level * PROBES + probe) * 0x9E3779B97F4A7C15 % (1 << 64))
-    return (mix(keys + salt) % np.uint64(SEGMENT_BYTES * 8)).astype(np.int64)
+    return (mix(keys + salt) % np.uint64(size)).astype(np.int64)
 
 
 def fill_segment(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Bits of one segment with the most frequent n-grams that fill half of them."""
+    """Bits of one segment with all its n-grams, which fill half of them."""
     level = levels(counts)
-    # All n-grams of one level or none, so that ties are treated alike.
-    size = np.bincount(level) * np.arange(level.max(initial=0) + 1)
-    room = SEGMENT_BYTES * 8 * np.log(2) / PROBES
-    fits = np.cumsum(size[::-1])[::-1] <= room
-    keys, level = keys[fits[level]], level[fits[level]]
-    bits = np.zeros(SEGMENT_BYTES * 8, bool)
+    size = 8 * (int(level.sum() * PROBES / np.log(2)) // 8 + 1)
+    bits = np.zeros(size, bool)
     for step in range(1, level.max(initial=0) + 1):
         own = keys[level >= step]
         for probe in range(PROBES):
-            bits[_bits(own, step, probe)] = True
+            bits[_bits(own, step, probe, size)] = True
     return np.packbits(bits, bitorder="little")
 
 
+def probe_segment(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Level of each key in its segment; 0: not held."""
+    found, left, level = np.zeros(len(keys), np.int64), np.arange(len(keys)), 0
+    while len(left):
+        level += 1
+        for probe in range(PROBES):
+            bit = _bits(keys[left], level, probe, 8 * len(bits))
+            left = left[(bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 > 0]
+        found[left] = level
+    return found
+
+
+def _starts(segments: int) -> np.ndarray:
+    """First key of each segment but the first; ``segments`` is a power of two."""
+    return np.arange(1, segments, dtype=np.uint64) << np.uint64(65 - segments.bit_length())
+
+
+@dataclass
+class SegmentFiles:
+    """The filter's segments (number, bits), read from an executor's copies of the files."""
+
+    names: list[str]
+
+    def __iter__(self) -> Iterator[tuple[int, np.ndarray]]:
+        for name in self.names:
+            with pq.ParquetFile(SparkFiles.get(name), memory_map=True) as file:
+                for batch in file.iter_batches(8, columns=["segment", "bits"]):
+                    for segment, bits in zip(batch.column(0).to_pylist(), batch.column(1)):
+                        yield segment, np.frombuffer(bits.as_buffer(), np.uint8)
+
+
 @dataclass
 class Model:
     """What scoring needs: exact counts of frequent words, the filter, and the totals."""
 
     frequent: np.ndarray
     frequent_counts: np.ndarray
-    filter: np.ndarray
+    filter: Iterable[tuple[int, np.ndarray]]
+    segments: int
     n_tokens: int
     n_words: int
 
     def probe(self, keys: np.ndarray) -> np.ndarray:
         """Quantised counts, never above the true ones but for false positives; 0: not held."""
-        found, left, level = np.zeros(len(keys)), np.arange(len(keys)), 0
-        while len(left):
-            level += 1
-            for probe in range(PROBES):
-                bit = _bits(keys[left], level, probe)
-                segment = (keys[left] >> np.uint64(56)).astype(np.int64)
-                left = left[(self.filter[segment, bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 > 0]
-            found[left] = np.ceil(LEVEL_BASE ** (level - 1))
+        found, order = np.zeros(len(keys)), np.argsort(keys)
+        keys = keys[order]
+        cuts = [0, *np.searchsorted(keys, _starts(self.segments)).tolist(), len(keys)]
+        for segment, bits in self.filter:
+            own = slice(cuts[segment], cuts[segment + 1])
+            level = probe_segment(bits, keys[own])
+            found[order[own]] = np.where(level > 0, np.ceil(LEVEL_BASE ** (level - 1.0)), 0)
         return found
 
     def known(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -118,42 +150,75 @@ class Model:
     def log_probabilities(self, hashes: np.ndarray, known: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """log10 probability of each token after the one before it."""
         counts = counts.astype(float)
-        counts[~known] = self.probe(unigrams(hashes[~known]))
+        rare = np.flatnonzero(~known)
+        found = self.probe(np.concatenate([unigrams(hashes[rare]), bigrams(hashes)]))
+        counts[rare], pairs = found[: len(rare)], found[len(rare) :]
         alone = (counts + 1) / (self.n_tokens + self.n_words + 1)
         ends = self.known(np.array([END]))[1]
         before = np.concatenate([ends, counts[:-1]]) if len(counts) else counts
-        pair = np.minimum(self.probe(bigrams(hashes)) / np.maximum(before, 1), 1)
+        pair = np.minimum(pairs / np.maximum(before, 1), 1)
         weight = np.where(before > 0, BIGRAM_WEIGHT, 0)
         return np.log10(weight * pair + (1 - weight) * alone)
 
 
-def _count(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Counts of words (token, n), and the n-grams of each filter segment with their counts."""
+def _split(keys: np.ndarray, counts: np.ndarray, segments: int) -> pa.RecordBatch:
+    """Sorted keys and their counts, a row for each segment that has some."""
+    cuts = np.searchsorted(keys, _starts(segments))
+    sizes = np.diff([0, *cuts, len(keys)])
+    split = lambda x: pa.array([p.tobytes() for p in np.split(x, cuts) if len(p)], pa.binary())
+    counts = np.minimum(counts, 2**32 - 1).astype(np.uint32)
+    return pa.record_batch([np.flatnonzero(sizes).astype(np.int32), split(keys), split(counts)], ["segment", "keys", "counts"])
+
 
-    def unique(found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        return np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
+def _count_words(texts: DataFrame) -> DataFrame:
+    """The exact count of every word (token, n)."""
 
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, counts = unique([h for _, h, _ in tokens(batch.column(0))])
+            keys, counts = _unique([h for _, h, _ in tokens(batch.column(0))])
             yield pa.record_batch([as_array(keys), pa.array(counts)], ["token", "n"])
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = texts.mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    return stored(counts, "word-counts")
+
+
+def _unique(found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    return np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
+
+
+def _filter(texts: DataFrame, rare: DataFrame, segments: int) -> SegmentFiles:
+    """The filter with all bigrams of ``texts`` and the words of ``rare`` (token, n)."""
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, counts = unique([bigrams(h) for _, h, _ in tokens(batch.column(0))])
-            cuts = np.searchsorted(keys, np.arange(1, SEGMENTS, dtype=np.uint64) << np.uint64(56))
-            split = lambda x: pa.array([p.tobytes() for p in np.split(x, cuts)], pa.binary())
-            yield pa.record_batch(
-                [np.arange(SEGMENTS, dtype=np.int32), split(keys), split(counts.astype(np.uint32))], ["segment", "keys", "counts"]
-            )
+            yield _split(*_unique([bigrams(h) for _, h, _ in tokens(batch.column(0))]), segments)
 
-    counts = texts.mapInArrow(count_words, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    return stored(counts, "word-counts"), texts.mapInArrow(count_pairs, "segment int, keys binary, counts binary")
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = unigrams(batch.column(0).to_numpy().view(np.uint64))
+            order = np.argsort(keys)
+            yield _split(keys[order], batch.column(1).to_numpy()[order], segments)
+
+    def fill(table: pa.Table) -> pa.Table:
+        """Counts from all tasks added up, and the segment's bits."""
+        found = [np.frombuffer(x.as_py(), np.uint64) for x in table["keys"]]
+        number = [np.frombuffer(x.as_py(), np.uint32) for x in table["counts"]]
+        keys, where = np.unique(np.concatenate(found), return_inverse=True)
+        bits = fill_segment(keys, np.bincount(where, np.concatenate(number), len(keys)))
+        return pa.table({"segment": table["segment"][:1], "bits": pa.array([bits.tobytes()], pa.binary())})
+
+    schema = "segment int, keys binary, counts binary"
+    counted = texts.mapInArrow(pairs, schema).unionByName(rare.mapInArrow(single, schema))
+    files = stored(counted.groupBy("segment").applyInArrow(fill, "segment int, bits binary"), "filter").inputFiles()
+    for file in files:
+        texts.sparkSession.sparkContext.addFile(file)
+    return SegmentFiles([file.rpartition("/")[2] for file in files])
 
 
 def train(docs: DataFrame, text_col: str = "text") -> tuple[Model, DataFrame]:
     """The model learnt from all texts, and the exact count of every word (token, n)."""
-    counts, pairs = _count(docs.select(F.col(text_col).alias("text")))
+    texts = docs.select(F.col(text_col).alias("text"))
+    counts = _count_words(texts)
     n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
 
     # The lowest frequency class with which the frequent words still fit.
@@ -168,29 +233,25 @@ def train(docs: DataFrame, text_col: str = "text") -> tuple[Model, DataFrame]:
     keys = frequent["token"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
 
-    def fill(table: pa.Table) -> pa.Table:
-        """Counts from all tasks added up, and the segment's bits."""
-        found = [np.frombuffer(x.as_py(), np.uint64) for x in table["keys"]]
-        number = [np.frombuffer(x.as_py(), np.uint32) for x in table["counts"]]
-        keys, where = np.unique(np.concatenate(found), return_inverse=True)
-        bits = fill_segment(keys, np.bincount(where, np.concatenate(number), len(keys)))
-        return pa.table({"segment": table["segment"][:1], "bits": pa.array([bits.tobytes()], pa.binary())})
+    segments = max(SEGMENTS, 1 << (n_tokens // SEGMENT_TOKENS).bit_length())
+    held = _filter(texts, counts.where(F.col("n") < least), segments)
+    return Model(keys[order], frequent["n"].to_numpy()[order], held, segments, n_tokens, n_words), counts
 
-    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = unigrams(batch.column(0).to_numpy().view(np.uint64))
-            order = np.argsort(keys)
-            cuts = np.searchsorted(keys[order], np.arange(1, SEGMENTS, dtype=np.uint64) << np.uint64(56))
-            split = lambda x: pa.array([p.tobytes() for p in np.split(x[order], cuts)], pa.binary())
-            number = np.minimum(batch.column(1).to_numpy(), 2**32 - 1).astype(np.uint32)
-            yield pa.record_batch([np.arange(SEGMENTS, dtype=np.int32), split(keys), split(number)], ["segment", "keys", "counts"])
 
-    rare = counts.where(F.col("n") < least).mapInArrow(single, "segment int, keys binary, counts binary")
-    segments = pairs.unionByName(rare).groupBy("segment").applyInArrow(fill, "segment int, bits binary").toArrow()
-    bits = np.zeros((SEGMENTS, SEGMENT_BYTES), np.uint8)
-    for segment, own in zip(segments["segment"].to_pylist(), segments["bits"].to_pylist()):
-        bits[segment] = np.frombuffer(own, np.uint8)
-    return Model(keys[order], frequent["n"].to_numpy()[order], bits, n_tokens, n_words), counts
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Ids, token hashes and each text's first token, for many texts (id, text) at a time."""
+    ids, found, sizes, total = [], [], [], 0
+    for batch in batches:
+        for first, hashes, firsts in tokens(batch.column(1)):
+            ids.append(batch.column(0).slice(first, len(firsts) - 1))
+            found.append(hashes)
+            sizes.append(np.diff(firsts))
+            total += len(hashes)
+            if total >= PASS_TOKENS:
+                yield pa.concat_arrays(ids), np.concatenate(found), np.cumsum([0, *np.concatenate(sizes)])
+                ids, found, sizes, total = [], [], [], 0
+    if ids:
+        yield pa.concat_arrays(ids), np.concatenate(found), np.cumsum([0, *np.concatenate(sizes)])
 
 
 def score(docs: DataFrame, learn_from: Column | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -209,25 +270,24 @@ def score(docs: DataFrame, learn_from: Column | None = None, id_col: str = "doc_
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, row = shared.value, TaskContext.get().partitionId() << 40
-        for batch in batches:
-            for first, hashes, firsts in tokens(batch.column(1)):
-                known, number = own.known(hashes)
-                total = lambda x: np.add.reduceat(x, firsts[:-1])
-                cuts = np.searchsorted(np.flatnonzero(~known), firsts)
-                n = len(firsts) - 1
-                yield pa.record_batch(
-                    [
-                        batch.column(0).slice(first, n),
-                        pa.array(np.arange(row, row + n)),
-                        pa.array(np.diff(firsts)),
-                        pa.array(total(known.astype(np.int64))),
-                        pa.array(total(np.log10(number + 1))),
-                        pa.array(total(own.log_probabilities(hashes, known, number))),
-                        pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), as_array(hashes[~known])),
-                    ],
-                    ["id", *(x.split()[0] for x in schema.split(", "))],
-                )
-                row += n
+        for ids, hashes, firsts in _gathered(batches):
+            known, number = own.known(hashes)
+            total = lambda x: np.add.reduceat(x, firsts[:-1])
+            cuts = np.searchsorted(np.flatnonzero(~known), firsts)
+            n = len(ids)
+            yield pa.record_batch(
+                [
+                    ids,
+                    pa.array(np.arange(row, row + n)),
+                    pa.array(np.diff(firsts)),
+                    pa.array(total(known.astype(np.int64))),
+                    pa.array(total(np.log10(number + 1))),
+                    pa.array(total(own.log_probabilities(hashes, known, number))),
+                    pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), as_array(hashes[~known])),
+                ],
+                ["id", *(x.split()[0] for x in schema.split(", "))],
+            )
+            row += n
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     scored = texts.mapInArrow(read, f"id {texts.schema['id'].dataType.simpleString()}, {schema}")
