@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from tripflow.llm import line_alignment
 from tripflow.llm.line_alignment import align, common_blocks
 
@@ -41,6 +43,18 @@ def test_shared_blocks_go_from_the_later_document(spark):
     assert rows[0]["cleaned"] is None and rows[1]["cleaned"] == ""
 
 
+@pytest.mark.parametrize("at_once", [20, 1_000])
+def test_blocks_of_frequent_lines_that_first_occur_apart(spark, monkeypatch, at_once):
+    monkeypatch.setattr(line_alignment, "ORDERED_AT_ONCE", at_once)
+    rng = random.Random(11)
+    menu = [sentence(rng, 3) for _ in range(6)]
+    own = [[sentence(rng, 12) for _ in range(2)] for _ in range(130)]
+    texts = ["\n".join([x[0], *([menu[i]] if i < 6 else menu), x[1]]) for i, x in enumerate(own)]
+    rows = {r["id"]: r["cleaned"] for r in line_alignment.remove_shared_lines(documents(spark, texts)).collect()}
+    assert [rows[i] for i in range(7)] == texts[:7]
+    assert [rows[i] for i in range(7, 130)] == ["\n".join(x) for x in own[7:]]
+
+
 def test_no_rows_repeated_rows_and_rows_without_id(spark):
     text = prose(random.Random(2), 90)
     df = spark.createDataFrame([(1, text), (1, text), (None, text), (2, text)], "doc_id long, text string")

@@ -4,8 +4,8 @@ Documents that share rare lines are aligned by patience diff: lines that occur
 once in both are anchors, their longest common order is kept, and equal lines
 around them are added.  Aligned blocks go from the later document.
 
-A rare line leads from each holder to the one before and to the first.  A frequent
-one leads to the first only, so no line gives more than two pairs a holder.
+A line leads from each holder to the one before and to the first, so none gives
+more than two pairs a holder.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.storage import stored
 
-# A line in at most so many documents is rare.
-RARE_DOCUMENTS = 100
+# The holders of a line in more documents are put in order in so many parts.
+ORDERED_AT_ONCE, PARTS = 1_000, 100
 # Words in a block that is deleted, at least.
 BLOCK_WORDS = 10
 
@@ -75,6 +75,22 @@ def common_blocks(later: Sequence[int], earlier: Sequence[int], words: Sequence[
     return out
 
 
+def _holders_before(links: DataFrame, lines: DataFrame) -> DataFrame:
+    """Rows (doc, first): for each line and holder of ``links`` the holder before, null for none.
+
+    Holders of a frequent line are ordered in ranges of ids, so no task gets them all.
+    """
+    bounds = lines.select("doc.id").approxQuantile("id", [k / PARTS for k in range(1, PARTS)], 0.002)
+    bounds = F.array(*map(F.lit, bounds)).cast("array<double>")
+    part = F.when(F.col("holders") > ORDERED_AT_ONCE, F.size(F.filter(bounds, lambda x: x < F.col("doc.id")))).otherwise(0)
+    links = links.select("line", "doc", "holders", part.alias("part"))
+    before = F.lag("doc").over(Window.partitionBy("line", "part").orderBy("doc"))
+    ranges = links.where(F.col("holders") > ORDERED_AT_ONCE).groupBy("line", "part")
+    ranges = ranges.agg(F.min("doc").alias("doc"), F.max("doc").alias("last"))
+    across = F.lag("last").over(Window.partitionBy("line").orderBy("part"))
+    return links.select("doc", before.alias("first")).unionByName(ranges.select("doc", across.alias("first")))
+
+
 def remove_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Rows (id, n_lines, removed, cleaned), one for each document.
 
@@ -97,9 +113,7 @@ def remove_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     held = lines.select("doc", F.explode(F.array_distinct("lines")).alias("line")).where(F.col("line") != F.xxhash64(F.lit("")))
     shared = held.groupBy("line").agg(F.min("doc").alias("first"), F.count("*").alias("holders")).where("holders > 1")
     links = stored(held.join(shared, "line"), "links")
-    before = F.lag("doc").over(Window.partitionBy("line").orderBy("doc"))
-    rare = links.where(F.col("holders") <= RARE_DOCUMENTS).select("doc", before.alias("first"))
-    pairs = links.select("doc", "first").unionByName(rare).where(F.col("doc") != F.col("first")).distinct()
+    pairs = links.select("doc", "first").unionByName(_holders_before(links, lines)).where(F.col("doc") != F.col("first")).distinct()
     later = lines.select(F.col("doc").alias("of"), F.col("lines").alias("own"), "words")
     earlier = lines.select(F.col("doc").alias("of"), F.col("lines").alias("other"))
     pairs = pairs.join(later, F.col("doc") == F.col("of")).drop("of")
