@@ -21,6 +21,27 @@ def test_alignment():
     assert common_blocks("abcde", "xabyde", [6, 6, 6, 2, 2]) == [0, 1]
 
 
+def test_every_copy_of_a_passage_goes():
+    words = [6] * 40
+    assert common_blocks("xabcyabcz", "pabcq", words) == [1, 2, 3, 5, 6, 7]
+    assert common_blocks("xabcyabcz", "pabcqabcr", words) == [1, 2, 3, 5, 6, 7]
+    assert common_blocks("xabcz", "pabcqabcr", words) == [1, 2, 3]
+    assert common_blocks("x" + "a" * 30_000 + "y", "paaq", [12] * 30_002) == [*range(1, 30_001)]
+
+
+def test_lines_without_unique_ones_align_in_longest_common_order():
+    rng = random.Random(2)
+    for _ in range(300):
+        a, b = (rng.choices("abc", k=rng.randint(0, 14)) for _ in range(2))
+        best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                best[i + 1][j + 1] = best[i][j] + 1 if x == y else max(best[i][j + 1], best[i + 1][j])
+        pairs = line_alignment._common(a, b)
+        assert len(pairs) == best[-1][-1] and all(a[i] == b[j] for i, j in pairs)
+        assert all(p[0] < q[0] and p[1] < q[1] for p, q in zip(pairs, pairs[1:]))
+
+
 def test_shared_blocks_go_from_the_later_document(spark):
     rng = random.Random(10)
     passage = [x for x in prose(rng, 80).split("\n")]

@@ -2,7 +2,9 @@
 
 Documents that share rare lines are aligned by patience diff: lines that occur
 once in both are anchors, their longest common order is kept, and equal lines
-around them are added.  Aligned blocks go from the later document.
+around them are added.  Between anchors, where no line is unique, the longest
+common subsequence counts.  Aligned blocks go from the later document, and what is
+left of it is compared again, so that further copies go too.
 
 A line leads from each holder to the one before and to the first, so none gives
 more than two pairs a holder.
@@ -13,6 +15,8 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import islice
+from math import isqrt
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -40,6 +44,42 @@ def _in_order(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out[::-1]
 
 
+def _common(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
+    """Index pairs of a longest common subsequence.
+
+    Row i has a bit for each line of ``b``, 0 where that line makes the
+    subsequence with ``a[:i]`` longer.  Only some rows are kept and the others
+    computed again on the way back, so long documents fit in memory.
+    """
+    places: dict[int, int] = {}
+    for j, line in enumerate(b):
+        places[line] = places.get(line, 0) | 1 << j
+    full, step = (1 << len(b)) - 1, isqrt(len(a)) + 1
+
+    def rows(row: int, lines: Sequence[int]) -> Iterator[int]:
+        yield row
+        for line in lines:
+            both = row & places.get(line, 0)
+            row = (row + both | row - both) & full
+            yield row
+
+    kept = list(islice(rows(full, a), 0, None, step))
+    found, i, j = [], len(a), len(b)
+    for k in reversed(range(len(kept))):
+        if not j:
+            break
+        own = list(rows(kept[k], a[k * step : i]))
+        while i > k * step and j:
+            if own[i - k * step] >> j - 1 & 1:
+                j -= 1
+            else:
+                i -= 1
+                if own[i - k * step] >> j - 1 & 1:
+                    j -= 1
+                    found.append((i, j))
+    return found[::-1]
+
+
 def align(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
     """Index pairs of equal lines in a patience diff of ``a`` and ``b``."""
     found, gaps = [], [(0, len(a), 0, len(b))]
@@ -58,13 +98,15 @@ def align(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
             edges = [(i - 1, j - 1), *anchors, (i_end, j_end)]
             found += anchors
             gaps += [(p + 1, r, q + 1, s) for (p, q), (r, s) in zip(edges, edges[1:]) if r > p + 1 and s > q + 1]
+        elif in_a.keys() & in_b.keys():
+            found += [(i + p, j + q) for p, q in _common(a[i:i_end], b[j:j_end])]
     return sorted(found)
 
 
-def common_blocks(later: Sequence[int], earlier: Sequence[int], words: Sequence[int], least: int = BLOCK_WORDS) -> list[int]:
-    """Lines of ``later`` in aligned blocks of at least ``least`` words."""
+def _blocks(pairs: list[tuple[int, int]], words: Sequence[int], least: int) -> list[int]:
+    """First numbers of the pairs in unbroken runs of at least ``least`` words."""
     out, block, last = [], [], None
-    for pair in [*align(later, earlier), None]:
+    for pair in [*pairs, None]:
         if block and (pair is None or pair != (last[0] + 1, last[1] + 1)):
             if sum(words[i] for i in block) >= least:
                 out += block
@@ -75,6 +117,26 @@ def common_blocks(later: Sequence[int], earlier: Sequence[int], words: Sequence[
     return out
 
 
+def common_blocks(later: Sequence[int], earlier: Sequence[int], words: Sequence[int], least: int = BLOCK_WORDS) -> list[int]:
+    """Lines of ``later`` in aligned blocks of at least ``least`` words, further copies included."""
+    shared = set(later) & set(earlier)
+    left = [i for i, line in enumerate(later) if line in shared]
+    there = [j for j, line in enumerate(earlier) if line in shared]
+    out, copies = [], 1
+    while sum(words[i] for i in left) >= least:
+        # Several copies of the earlier lines at once, a gap between them, save turns.
+        places = [j + k * (len(earlier) + 1) for k in range(copies) for j in there]
+        pairs = align([later[i] for i in left], [earlier[j] for j in there] * copies)
+        found = _blocks([(left[i], places[j]) for i, j in pairs], words, least)
+        if not found:
+            break
+        out += found
+        gone = set(found)
+        left = [i for i in left if i not in gone]
+        copies = min(2 * copies, len(left) // len(there) + 1)
+    return sorted(out)
+
+
 def _holders_before(links: DataFrame, lines: DataFrame) -> DataFrame:
     """Rows (doc, first): for each line and holder of ``links`` the holder before, null for none.
 
