@@ -1,5 +1,6 @@
 import random
 import re
+import textwrap
 from collections import Counter
 
 from tripflow.llm import line_quality
@@ -43,5 +44,23 @@ def test_bad_lines_go_and_documents_of_bad_lines_are_rejected(spark):
     assert rows[0]["cleaned"] == rows[1]["cleaned"] == rows[2]["cleaned"] == good
 
 
+def test_menus_and_lists_of_lines_go_and_wrapped_prose_stays(spark):
+    rng = random.Random(8)
+    good = prose(rng, 200)
+    menu = "\n".join(["Home", "News", "Sport - live", "Today's weather", "", "Video", "Contact us"] * 12)
+    lists = "\n".join(prose(rng, 20).replace(".", "").replace("\n", " ") + " e-mail" for _ in range(8))
+    wrapped = textwrap.fill(
+        "When the boat came in, the men who had waited all night on the cold stone of the harbour wall got up and went "
+        "down to the water. Nobody spoke, and for a while there was only the sound of the ropes against the wood. "
+        "Then the oldest of them, who had lost a son in these waters, took off his hat and held out a hand to the boy.",
+        50,
+    )
+    texts = [menu, lists, good + "\nHome\nNews\nSport\nVideo", "A heading\n\n" + good, wrapped]
+    rows = {r["id"]: r for r in line_quality.clean_lines(documents(spark, texts)).collect()}
+    assert not rows[0]["kept"] and not rows[1]["kept"] and rows[1]["cleaned"] == ""
+    assert rows[2]["cleaned"] == good and rows[2]["kept"]
+    assert rows[3]["cleaned"] == texts[3] and rows[4]["cleaned"] == wrapped and rows[4]["kept"]
+
+
 def test_no_rows(spark):
     assert line_quality.clean_lines(documents(spark, [])).count() == 0

@@ -1,8 +1,9 @@
 """Line-first cleaning with column functions only.
 
-Each line is judged on its own: navigation, symbols, shouting, missing
-punctuation and boilerplate phrases.  Failing lines are removed, and a
-document that loses too much of its text that way is rejected.
+Lines are judged for navigation, symbols, shouting, missing punctuation and
+boilerplate phrases.  Short lines without end punctuation are headings when they
+stand alone and navigation when several follow each other.  Failing lines are
+removed, and a document that loses too much of its text that way is rejected.
 """
 
 from __future__ import annotations
@@ -23,8 +24,17 @@ BOILERPLATE = (
     "terms of use",
     "terms of service",
 )
-# A longer line needs some punctuation; a removed share above this rejects a document.
-LONG_LINE_WORDS, MOST_REMOVED = 40, 0.3
+# Punctuation of sentences; some scripts of Asia write them without any.
+MARK = r"[.!?,;:…。．！？，、；：।॥؟،؛۔።፣\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
+END_MARK = MARK + r"[\p{Pe}\p{Pf}\"'\x20\x09-\x0D]*$"
+# A line of so many words needs punctuation, and one of the second number even inside wrapped prose.
+LINE_WORDS, LONG_LINE_WORDS = 10, 40
+# Wrapped prose has so many words a line, at least.
+WRAPPED_WORDS = 5
+# In a string with a letter for each line: a short open line (s) among four or more, up to three blank ones (b) between.
+IN_RUN = "|".join(f"(?<={'sb{0,3}' * k})s(?={'b{0,3}s' * (3 - k)})" for k in range(4))
+# A removed share above this rejects a document.
+MOST_REMOVED = 0.3
 FEWEST_WORDS, MOST_REPEATED = 50, 0.5
 
 
@@ -58,18 +68,36 @@ def repeated_words(words: Column) -> Column:
     return let(F.sort_array(windows(words)), again)
 
 
-def bad_line(line: Column) -> Column:
-    """True for a line of navigation, symbols, shouting, boilerplate or unpunctuated word lists."""
+def line_kind(line: Column, before: Column, after: Column) -> Column:
+    """n: a line to remove; s: short and without end punctuation; b: blank; x: any other.
+
+    A line without punctuation is wrapped prose if a sentence runs on from the
+    line before or into the one after, which has some.
+    """
+    lower = lambda x: x.rlike(r"^[\x20\x09-\x0D]*[\p{Ll}\p{Lo}]")
+    runs_on = lambda x, y, marked: F.coalesce(marked.rlike(MARK) & ~x.rlike(END_MARK) & lower(y), F.lit(False))
 
     def judge(n: Column) -> Column:
         symbols = _matches(line, r"[#*$%&<>]{2,}")
         shouts = _matches(line, r"!!")
         bars = _matches(line, r"\|")
         boilerplate = F.lower(line).rlike("|".join(BOILERPLATE))
-        listing = (n >= LONG_LINE_WORDS) & ~line.rlike(r"[^\p{L}\p{N}\x20\x09-\x0D]")
-        return (bars * 6 > n) & (bars >= 2) | (symbols * 5 > n) | (shouts * 5 > n) | boilerplate | listing
+        wrapped = (n >= WRAPPED_WORDS) & (runs_on(before, line, before) | runs_on(line, after, after))
+        listing = (n >= LINE_WORDS) & ~line.rlike(MARK) & ((n >= LONG_LINE_WORDS) | ~wrapped)
+        bad = (bars * 6 > n) & (bars >= 2) | (symbols * 5 > n) | (shouts * 5 > n) | boilerplate | listing
+        # Without spaces between words, a line of one word can be long.
+        short = (n < LINE_WORDS) & ~line.rlike(END_MARK) & ~line.rlike(r"\p{Lo}{16}") & ~wrapped
+        blank = ~line.rlike(r"[^\x20\x09-\x0D]")
+        return F.when(bad, "n").when(blank, "b").when(short, "s").otherwise("x")
+
+    return let(_matches(F.trim(line), SPACE) + 1, judge)
+
 
-    return let(_matches(line, SPACE) + 1, judge)
+def bad_lines(lines: Column) -> Column:
+    """For each line whether it is navigation, symbols, shouting, boilerplate or an unpunctuated list."""
+    kinds = F.transform(lines, lambda x, i: line_kind(x, F.get(lines, i - 1), F.get(lines, i + 1)))
+    kinds = F.split(F.regexp_replace(F.array_join(kinds, ""), IN_RUN, "n"), "")
+    return F.transform(kinds, lambda x: x == "n")
 
 
 def clean_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -89,7 +117,7 @@ def clean_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     def lines_judged(lines: Column) -> Column:
         worded = F.filter(lines, lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-        good = F.filter(lines, lambda x: ~bad_line(x))
+        good = let(bad_lines(lines), lambda bad: F.filter(lines, lambda x, i: ~F.get(bad, i)))
         return F.struct(
             let(worded, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("dup"),
             F.array_join(good, "\n").alias("cleaned"),
