@@ -15,6 +15,7 @@ from tripflow.llm import (
     packing,
     quality_model,
     repeated_text,
+    secrets,
     simhash,
 )
 from tripflow.llm.storage import new_folder, stored
@@ -110,3 +111,21 @@ def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the line blocks that an earlier one holds."""
     cleaned = line_alignment.remove_shared_lines(_table(spark, folder, "documents"))
     return cleaned.withColumnRenamed("id", "doc_id")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: how many of each marked kind, and where all of them are."""
+    found = secrets.find_secrets(_table(spark, folder, "documents"))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    def count(kind: str):
+        return F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        F.col("id").alias("doc_id"),
+        *map(count, ("assign", "access", "hex")),
+        F.sha2(listed(F.filter("spans", lambda x: x["kind"] != "random")), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
