@@ -53,7 +53,7 @@ def test_random_strings_are_found_and_words_are_left_alone(spark):
     alphabets = [string.ascii_letters + string.digits, string.ascii_lowercase + string.digits, string.ascii_uppercase + "234567"]
     keys = ["".join(rng.choices(rng.choice(alphabets), k=rng.randint(32, 60))) for _ in range(100)]
     joined = ["_".join(rng.choices(WORDS, k=9)) for _ in range(200)]
-    texts = [f"{text_of(rng, 300)} é {x} {text_of(rng, 20)}" for x in keys + joined] + ["a" * 50, "-" * 40, "2024" * 8]
+    texts = [f"{text_of(rng, 300)} é {x} {text_of(rng, 20)}" for x in keys + joined] + ["z" * 50, "-" * 40, "2024" * 8]
     found = spans(secrets.find_secrets(documents(spark, texts)))
     whole = [("random", texts[i].index(key), texts[i].index(key) + len(key)) for i, key in enumerate(keys)]
     assert sum(found[i] == [span] for i, span in enumerate(whole)) >= 80
