@@ -1,3 +1,4 @@
+import os
 import random
 
 import numpy as np
@@ -19,8 +20,6 @@ def test_documents_come_back_whole(spark):
         for doc, start, a, b in zip(r["doc_ids"], r["doc_starts"], ends, ends[1:]):
             assert positions[a:b].tolist() == list(range(b - a))
             pieces.setdefault(doc, {})[start] = ids[a:b].tolist()
-    import os
-
     encode = packing.encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     for i, text in enumerate(texts):
         ids = [x for start in sorted(pieces[i]) for x in pieces[i][start]]
@@ -44,5 +43,20 @@ def test_best_fit_matches_plain_search():
         assert sorted(capacity - sum(lengths[i] for i in r) for r in rows) == sorted(free)
 
 
+def test_long_white_space_comes_back_whole(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    for text in (" " * 12_000, "a" + "\n " * 9_000 + "b  c", "x" + "\t" * 20_000 + " y", "\u3000" * 15_000 + "é"):
+        assert packing.token_ids(path, text) == packing.encoder(path).encode_ordinary(text)
+    texts = [" " * 3_000_000, "Title" + "\n" * 3_000_000 + " end"]
+    found = {}
+    for r in packing.pack(documents(spark, texts)).collect():
+        ids = np.frombuffer(r["ids"], "<u2")
+        for doc, start, a, b in zip(r["doc_ids"], r["doc_starts"], r["cumulative_lengths"], r["cumulative_lengths"][1:]):
+            found.setdefault(doc, {})[start] = ids[a:b].tolist()
+    for i, text in enumerate(texts):
+        ids = [x for start in sorted(found[i]) for x in found[i][start]]
+        assert packing.encoder(path).decode(ids[:-1]) == text
+
+
 def test_no_rows(spark):
     assert packing.pack(documents(spark, [])).count() == 0

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,18 +27,34 @@ ROW_TOKENS = 2_048
 POOL_TOKENS = 8_000_000
 # Split pattern of the byte-level vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pattern's look-ahead runs out of stack on about a million characters of white space.
+# Longer runs than this are cut out first, at the places where the pattern would cut them.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+ONE_PIECE = "(?s:.+)"
 SCHEMA = (
     "part int, row long, ids binary, cumulative_lengths array<int>, positions binary, "
     "doc_ids array<long>, doc_starts array<long>"
 )
 
 
-@lru_cache(maxsize=2)
-def encoder(path: str) -> tiktoken.Encoding:
-    """Byte-pair encoder of a rank file."""
+@lru_cache(maxsize=4)
+def encoder(path: str, pattern: str = PATTERN) -> tiktoken.Encoding:
+    """Byte-pair encoder of a rank file, for texts cut by ``pattern``."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+def token_ids(path: str, text: str) -> list[int]:
+    """Token ids of a text, however much white space it has."""
+    ids, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        # The last character before a word belongs to what follows.
+        end = run.end() - (run.end() < len(text))
+        ids += encoder(path).encode_ordinary(text[at : run.start()])
+        ids += encoder(path, ONE_PIECE).encode_ordinary(text[run.start() : end])
+        at = end
+    return ids + encoder(path).encode_ordinary(text[at:])
 
 
 class FreeSpace:
@@ -116,8 +133,8 @@ def pack(
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-        encode, number, part = encoder(path), 0, TaskContext.get().partitionId()
-        end = encode.max_token_value + 1
+        number, part = 0, TaskContext.get().partitionId()
+        end = encoder(path).max_token_value + 1
         kind = np.dtype("<u2" if end < 1 << 16 else "<u4")
         counter = np.arange(row_tokens, dtype="<u2")
         pool: list[tuple[int | None, int, np.ndarray]] = []
@@ -146,7 +163,7 @@ def pack(
 
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*encode.encode_ordinary(text.as_py() or ""), end], kind)
+                ids = np.array([*token_ids(path, text.as_py() or ""), end], kind)
                 pool += [(doc, at, ids[at : at + row_tokens]) for at in range(0, len(ids), row_tokens)]
                 waiting += len(ids)
                 if waiting >= POOL_TOKENS:
