@@ -208,3 +208,50 @@ def test_broken_objects_are_reported_and_skipped(spark, odd, tmp_path):
     read = [r for r in outcomes.values() if r["outcome"] == "read"]
     assert sum(r["rows_loaded"] + r["rows_rejected"] for r in read) == source.count()
     assert spark.table("bronze.unreadable_source_files").count() == 1
+
+
+def test_files_damaged_behind_their_footer_are_left_out_whole(spark, small, tmp_path):
+    import pyarrow.parquet as pq
+
+    part = tmp_path / "yellow" / "puYear=2019" / "puMonth=1"
+    part.mkdir(parents=True)
+    source = pq.read_table(os.path.join(small, "trip_records.parquet")).drop_columns(["source_file", "puYear", "puMonth"])
+    for name in ("sound", "damaged", "other"):
+        pq.write_table(source.slice(0, 900), part / f"{name}.parquet", row_group_size=300)
+    # Overwrite a column of the last rows; the footer and the first 600 rows stay good.
+    damaged = part / "damaged.parquet"
+    group = pq.read_metadata(damaged).row_group(2)
+    column = next(c for c in map(group.column, range(group.num_columns)) if c.path_in_schema == "totalAmount")
+    data, start = bytearray(damaged.read_bytes()), column.dictionary_page_offset or column.data_page_offset
+    data[start : start + column.total_compressed_size] = bytes(column.total_compressed_size)
+    damaged.write_bytes(data)
+    (part / "half.parquet").write_bytes((part / "sound.parquet").read_bytes()[:5000])
+
+    lakehouse = Lakehouse(str(tmp_path / "lake"), "damaged")
+    found = {r["path"].rsplit("/", 1)[1]: (r["outcome"], r["rows_loaded"] + r["rows_rejected"]) for r in load_objects(spark, str(tmp_path / "yellow"), lakehouse).collect()}
+    assert found == {n + ".parquet": ("read", 900) if n in ("sound", "other") else ("unreadable", 0) for n in ("sound", "damaged", "other", "half")}
+    stored = spark.read.parquet(lakehouse.path(("bronze", "raw_yellow_tripdata")))
+    assert stored.count() == 1800 and stored.where("source_file LIKE '%damaged%'").isEmpty()
+    assert spark.table("damaged_bronze.unreadable_source_files").count() == 2
+
+
+@pytest.mark.parametrize("pattern, partitions", [
+    (r".*puYear=2019/.*\.parquet", {"puYear": "2019"}),
+    (r"yellow/puYear=2019/puMonth=1/.*\.parquet", {"puYear": "2019", "puMonth": "1"}),
+    (r".*puYear=(2018|2019)/.*", {}),
+    (r".*\.parquet", {}),
+])
+def test_partition_values_of_a_pattern(pattern, partitions):
+    assert records.pattern_partitions(pattern) == partitions
+
+
+def test_scope_skips_other_years_in_the_scan(spark, small, tmp_path):
+    rows = spark.read.parquet(os.path.join(small, "trip_records.parquet"))
+    chosen = records.LoadScope().matching(rows)
+    assert "EqualTo(puYear,2019)" in chosen._jdf.queryExecution().toString()
+    assert chosen.count() == rows.where(records.full_match(rows["source_file"], records.LOAD_PATTERN)).count()
+    rows.drop("source_file").write.partitionBy("puYear", "puMonth").parquet(str(tmp_path / "yellow"))
+    live = records.LoadScope().matching(records.read_location(spark, str(tmp_path / "yellow")))
+    scan = next(x for x in live._jdf.queryExecution().executedPlan().toString().split("\n") if "PartitionFilters" in x)
+    assert "puYear" in scan.split("PartitionFilters: [")[1].split("]")[0]
+    assert live.count() == rows.where("puYear = 2019").count()

@@ -10,6 +10,7 @@ must match the whole path, and skips objects whose magic bytes are not PAR1.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,6 +50,17 @@ def month_of_path(path: Column) -> Column:
     return F.regexp_extract(path, r"puMonth=([0-9]+)/", 1).try_cast("bigint")
 
 
+def pattern_partitions(pattern: str) -> dict[str, str]:
+    """Partition values that every path matching ``pattern`` must have.
+
+    They are the ``name=value`` folders of the pattern.  A pattern with anything but
+    literal text and ``.*`` promises none.
+    """
+    if not re.fullmatch(r"(?:[\w=/ -]|\\\.|\.\*)*", pattern):
+        return {}
+    return dict(re.findall(r"(?:^|/|\.\*)([A-Za-z_]\w*)=(\w+)(?=/)", pattern))
+
+
 @dataclass(frozen=True)
 class LoadScope:
     """Which source files a load reads: a whole-path regular expression."""
@@ -64,8 +76,17 @@ class LoadScope:
         return self.objects(listing).where(~is_parquet(F.col("magic")))
 
     def matching(self, records: DataFrame) -> DataFrame:
-        """Source rows of files in scope, whatever the listing says of them."""
-        return records.where(full_match(F.col(SOURCE_FILE), self.pattern))
+        """Source rows of files in scope, whatever the listing says of them.
+
+        A regular expression can't be pushed into a scan, but the partition values it
+        implies can, so other years are skipped before they are read.
+        """
+        chosen = full_match(F.col(SOURCE_FILE), self.pattern)
+        for name, value in pattern_partitions(self.pattern).items():
+            if name in records.columns:
+                column = F.col(name)
+                chosen = (column.isNull() | (column == F.lit(value).cast(records.schema[name].dataType))) & chosen
+        return records.where(chosen)
 
     def records(self, records: DataFrame, listing: DataFrame) -> DataFrame:
         """Source rows of in-scope files, minus those of listed non-Parquet objects.
@@ -112,8 +133,6 @@ def file_opener():
     """A function from an address to its Arrow file system and path, for use in tasks."""
 
     def open_uri(uri: str):
-        import re
-
         import pyarrow.fs as pafs
 
         # Arrow knows Hadoop's names for S3 only as "s3".
