@@ -200,7 +200,7 @@ def full_refresh(
 def rebuild(spark: SparkSession, lakehouse: Lakehouse, n: int | None = 100_000) -> DataFrame:
     """Rebuild the six tables that follow from the stored raw layer; row counts of all seven."""
     layer = RawLayer(spark, lakehouse)
-    bronze_rows = layer.entries().agg(F.sum("rows_loaded")).first()[0] or 0
+    bronze_rows = layer.row_count()
     refreshed = transform(spark, layer.rows(), lakehouse)
     trained = train_and_store(spark, refreshed.silver, lakehouse, n)
     model_counts = spark.createDataFrame(

@@ -34,6 +34,9 @@ UNREADABLE_FILES = ("bronze", "unreadable_source_files")
 LOAD_LEDGER = ("bronze", "load_ledger")
 CLEAN_TRIPS = ("silver", "cleaned_yellow_tripdata")
 CLEAN_REJECTS = ("silver", "cleaned_yellow_tripdata_rejects")
+CLEAN_BY_MONTH = ("silver", "cleaned_yellow_tripdata_by_month")
+MONTH_CELLS = ("gold", "trip_cells_by_month")
+APPLIED_LOADS = ("gold", "applied_loads")
 HOURLY = ("gold", "hourly_trip_metrics")
 HOURLY_BY_LOAD = ("gold", "hourly_trip_metrics_by_load")
 HOURLY_TOTALS = ("gold", "hourly_running_totals")
