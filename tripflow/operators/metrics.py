@@ -132,19 +132,26 @@ def hourly(cells: DataFrame) -> DataFrame:
     ).orderBy("pickup_hour")
 
 
-def hourly_by_load(bronze: DataFrame) -> DataFrame:
+def load_cells(bronze: DataFrame) -> DataFrame:
+    """Trip cells of the raw layer by load date and pickup hour.
+
+    Rows that the cleaning rules drop have a null hour; they only show that the load exists.
+    """
+    dated = with_time_features(bronze).withColumn("load_date", F.to_date("load_timestamp"))
+    return trip_cells(dated.withColumn("pickup_hour", F.when(passes_all(), F.col("pickup_hour"))), ["load_date", "pickup_hour"])
+
+
+def hourly_by_load(cells: DataFrame) -> DataFrame:
     """The hourly trips, average fare and revenue as they stood after each load date.
 
-    Every load date has 24 rows; hours without trips so far hold nulls.  Each
-    load is summed once, and small running totals over the loads do the rest.
+    ``cells`` are those of ``load_cells``, possibly in several parts.  Every load date has
+    24 rows; hours without trips so far hold nulls.
     """
-    dated = bronze.withColumn("load_date", F.to_date("load_timestamp"))
     keys = ["load_date", "pickup_hour"]
-    cells = trip_cells(with_time_features(dated.where(passes_all())), keys)
     hours = F.explode(F.expr("sequence(0L, 23L)")).alias("pickup_hour")
-    grid = dated.select("load_date").distinct().select("load_date", hours)
+    grid = cells.select("load_date").distinct().select("load_date", hours)
     so_far = Window.partitionBy("pickup_hour").orderBy("load_date")
-    totals = grid.join(cells, keys, "left").select(
+    totals = grid.join(summarize(cells, keys), keys, "left").select(
         *keys, *[F.sum(c).over(so_far).alias(c) for c in cells.columns if c not in keys]
     )
     return totals.select(

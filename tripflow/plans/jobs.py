@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.operators import cleanse, demand, metrics, model, quality, reports, sampling
-from tripflow.plans import refresh
+from tripflow.plans import by_load, refresh
 from tripflow.plans import tables as t
 from tripflow.plans.state import input_state, lakehouse_for
 from tripflow.plans.tables import Lakehouse
@@ -423,10 +423,10 @@ def dashboard_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def kpis_by_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The dashboard's figures as they stood after each load."""
-    lakehouse = _report_tables(spark, source_dir)
-    if not lakehouse.exists(spark, t.HOURLY_BY_LOAD):
-        lakehouse.replace(spark, t.HOURLY_BY_LOAD, metrics.hourly_by_load(_bronze(spark, source_dir)))
-    return reports.kpis(lakehouse.read(spark, t.HOURLY_BY_LOAD), "load_date")
+    hourly = by_load.hourly_by_load(
+        spark, f"{source_dir.rstrip('/')}/bronze_trips.parquet", _lakehouse(spark, source_dir, "by-load")
+    )
+    return reports.kpis(hourly, "load_date")
 
 
 def report_hourly_volume(spark: SparkSession, source_dir: str) -> DataFrame:

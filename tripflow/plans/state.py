@@ -76,6 +76,19 @@ def input_state(spark: SparkSession, path: str) -> str:
     return scope_id(f"{content.getFileCount()}/{content.getLength()}/{changed}")
 
 
+def input_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """Every Parquet file of an input and the id of its content: its bytes and last change."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    listed = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(root, True)
+    found = {}
+    while listed.hasNext():
+        status = listed.next()
+        if status.getLen() and not status.getPath().getName().startswith(("_", ".")):
+            found[status.getPath().toString()] = scope_id(f"{status.getPath()}/{status.getLen()}/{status.getModificationTime()}")
+    return found
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a single object and not a folder."""
     root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

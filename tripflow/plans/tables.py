@@ -39,6 +39,7 @@ MONTH_CELLS = ("gold", "trip_cells_by_month")
 APPLIED_LOADS = ("gold", "applied_loads")
 HOURLY = ("gold", "hourly_trip_metrics")
 HOURLY_BY_LOAD = ("gold", "hourly_trip_metrics_by_load")
+LOAD_CELLS = ("gold", "trip_cells_by_load")
 HOURLY_TOTALS = ("gold", "hourly_running_totals")
 DAILY = ("gold", "daily_trip_metrics")
 PAYMENT = ("gold", "payment_type_metrics")
