@@ -6,6 +6,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from support import assert_matches_sql
 from tripflow.operators import demand, model, reports
@@ -59,3 +60,33 @@ def test_backtest_equals_separate_fits(spark, small):
 
 def test_backtest_without_trips_has_no_rows(spark, small):
     assert model.backtest(jobs._silver(spark, small).where("false")).count() == 0
+
+
+def test_features_far_from_zero_leave_the_slopes_alone(spark, small):
+    trips = jobs._silver(spark, small).withColumn("month", F.lit(1))
+    plain = model._fit_moments(model._moments_by_month(trips))
+    shifted = trips.withColumn("trip_distance", F.col("trip_distance") + 1e8)
+    moved = model._fit_moments(model._moments_by_month(shifted))
+    assert moved.coefficients == pytest.approx(plain.coefficients, rel=1e-5)
+
+
+def test_error_ranges_match_redrawn_rows(spark, small):
+    silver = jobs._silver(spark, small)
+    found = [tuple(r) for r in model.backtest_ranges(silver).collect()]
+    again = model.backtest_ranges(silver.repartition(5)).collect()
+    plain = [(r["month"], r["test_rows"], r["mae"], r["r2"]) for r in jobs.fare_model_backtest(spark, small).collect()]
+    assert [r[0] for r in found] == [r[0] for r in again] == [r[0] for r in plain]
+    for one, other, own in zip(found, again, plain):
+        assert one[1:] == pytest.approx(tuple(other)[1:]) and (one[1], one[2], one[5]) == pytest.approx(own[1:])
+    tested, random = model._tested_trips(silver, 2019)[0].select("month", "fare", "prediction").toPandas(), np.random.default_rng(1)
+    for month, _, _, mae_low, mae_high, _, r2_low, r2_high in found:
+        own = tested[tested["month"] == month.month]
+        fare, error = own["fare"].to_numpy(), (own["fare"] - own["prediction"]).to_numpy()
+        picks = random.integers(0, len(own), (20_000, len(own)))
+        maes, r2s = np.abs(error)[picks].mean(1), 1 - (error**2)[picks].sum(1) / (fare[picks].var(1) * len(own))
+        for values, low, high in ((maes, mae_low, mae_high), (r2s, r2_low, r2_high)):
+            assert 0.01 <= (values < low).mean() <= 0.04 and 0.96 <= (values < high).mean() <= 0.99
+
+
+def test_error_ranges_without_trips_have_no_rows(spark, small):
+    assert model.backtest_ranges(jobs._silver(spark, small).where("false")).count() == 0

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -34,6 +35,8 @@ from tripflow.schemas import (
 VECTOR = "features"
 PREDICTION = "prediction"
 SPLIT = "split"
+# Parts of a month's cells that are redrawn separately.
+DRAW_BLOCKS = 16
 BACKTEST_SCHEMA = "month date, training_rows bigint, test_rows bigint, mae double, r2 double"
 
 
@@ -137,28 +140,32 @@ def split_metrics(scored: DataFrame, label: str = LABEL_COLUMN) -> DataFrame:
     return stats.select(SPLIT, "rows", "mae", r2.alias("r2")).orderBy(F.desc(SPLIT))
 
 
-def _sums_by_month(trips: DataFrame) -> list:
-    """Per month: rows, and sum, extremes and pairwise products of features and label."""
+def _moments_by_month(trips: DataFrame) -> list:
+    """Per month: rows, and means, extremes and covariances of features and label.
+
+    The moments are centred, so features far from zero lose no digits.
+    """
     names = [*FEATURE_COLUMNS, LABEL_COLUMN]
     value = {name: F.col(name).cast("double") for name in names}
-    sums = [F.sum(value[n]).alias(f"sum_{n}") for n in names]
+    means = [F.avg(value[n]).alias(f"mean_{n}") for n in names]
     extremes = [f(value[n]).alias(f"{f.__name__}_{n}") for n in FEATURE_COLUMNS for f in (F.min, F.max)]
-    products = [
-        F.sum(value[a] * value[b]).alias(f"{a}*{b}") for i, a in enumerate(names) for b in names[i:]
-    ]
-    return trips.groupBy("month").agg(F.count(F.lit(1)).alias("rows"), *sums, *extremes, *products).collect()
+    spreads = [F.covar_pop(value[a], value[b]).alias(f"{a}*{b}") for i, a in enumerate(names) for b in names[i:]]
+    return trips.groupBy("month").agg(F.count(F.lit(1)).alias("rows"), *means, *extremes, *spreads).collect()
 
 
-def _fit_sums(months: list) -> FareModel:
-    """Least squares from the sums of some months; a constant feature gets coefficient 0."""
+def _fit_moments(months: list) -> FareModel:
+    """Least squares from the moments of some months; a constant feature gets coefficient 0."""
     names = [*FEATURE_COLUMNS, LABEL_COLUMN]
-    rows = sum(m["rows"] for m in months)
-    means = np.array([sum(m[f"sum_{n}"] for m in months) for n in names]) / rows
-    moments = np.zeros((len(names), len(names)))
+    rows = np.array([m["rows"] for m in months], float)
+    by_month = np.array([[m[f"mean_{n}"] for n in names] for m in months])
+    means = by_month[0] + rows @ (by_month - by_month[0]) / rows.sum()
+    apart = by_month - means
+    spread = (apart * rows[:, None]).T @ apart / rows.sum()
     for i, a in enumerate(names):
         for j, b in enumerate(names[i:], i):
-            moments[i, j] = moments[j, i] = sum(m[f"{a}*{b}"] for m in months) / rows
-    spread = moments - np.outer(means, means)
+            within = sum(m["rows"] * m[f"{a}*{b}"] for m in months) / rows.sum()
+            spread[i, j] += within
+            spread[j, i] = spread[i, j]
     varying = [
         i for i, n in enumerate(FEATURE_COLUMNS)
         if min(m[f"min_{n}"] for m in months) < max(m[f"max_{n}"] for m in months)
@@ -172,39 +179,107 @@ def _fit_sums(months: list) -> FareModel:
     return FareModel(float(means[-1] - coefficients @ means[:-1]), tuple(map(float, coefficients)))
 
 
+def _tested_trips(silver: DataFrame, year: int) -> tuple[DataFrame, dict[int, int]]:
+    """Trips of each month with the fare predicted from the year's earlier months, and how many those have."""
+    pickup = F.col("tpep_pickup_datetime")
+    trips = model_inputs(silver.where(F.year(pickup) == year).withColumn("month", F.month(pickup)), "month")
+    months = sorted(_moments_by_month(trips), key=lambda m: m["month"])
+    prediction = F.lit(None).cast("double")
+    for i, month in enumerate(months[1:], 1):
+        prediction = F.when(F.col("month") == month["month"], _fit_moments(months[:i]).predict()).otherwise(prediction)
+    before = {m["month"]: sum(e["rows"] for e in months[:i]) for i, m in enumerate(months) if i}
+    tested = trips.where(F.col("month").isin(*before)).withColumn(PREDICTION, prediction)
+    return tested.withColumn("fare", F.col(LABEL_COLUMN).cast("double")), before
+
+
+def _month_errors(tested: DataFrame) -> DataFrame:
+    """Per month: test rows, mean absolute error and R squared about the month's own mean."""
+    error = F.col("fare") - F.col(PREDICTION)
+    measured = tested.groupBy("month").agg(
+        F.count(F.lit(1)).alias("test_rows"),
+        F.avg(F.abs(error)).alias("mae"),
+        F.sum(error * error).alias("sse"),
+        (F.var_pop("fare") * F.count("fare")).alias("sst"),
+    )
+    r2 = F.when(F.col("sst") > 0, 1 - F.col("sse") / F.col("sst"))
+    return measured.select("month", "test_rows", "mae", r2.alias("r2"))
+
+
 def backtest(silver: DataFrame, year: int = 2019) -> DataFrame:
     """Per month of ``year``: error of the model learnt from the year's earlier months.
 
-    One pass adds up each month's least-squares sums, of which twelve small
+    One pass adds up each month's least-squares moments, of which twelve small
     rows reach the driver and give every model; a second pass measures the
     errors.  A month without earlier trips has no row.
     """
-    pickup = F.col("tpep_pickup_datetime")
-    trips = model_inputs(silver.where(F.year(pickup) == year).withColumn("month", F.month(pickup)), "month")
-    months = sorted(_sums_by_month(trips), key=lambda m: m["month"])
-    models = {m["month"]: _fit_sums(months[:i]) for i, m in enumerate(months) if i}
-    before = {m["month"]: sum(e["rows"] for e in months[:i]) for i, m in enumerate(months)}
-    if not models:
+    tested, before = _tested_trips(silver, year)
+    if not before:
         return silver.sparkSession.createDataFrame([], BACKTEST_SCHEMA)
-    prediction, training_rows = F.lit(None).cast("double"), F.lit(None).cast("bigint")
-    for month, fitted in models.items():
-        prediction = F.when(F.col("month") == month, fitted.predict()).otherwise(prediction)
-        training_rows = F.when(F.col("month") == month, F.lit(before[month]).cast("bigint")).otherwise(training_rows)
-    fare = F.col(LABEL_COLUMN).cast("double")
-    error = fare - F.col(PREDICTION)
-    tested = trips.where(F.col("month").isin(*models)).withColumn(PREDICTION, prediction).groupBy("month")
-    measured = tested.agg(
-        F.count(F.lit(1)).alias("test_rows"),
-        F.avg(F.abs(error)).alias("mae"),
-        F.sum(error * error).alias("sse"),
-        (F.var_pop(fare) * F.count(fare)).alias("sst"),
+    training_rows = F.element_at(F.create_map(*[F.lit(x) for pair in before.items() for x in pair]), F.col("month"))
+    return _month_errors(tested).select(
+        F.make_date(F.lit(year), F.col("month"), F.lit(1)).alias("month"),
+        training_rows.cast("bigint").alias("training_rows"),
+        "test_rows",
+        "mae",
+        "r2",
+    ).orderBy("month")
+
+
+def backtest_ranges(silver: DataFrame, year: int = 2019, draws: int = 2_000, seed: int = 42) -> DataFrame:
+    """The backtest's errors with the range that holds 95% of them in redrawn months.
+
+    A few extreme fares can carry most of an error, so each month's test rows are drawn
+    again ``draws`` times, with replacement and as many on average, and both errors
+    recomputed.  How often a row is drawn has a Poisson distribution.
+
+    Rows that agree in fare and error to a tenth of a dollar are drawn together, each
+    standing for their mean.  The cleaning rules bound fares, so there is a bounded
+    number of such cells, however many trips; a row with an extreme fare is alone in its
+    cell.  The draws follow from the cells alone, not from how rows are partitioned.
+    """
+    tested, before = _tested_trips(silver, year)
+    schema = "month date, test_rows bigint, mae double, mae_low double, mae_high double, r2 double, r2_low double, r2_high double"
+    if not before:
+        return silver.sparkSession.createDataFrame([], schema)
+    error = F.col("fare") - F.col(PREDICTION)
+    keys = ["month", F.rint(F.col("fare") * 10).alias("fare_cell"), F.rint(error * 10).alias("error_cell")]
+    cells = tested.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("rows"), F.avg(F.abs(error)).alias("off"), F.avg(error * error).alias("off2"),
+        F.avg("fare").alias("fare"), F.avg(F.col("fare") * F.col("fare")).alias("fare2"),
+    )
+
+    def redraw(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values(["fare_cell", "error_cell"])
+        random = np.random.default_rng([seed, *map(int, key)])
+        values = block[["off", "off2", "fare", "fare2"]].to_numpy()
+        values = np.column_stack([np.ones(len(block)), values])
+        sums = np.zeros((draws, values.shape[1]))
+        for at in range(0, len(block), 1_000):
+            times = random.poisson(block["rows"].to_numpy()[at : at + 1_000], (draws, len(values[at : at + 1_000])))
+            sums += times @ values[at : at + 1_000]
+        found = pd.DataFrame(sums, columns=["drawn", "off", "off2", "fare", "fare2"])
+        return found.assign(month=key[0], draw=np.arange(draws))
+
+    block = F.pmod(F.xxhash64("fare_cell", "error_cell"), F.lit(DRAW_BLOCKS)).alias("block")
+    drawn = cells.groupBy("month", block).applyInPandas(
+        redraw, "drawn double, off double, off2 double, fare double, fare2 double, month int, draw int"
+    )
+    totals = drawn.groupBy("month", "draw").agg(*[F.sum(c).alias(c) for c in ("drawn", "off", "off2", "fare", "fare2")])
+    spread = F.col("fare2") - F.col("fare") * F.col("fare") / F.col("drawn")
+    # A draw of equal fares leaves only rounding.
+    varies = (F.col("drawn") > 0) & (spread > F.col("fare2") * 1e-12)
+    figures = totals.select(
+        "month", F.try_divide("off", "drawn").alias("mae"), F.when(varies, 1 - F.col("off2") / spread).alias("r2")
     )
-    return measured.select(
+    ends = F.array(F.lit(0.025), F.lit(0.975))
+    ranges = figures.groupBy("month").agg(F.percentile("mae", ends).alias("mae_ends"), F.percentile("r2", ends).alias("r2_ends"))
+    return _month_errors(tested).join(ranges, "month").select(
         F.make_date(F.lit(year), F.col("month"), F.lit(1)).alias("month"),
-        training_rows.alias("training_rows"),
         "test_rows",
         "mae",
-        F.when(F.col("sst") > 0, 1 - F.col("sse") / F.col("sst")).alias("r2"),
+        *[F.get("mae_ends", F.lit(i)).alias(name) for i, name in enumerate(("mae_low", "mae_high"))],
+        "r2",
+        *[F.when(F.col("r2").isNotNull(), F.get("r2_ends", F.lit(i))).alias(name) for i, name in enumerate(("r2_low", "r2_high"))],
     ).orderBy("month")
 
 

@@ -369,6 +369,11 @@ def fare_model_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     return model.backtest(_silver(spark, source_dir))
 
 
+def fare_model_error_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The backtest's monthly errors, each with a 95% range."""
+    return model.backtest_ranges(_silver(spark, source_dir))
+
+
 def gold_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store and return the test-set predictions."""
     return _stored_model(spark, source_dir).predictions
