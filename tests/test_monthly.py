@@ -66,6 +66,10 @@ def test_redelivered_file_replaces_its_rows_and_only_its_months_are_written(spar
     assert spark.table("monthly_bronze.raw_yellow_tripdata").count() == tables.layer.rows().count() == tables.layer.row_count()
     assert tables.layer.load_due(again, changed, renew=True) is None and tables.refresh() == []
 
+    tables.layer.load_all(records.where("puMonth = 10"), listing)
+    assert len(tables.refresh()) < len(before)
+    assert_full_build(spark, tables)
+
 
 def test_stopped_refresh_is_made_up_for(spark, source, tmp_path, monkeypatch):
     records, listing = source

@@ -220,7 +220,12 @@ def read_location(spark: SparkSession, root: str, years: list[int] | None = None
 
 def file_below(root: str) -> Column:
     """Path of a row's file relative to ``root``."""
-    return F.regexp_replace(F.col("_metadata.file_path"), r"^.*?" + _escape(root.split(":", 1)[-1]) + "/", "")
+    return path_below(root, F.col("_metadata.file_path"))
+
+
+def path_below(root: str, path: Column) -> Column:
+    """``path`` relative to ``root``."""
+    return F.regexp_replace(path, r"^.*?" + _escape(root.split(":", 1)[-1]) + "/", "")
 
 
 def _escape(text: str) -> str:
