@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from support import assert_matches_sql
-from tripflow.operators import demand, model, reports
+from tripflow.operators import demand, drift, model, reports, robust_model
 from tripflow.plans import jobs
 from tripflow.schemas import FEATURE_COLUMNS
 from tripflow.sources import incremental
@@ -22,6 +23,8 @@ from tripflow.sources import incremental
         ("zone_pair_travel_times", demand.ZONE_PAIR_MINUTES_SQL),
         ("trips_in_progress", demand.TRIPS_IN_PROGRESS_SQL),
         ("zone_demand_forecast", demand.ZONE_FORECAST_SQL),
+        ("zone_taxi_reserve", demand.TAXI_RESERVE_SQL),
+        ("load_drift", drift.LOAD_DRIFT_SQL),
         ("kpis_by_load", reports.KPIS_BY_LOAD_SQL),
         ("ledger_by_week", incremental.LEDGER_BY_WEEK_SQL),
     ],
@@ -42,6 +45,45 @@ def test_trips_that_only_touch_do_not_overlap(spark):
     assert found == {10: (2, 61), 11: (1, 60), 12: (1, 1)}
 
 
+def test_taxis_wait_where_they_dropped_off(spark):
+    # Made-up trips from zone 1 at 8:00 and 9:00; a taxi arrives there in between, at 9:00 or too late.
+    day = dt.datetime(2019, 3, 10)
+    for arrival, needed in ((day.replace(hour=8, minute=30), 1), (day.replace(hour=9), 1), (day.replace(hour=9, minute=30), 2)):
+        rows = [(1, 2, day.replace(hour=8), day.replace(hour=10)), (1, 2, day.replace(hour=9), day.replace(hour=10))]
+        rows.append((None, 1, day.replace(hour=7), arrival))
+        schema = "pu_location_id long, do_location_id long, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz"
+        found = {r["zone_id"]: tuple(r)[2:] for r in demand.taxi_reserve(spark.createDataFrame(rows, schema)).collect()}
+        assert found == {1: (2, 1, needed), 2: (0, 2, 0), None: (1, 0, 1)}
+
+
+def test_drift_in_small_steps_and_with_repeated_rows(spark, small, monkeypatch):
+    bronze = jobs._bronze(spark, small)
+    whole = sorted(map(tuple, drift.load_drift(bronze).collect()))
+    monkeypatch.setattr(drift, "COUNTS_AT_ONCE", 20)
+    again = sorted(map(tuple, drift.load_drift(bronze.unionAll(bronze)).collect()))
+    assert [r[:2] for r in whole] == [r[:2] for r in again]
+    for one, other in zip(whole, again):
+        assert one[2:] == pytest.approx(other[2:])
+    assert drift.load_drift(bronze.where("false")).count() == 0
+
+
+def test_robust_model_has_the_least_absolute_error(spark):
+    # Made-up trips, one with an extreme fare.  Some best model goes through as many trips as it has terms.
+    random = np.random.default_rng(3)
+    inputs = np.column_stack([np.ones(13), *random.integers(0, [24, 7, 20, 6, 60], (13, 5)).T])
+    fares = inputs @ [2.5, 0, 0.1, 2.5, 0, 0.3] + random.normal(0, 1, 13)
+    fares[4] = 450
+    through = (np.linalg.lstsq(inputs[list(p)], fares[list(p)], rcond=None)[0] for p in combinations(range(13), 6))
+    least = min(np.abs(fares - inputs @ c).mean() for c in through)
+    schema = ", ".join(f"{c} double" for c in (*FEATURE_COLUMNS, "fare_amount"))
+    trips = spark.createDataFrame(np.column_stack([inputs[:, 1:], fares]).tolist(), schema)
+    found = robust_model.fitted(trips).first()
+    assert found["mae"] == pytest.approx(np.abs(fares - inputs @ list(found)[:6]).mean(), abs=1e-6)
+    assert found["mae"] <= least * 1.005 + 1e-4 and found["trips"] == 13
+    assert found["least_squares_mae"] > found["mae"]
+    assert robust_model.fitted(trips.where("false")).count() == 0
+
+
 def test_backtest_equals_separate_fits(spark, small):
     trips = jobs._silver(spark, small).where("year(tpep_pickup_datetime) = 2019").toPandas()
     month = trips["tpep_pickup_datetime"].dt.month

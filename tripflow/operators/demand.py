@@ -6,7 +6,7 @@ one busy zone or hour costs no more than its number of distinct values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.time import MICROS_PER_HOUR, clock_micros, hour_start
@@ -134,6 +134,43 @@ def zone_forecast(silver: DataFrame, year: int = 2019) -> DataFrame:
     )
 
 
+def taxi_reserve(silver: DataFrame) -> DataFrame:
+    """Per zone and day: pickups, drop-offs, and free taxis needed at midnight to serve every pickup.
+
+    A taxi waits in the zone where it dropped off, and one that arrives at a
+    pickup's instant can take it.  The need is the largest lead of pickups over
+    drop-offs at any instant of the day.  Leads are taken within minutes first,
+    so that no task has to order all trips of a busy zone.  Null is a zone of its own.
+    """
+    zone_day = ["zone_id", "day"]
+
+    def ends(zone: str, time: str, pickups: int) -> Column:
+        return F.struct(
+            F.col(zone).alias("zone_id"),
+            F.to_date(time).alias("day"),
+            clock_micros(F.col(time)).alias("at"),
+            F.lit(pickups).alias("pickups"),
+            F.lit(1 - pickups).alias("dropoffs"),
+        )
+
+    trip_ends = silver.select(F.inline(F.array(ends("pu_location_id", PICKUP, 1), ends("do_location_id", DROPOFF, 0))))
+    counts = [F.sum(c).alias(c) for c in ("pickups", "dropoffs")]
+    instants = trip_ends.groupBy(*zone_day, F.expr(f"at div {_MICROS_PER_MINUTE}").alias("minute"), "at").agg(*counts)
+    lead = F.col("pickups") - F.col("dropoffs")
+    within_minute = Window.partitionBy(*zone_day, "minute").orderBy("at")
+    minutes = (
+        instants.withColumn("lead", F.sum(lead).over(within_minute))
+        .groupBy(*zone_day, "minute")
+        .agg(F.max("lead").alias("lead"), *counts)
+    )
+    before = F.sum(lead).over(Window.partitionBy(*zone_day).orderBy("minute")) - lead
+    return (
+        minutes.withColumn("lead", F.col("lead") + before)
+        .groupBy(*zone_day)
+        .agg(*counts, F.greatest(F.max("lead"), F.lit(0)).cast("bigint").alias("taxis_needed"))
+    )
+
+
 # Reference SQL (DuckDB dialect) over a view ``bronze_trips``.
 FARE_PER_MILE_SQL = f"""
 SELECT pu_location_id, CAST(count(*) AS BIGINT) AS trips,
@@ -182,3 +219,17 @@ SELECT zone AS pu_location_id, h AS hour_start,
             WHERE d.zone IS NOT DISTINCT FROM hours.zone AND d.h = hours.h), 0) AS BIGINT) END AS actual_trips
 FROM hours WHERE h >= '2019-01-29' AND h < '2020-01-08'
 """
+
+TAXI_RESERVE_SQL = f"""
+WITH trips AS ({CLEANED_TRIPS_SQL}), ends AS (
+  SELECT pu_location_id AS zone_id, tpep_pickup_datetime AS t, 1 AS pickup FROM trips
+  UNION ALL SELECT do_location_id, tpep_dropoff_datetime, 0 FROM trips
+), leads AS (
+  SELECT *, CAST(t AS DATE) AS day,
+         sum(2 * pickup - 1) OVER (PARTITION BY zone_id, CAST(t AS DATE) ORDER BY t) AS lead_now
+  FROM ends
+)
+SELECT zone_id, day, CAST(sum(pickup) AS BIGINT) AS pickups, CAST(sum(1 - pickup) AS BIGINT) AS dropoffs,
+       CAST(greatest(max(lead_now), 0) AS BIGINT) AS taxis_needed
+FROM leads GROUP BY zone_id, day
+"""

@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.operators import cleanse, demand, metrics, model, quality, reports, sampling
+from tripflow.operators import cleanse, demand, drift, metrics, model, quality, reports, robust_model, sampling
 from tripflow.plans import by_load, refresh
 from tripflow.plans import tables as t
 from tripflow.plans.state import input_state, lakehouse_for
@@ -374,6 +374,11 @@ def fare_model_error_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
     return model.backtest_ranges(_silver(spark, source_dir))
 
 
+def robust_fare_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fare model with the smallest mean absolute error over all cleaned trips."""
+    return robust_model.fitted(_silver(spark, source_dir))
+
+
 def gold_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store and return the test-set predictions."""
     return _stored_model(spark, source_dir).predictions
@@ -537,6 +542,16 @@ def zone_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return demand.zone_forecast(_silver(spark, source_dir))
 
 
+def zone_taxi_reserve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Free taxis each zone needs at midnight so that every pickup of the day finds one."""
+    return demand.taxi_reserve(_silver(spark, source_dir))
+
+
+def load_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each load's values are from those of all earlier loads, per numeric field."""
+    return drift.load_drift(_bronze(spark, source_dir))
+
+
 def load_history_by_week(spark: SparkSession, source_dir: str) -> DataFrame:
     """Files and load attempts per load week and status of the earlier loads."""
     return incremental.history_by_week(read_table(spark, source_dir, "load_history"))
