@@ -64,9 +64,9 @@ def test_shared_blocks_go_from_the_later_document(spark):
     assert rows[0]["cleaned"] is None and rows[1]["cleaned"] == ""
 
 
-@pytest.mark.parametrize("at_once", [20, 1_000])
-def test_blocks_of_frequent_lines_that_first_occur_apart(spark, monkeypatch, at_once):
-    monkeypatch.setattr(line_alignment, "ORDERED_AT_ONCE", at_once)
+@pytest.mark.parametrize("salts", [1, 32])
+def test_blocks_of_frequent_lines_that_first_occur_apart(spark, monkeypatch, salts):
+    monkeypatch.setattr(line_alignment, "SALTS", salts)
     rng = random.Random(11)
     menu = [sentence(rng, 3) for _ in range(6)]
     own = [[sentence(rng, 12) for _ in range(2)] for _ in range(130)]
@@ -76,6 +76,51 @@ def test_blocks_of_frequent_lines_that_first_occur_apart(spark, monkeypatch, at_
     assert [rows[i] for i in range(7, 130)] == ["\n".join(x) for x in own[7:]]
 
 
+def test_a_block_whose_lines_also_occur_alone_before_and_between(spark):
+    rng = random.Random(12)
+    block = [sentence(rng, 3) for _ in range(6)]
+    alone = lambda: ["\n".join([sentence(rng, 12), line, sentence(rng, 12)]) for line in block]
+    own = [sentence(rng, 12) for _ in range(4)]
+    whole = ["\n".join([own[0], *block, own[1]]), "\n".join([own[2], *block, own[3]])]
+    texts = [*alone(), whole[0], *alone(), whole[1]]
+    rows = [r["cleaned"] for r in line_alignment.remove_shared_lines(documents(spark, texts)).orderBy("id").collect()]
+    assert rows == [*texts[:-1], "\n".join(own[2:])]
+
+
+def test_outer_white_space_and_lines_without_words_make_no_difference(spark):
+    lines = prose(random.Random(13), 90).split("\n")
+    texts = ["\n".join(lines), "\r\n".join(lines), "\n".join("\t" + x for x in lines), "\n \n".join(lines)]
+    rows = [r["cleaned"] for r in line_alignment.remove_shared_lines(documents(spark, texts)).orderBy("id").collect()]
+    assert rows == [texts[0], "", "", ""]
+
+
+def test_exactly_the_lines_in_shared_blocks_go(spark):
+    """Against a comparison of every pair of documents."""
+    rng = random.Random(14)
+    lines = [sentence(rng, rng.choice([1, 3, 5, 12])) for _ in range(12)]
+    texts = [[rng.choice(lines) for _ in range(rng.randint(1, 9))] for _ in range(60)]
+
+    def blocks(text):
+        spans = [(i, j) for i in range(len(text)) for j in range(i + 1, len(text) + 1)]
+        return {(i, j): tuple(text[i:j]) for i, j in spans if len(" ".join(text[i:j]).split()) >= 10}
+
+    earlier, expected = set(), []
+    for text in texts:
+        own = blocks(text)
+        gone = {k for (i, j), block in own.items() if block in earlier for k in range(i, j)}
+        expected.append(gone)
+        earlier |= set(own.values())
+    docs = documents(spark, ["\n".join(x) for x in texts])
+    rows = line_alignment.remove_shared_lines(docs).orderBy("id").collect()
+    for text, gone, row in zip(texts, expected, rows):
+        removed = set(row["removed"])
+        # Of overlapping blocks one may go first and leave too little of the other.
+        assert removed <= gone
+        left = [line if k not in removed else None for k, line in enumerate(text)]
+        assert row["cleaned"] == "\n".join(x for x in left if x)
+    assert sum(len(r["removed"]) for r in rows) >= 0.95 * sum(map(len, expected))
+
+
 def test_no_rows_repeated_rows_and_rows_without_id(spark):
     text = prose(random.Random(2), 90)
     df = spark.createDataFrame([(1, text), (1, text), (None, text), (2, text)], "doc_id long, text string")

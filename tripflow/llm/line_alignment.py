@@ -1,33 +1,35 @@
 """Delete lines that a later document shares with an earlier one, block by block.
 
-Documents that share rare lines are aligned by patience diff: lines that occur
-once in both are anchors, their longest common order is kept, and equal lines
-around them are added.  Between anchors, where no line is unique, the longest
+Documents that share a short run of lines, rare ones with enough words to delete, are
+aligned by patience diff: lines that occur once in both are anchors, their longest
+common order is kept, and equal lines around them are added.  Between anchors, where no line is unique, the longest
 common subsequence counts.  Aligned blocks go from the later document, and what is
 left of it is compared again, so that further copies go too.
 
-A line leads from each holder to the one before and to the first, so none gives
-more than two pairs a holder.
+A run leads from each holder to its first one.  A block worth deleting is covered by
+such runs, so this misses none, and a run gives no more than one pair a holder.  Pairs
+carry only the runs they share.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter
-from collections.abc import Iterator, Sequence
-from itertools import islice
+from collections.abc import Container, Iterator, Sequence
+from itertools import accumulate, islice
 from math import isqrt
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.llm.line_quality import let
 from tripflow.llm.storage import stored
 
-# The holders of a line in more documents are put in order in so many parts.
-ORDERED_AT_ONCE, PARTS = 1_000, 100
 # Words in a block that is deleted, at least.
 BLOCK_WORDS = 10
+# Tasks that the holders of a frequent run are spread over, and runs sent on together.
+SALTS, RUNS_AT_ONCE = 32, 10_000
 
 
 def _in_order(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -119,15 +121,24 @@ def _blocks(pairs: list[tuple[int, int]], words: Sequence[int], least: int) -> l
 
 def common_blocks(later: Sequence[int], earlier: Sequence[int], words: Sequence[int], least: int = BLOCK_WORDS) -> list[int]:
     """Lines of ``later`` in aligned blocks of at least ``least`` words, further copies included."""
-    shared = set(later) & set(earlier)
-    left = [i for i, line in enumerate(later) if line in shared]
-    there = [j for j, line in enumerate(earlier) if line in shared]
+    own, other = dict(enumerate(later)), dict(enumerate(earlier))
+    return _common_places(own, other, dict(enumerate(words)), least)
+
+
+def _common_places(later: dict[int, int], earlier: dict[int, int], words: dict[int, int], least: int) -> list[int]:
+    """``common_blocks`` of lines given by their places; a missing place ends a block."""
+    shared = set(later.values()) & set(earlier.values())
+    left = sorted(i for i, line in later.items() if line in shared)
+    there = sorted(j for j, line in earlier.items() if line in shared)
     out, copies = [], 1
     while sum(words[i] for i in left) >= least:
         # Several copies of the earlier lines at once, a gap between them, save turns.
-        places = [j + k * (len(earlier) + 1) for k in range(copies) for j in there]
+        places = [j + k * (there[-1] + 2) for k in range(copies) for j in there]
         pairs = align([later[i] for i in left], [earlier[j] for j in there] * copies)
         found = _blocks([(left[i], places[j]) for i, j in pairs], words, least)
+        if not found:
+            # The longest common order can split a block in pieces that are too short.
+            found = _first_block(left, later, earlier, words, least)
         if not found:
             break
         out += found
@@ -137,67 +148,139 @@ def common_blocks(later: Sequence[int], earlier: Sequence[int], words: Sequence[
     return sorted(out)
 
 
-def _holders_before(links: DataFrame, lines: DataFrame) -> DataFrame:
-    """Rows (doc, first): for each line and holder of ``links`` the holder before, null for none.
+def _first_block(left: list[int], later: dict[int, int], earlier: dict[int, int], words: dict[int, int], least: int) -> list[int]:
+    """Lines among ``left`` of the first block that both sides hold, wherever it stands."""
+    free, size = set(left), {line: words[i] for i, line in later.items()}
+
+    def run(i: int, lines: dict[int, int], inside: Container[int]) -> tuple[int, ...]:
+        found, total = [], 0
+        while total < least:
+            if i not in inside or lines[i] not in size:
+                return ()
+            found.append(lines[i])
+            total, i = total + size[lines[i]], i + 1
+        return tuple(found)
+
+    starts = {run(j, earlier, earlier): j for j in earlier}
+    for i in left:
+        own = run(i, later, free)
+        if own and own in starts:
+            j, n = starts[own], len(own)
+            while i + n in free and earlier.get(j + n) == later[i + n]:
+                n += 1
+            return list(range(i, i + n))
+    return []
+
+
+def shared_runs(lines: Sequence[int], words: Sequence[int], least: int = BLOCK_WORDS) -> dict[tuple[int, ...], list[int]]:
+    """The shortest runs of lines with at least ``least`` words, and where each starts.
 
-    Holders of a frequent line are ordered in ranges of ids, so no task gets them all.
+    Every line begins one and ends one, if there are enough words.  Whatever
+    block of that many words two documents share, such runs cover it.
     """
-    bounds = lines.select("doc.id").approxQuantile("id", [k / PARTS for k in range(1, PARTS)], 0.002)
-    bounds = F.array(*map(F.lit, bounds)).cast("array<double>")
-    part = F.when(F.col("holders") > ORDERED_AT_ONCE, F.size(F.filter(bounds, lambda x: x < F.col("doc.id")))).otherwise(0)
-    links = links.select("line", "doc", "holders", part.alias("part"))
-    before = F.lag("doc").over(Window.partitionBy("line", "part").orderBy("doc"))
-    ranges = links.where(F.col("holders") > ORDERED_AT_ONCE).groupBy("line", "part")
-    ranges = ranges.agg(F.min("doc").alias("doc"), F.max("doc").alias("last"))
-    across = F.lag("last").over(Window.partitionBy("line").orderBy("part"))
-    return links.select("doc", before.alias("first")).unionByName(ranges.select("doc", across.alias("first")))
+    sums = [0, *accumulate(words)]
+    spans = set()
+    for i in range(len(lines)):
+        end = bisect_left(sums, sums[i] + least)
+        start = bisect_right(sums, sums[i + 1] - least) - 1
+        spans |= {(i, end)} if end < len(sums) else set()
+        spans |= {(start, i + 1)} if start >= 0 else set()
+    found: dict[tuple[int, ...], list[int]] = {}
+    for start, end in sorted(spans):
+        found.setdefault(tuple(lines[start:end]), []).append(start)
+    return found
 
 
 def remove_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Rows (id, n_lines, removed, cleaned), one for each document.
 
     ``removed`` are the numbers of the deleted lines, from 0; ``cleaned`` joins
-    the others.  Lines are compared without outer white space and case.  Null
+    the others.  Lines are compared without outer white space and case; lines
+    without words are passed over, and go with the block around them.  Null
     texts stay null; rows without id are left whole; repeated rows don't
     shorten each other.
     """
     key: Column = F.xxhash64(id_col, text_col)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), key.alias("key"), F.col(text_col).alias("text"))
-    plain = F.transform(F.split("text", "\n"), lambda x: F.lower(F.trim(x)))
+    plain = F.transform(F.split("text", "\n"), lambda x: F.lower(F.regexp_replace(x, r"^\s+|\s+$", "")))
     lines = rows.where("id IS NOT NULL AND text IS NOT NULL").select(
         F.struct("id", "key").alias("doc"),
         F.transform(plain, lambda x: F.xxhash64(x)).alias("lines"),
         F.transform(plain, lambda x: F.when(x == "", 0).otherwise(F.regexp_count(x, F.lit(r"\s+")) + 1)).alias("words"),
     )
     lines = stored(lines.dropDuplicates(["doc"]), "lines")
+    doc_type = lines.schema["doc"].dataType.simpleString()
 
-    # The line without words ties nothing together.
-    held = lines.select("doc", F.explode(F.array_distinct("lines")).alias("line")).where(F.col("line") != F.xxhash64(F.lit("")))
-    shared = held.groupBy("line").agg(F.min("doc").alias("first"), F.count("*").alias("holders")).where("holders > 1")
-    links = stored(held.join(shared, "line"), "links")
-    pairs = links.select("doc", "first").unionByName(_holders_before(links, lines)).where(F.col("doc") != F.col("first")).distinct()
-    later = lines.select(F.col("doc").alias("of"), F.col("lines").alias("own"), "words")
-    earlier = lines.select(F.col("doc").alias("of"), F.col("lines").alias("other"))
-    pairs = pairs.join(later, F.col("doc") == F.col("of")).drop("of")
-    pairs = pairs.join(earlier, F.col("first") == F.col("of")).select("doc.key", "own", "words", "other")
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                own, words = batch.column(1)[k].as_py(), batch.column(2)[k].as_py()
+                worded = [i for i, n in enumerate(words) if n]
+                found = shared_runs([own[i] for i in worded], [words[i] for i in worded])
+                runs, starts = list(found), list(found.values())
+                for at in range(0, len(runs), RUNS_AT_ONCE):
+                    part = runs[at : at + RUNS_AT_ONCE]
+                    columns = [
+                        pa.array([run[0] if len(run) == 1 else hash(run) for run in part], pa.int64()),
+                        pa.array(starts[at : at + RUNS_AT_ONCE], pa.list_(pa.int32())),
+                        pa.array(part, pa.list_(pa.int64())),
+                        pa.array([[words[worded[s[0] + i]] for i in range(len(run))] for run, s in zip(part, starts[at:])], pa.list_(pa.int32())),
+                    ]
+                    doc = batch.column(0).take(pa.array([k] * len(part), pa.int64()))
+                    yield pa.record_batch([doc, *columns], ["doc", "run", "starts", "lines", "words"])
+
+    held = lines.mapInArrow(cut, f"doc {doc_type}, run long, starts array<int>, lines array<long>, words array<int>")
+    # Holders of a frequent run are spread over tasks; its first holder goes to each that has some.
+    held = held.withColumn("salt", F.pmod(F.col("doc.key"), F.lit(SALTS)).cast("int"))
+    first = held.groupBy("run").agg(
+        F.min(F.struct("doc", "starts")).alias("first"), F.collect_set("salt").alias("salts"), F.count(F.lit(1)).alias("holders")
+    )
+    first = first.where("holders > 1").select("run", "first", F.explode("salts").alias("salt"))
+    links = held.join(first, ["run", "salt"]).where(F.col("doc") != F.col("first.doc"))
+    run = F.struct("starts", F.col("first.starts").alias("there"), "lines", "words")
+    pairs = links.groupBy("doc.key", F.col("first.doc").alias("other")).agg(F.collect_list(run).alias("runs")).select("key", "runs")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(*(c.to_pylist() for c in batch.columns[1:]))
-            found = [common_blocks(own, other, words) for own, words, other in rows]
-            yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(pa.int32()))], ["key", "removed"])
+            found = []
+            for k in range(batch.num_rows):
+                own, other, words = {}, {}, {}
+                for run in batch.column(1)[k].as_py():
+                    for i, (line, n) in enumerate(zip(run["lines"], run["words"])):
+                        own.update((s + i, line) for s in run["starts"])
+                        words.update((s + i, n) for s in run["starts"])
+                        other.update((s + i, line) for s in run["there"])
+                found.append(_common_places(own, other, words, BLOCK_WORDS))
+            yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(pa.int32()))], ["key", "places"])
 
-    gone = pairs.mapInArrow(compare, "key long, removed array<int>").where(F.size("removed") > 0)
-    gone = gone.groupBy("key").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("removed")))).alias("removed"))
+    gone = pairs.mapInArrow(compare, "key long, places array<int>").where(F.size("places") > 0)
+    gone = gone.groupBy("key").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("places")))).alias("places"))
     gone = stored(gone, "removed-lines")
 
+    def without(text: Column) -> Column:
+        """Numbers of the removed lines, those without words in between included, and the text of the others."""
+
+        def numbers(worded: Column) -> Column:
+            next_goes = lambda p, k: F.coalesce(F.get("places", k + 1) == p + 1, F.lit(False))
+            last = lambda p, k: F.when(next_goes(p, k), F.get(worded, p + 1) - 1).otherwise(F.get(worded, p))
+            return F.flatten(F.transform("places", lambda p, k: F.sequence(F.get(worded, p), last(p, k))))
+
+        def rest(edges: Column) -> Column:
+            kept = lambda i, k: F.slice(text, i + 2, F.coalesce(F.get(edges, k + 1) - i - 1, F.lit(0)))
+            return F.array_join(F.flatten(F.transform(edges, kept)), "\n")
+
+        worded = F.array_compact(F.transform(text, lambda x, i: F.when(x.rlike(r"\S"), i)))
+        result = lambda gone: F.struct(
+            gone.alias("removed"), let(F.concat(F.array(F.lit(-1)), gone, F.array(F.size(text))), rest).alias("cleaned")
+        )
+        return let(let(worded, numbers), result)
+
     split = F.split("text", "\n")
-    removed = F.coalesce("removed", F.array().cast("array<int>"))
-    kept = F.array_join(F.filter(split, lambda x, i: ~F.array_contains(removed, i)), "\n")
     # The list grows with the documents, so it is never sent to every task.
-    return rows.join(gone.hint("merge"), "key", "left").select(
+    left = rows.join(gone.hint("merge"), "key", "left").withColumn("left", F.when(F.col("places").isNotNull(), let(split, without)))
+    return left.select(
         "id",
         F.when(F.col("text").isNotNull(), F.size(split)).otherwise(0).alias("n_lines"),
-        removed.alias("removed"),
-        F.when(F.col("removed").isNull(), F.col("text")).otherwise(kept).alias("cleaned"),
+        F.coalesce("left.removed", F.array().cast("array<int>")).alias("removed"),
+        F.when(F.col("places").isNull(), F.col("text")).otherwise(F.col("left.cleaned")).alias("cleaned"),
     )
