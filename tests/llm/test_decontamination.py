@@ -48,6 +48,15 @@ def test_blocks_of_items_give_the_same_matches(spark, monkeypatch):
     assert decontamination.find_items(docs.limit(0), benchmark).count() == 0
 
 
+def test_items_of_few_words_match_exactly(spark):
+    rng = random.Random(7)
+    items = ["one", "one two", "the quick fox", "three dogs bark loudly", "", "...", None]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = [prose(rng, 40) + " The quick, fox " + prose(rng, 40), "the quick brown fox", "One two", "three dogs bark", None, ""]
+    found = decontamination.find_items(documents(spark, texts), benchmark).collect()
+    assert sorted(map(tuple, found)) == [(0, 2, 40, 0), (2, 0, 0, 0), (2, 1, 0, 0)]
+
+
 def test_edit_distance():
     a, b = np.array([[1, 2, 3, 0]], np.uint64), np.array([[1, 9, 2, 3, 7]], np.uint64)
     assert decontamination.edit_distances(a, np.array([3]), b).tolist() == [1]

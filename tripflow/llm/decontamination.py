@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.arrays import PIECE_BYTES, mix, pieces, span_hashes, text_bytes, words
 
-SIMILARITY, FEWEST_WORDS = 0.8, 5
+SIMILARITY = 0.8
 # Random walks, keys sampled from each, and positions in a key.
 WALKS, KEYS, POSITIONS = 12, 12, 2
 # Items searched together; their tables are what the workers receive.
@@ -105,7 +105,7 @@ class Items:
     def __init__(self, table: pa.Table, similarity: float) -> None:
         self.similarity, found = similarity, []
         for first, hashes, firsts in word_sequences(table["text"]):
-            found += [(first + i, hashes[a:b]) for i, (a, b) in enumerate(zip(firsts, firsts[1:])) if b - a >= FEWEST_WORDS]
+            found += [(first + i, hashes[a:b]) for i, (a, b) in enumerate(zip(firsts, firsts[1:])) if b > a]
         found.sort(key=lambda item: len(item[1]))
         names = table["item"].to_pylist()
         self.names, self.lengths = [names[i] for i, _ in found], np.array([len(h) for _, h in found], np.int64)
@@ -195,7 +195,8 @@ def find_items(
     """Rows (id, item, start_word, distance): the best match of each item in each document.
 
     A match is a run of words that the item turns into with at most
-    ``1 - similarity`` edits for each of its words, whatever their case.  Items of fewer than five words, null and empty texts match nothing.
+    ``1 - similarity`` edits for each of its words, whatever their case.
+    So items of fewer than five words match exactly.  Null texts and those without words match nothing.
     Rows of ``docs`` are searched one by one, so repeated rows give repeated
     matches.  ``benchmark`` is searched in blocks of bounded size.
     """
