@@ -62,5 +62,29 @@ def test_menus_and_lists_of_lines_go_and_wrapped_prose_stays(spark):
     assert rows[3]["cleaned"] == texts[3] and rows[4]["cleaned"] == wrapped and rows[4]["kept"]
 
 
+def test_prose_about_policies_verse_and_recipes_stay_and_footers_go(spark):
+    # Made-up texts.
+    news = (
+        "The company said on Monday that its new privacy policy will apply to every customer from March.\n"
+        "Critics called the terms of service agreement unfair, and asked for more time to read it.\n"
+    ) + prose(random.Random(9), 60)
+    poem = "\n".join([
+        "The river carries all the names", "We gave it when the ice was thin", "And every stone it leaves behind",
+        "Remembers where the boats came in", "", "No lantern waits along the shore", "No voice is calling from the hill",
+        "But still the water knows the way", "And still the winter wind is still", "The night goes under with the moon",
+    ])
+    recipe = "\n".join([
+        "Bread for two days", "", "500 g flour", "2 tsp salt", "1 packet dry yeast", "350 ml water", "3 tbsp olive oil", "",
+        "Mix the flour with the salt and the yeast, then add the water and the oil.",
+        "Knead for ten minutes, cover the bowl and let the dough rise until it is twice as large.",
+        "Shape a loaf, let it rest for half an hour and bake it at 220 degrees until it sounds hollow.",
+    ])
+    footer = "\n© 2020 Acme Inc. All rights reserved.\nPrivacy policy - Terms of use"
+    texts = [news, poem, recipe, news + footer]
+    rows = line_quality.clean_lines(documents(spark, texts)).orderBy("id").collect()
+    assert [r["cleaned"] for r in rows] == [news, poem, recipe, news]
+    assert all(r["kept"] for r in rows)
+
+
 def test_no_rows(spark):
     assert line_quality.clean_lines(documents(spark, [])).count() == 0

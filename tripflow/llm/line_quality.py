@@ -1,8 +1,9 @@
 """Line-first cleaning with column functions only.
 
 Lines are judged for navigation, symbols, shouting, missing punctuation and
-boilerplate phrases.  Short lines without end punctuation are headings when they
-stand alone and navigation when several follow each other.  Failing lines are
+boilerplate phrases, which count where they make up most of a line.  Lines of a few
+words without end punctuation are headings when they stand alone and navigation when
+several follow each other, unless they begin like verse or a list of quantities.  Failing lines are
 removed, and a document that loses too much of its text that way is rejected.
 """
 
@@ -29,8 +30,10 @@ MARK = r"[.!?,;:…。．！？，、；：।॥؟،؛۔።፣\p{IsThai}\p{IsLa
 END_MARK = MARK + r"[\p{Pe}\p{Pf}\"'\x20\x09-\x0D]*$"
 # A line of so many words needs punctuation, and one of the second number even inside wrapped prose.
 LINE_WORDS, LONG_LINE_WORDS = 10, 40
-# Wrapped prose has so many words a line, at least.
+# Wrapped prose has so many words a line, at least; entries of a menu have fewer.
 WRAPPED_WORDS = 5
+# Lower case or a number at the start, or a long piece of text without spaces.
+NO_ENTRY = r"^[\x20\x09-\x0D]*[\p{Ll}\p{N}]|\p{Lo}{16}"
 # In a string with a letter for each line: a short open line (s) among four or more, up to three blank ones (b) between.
 IN_RUN = "|".join(f"(?<={'sb{0,3}' * k})s(?={'b{0,3}s' * (3 - k)})" for k in range(4))
 # A removed share above this rejects a document.
@@ -81,12 +84,13 @@ def line_kind(line: Column, before: Column, after: Column) -> Column:
         symbols = _matches(line, r"[#*$%&<>]{2,}")
         shouts = _matches(line, r"!!")
         bars = _matches(line, r"\|")
-        boilerplate = F.lower(line).rlike("|".join(BOILERPLATE))
+        others = F.regexp_replace(F.lower(line), "|".join(BOILERPLATE), "")
+        boilerplate = F.length(others) * 2 < F.length(line)
         wrapped = (n >= WRAPPED_WORDS) & (runs_on(before, line, before) | runs_on(line, after, after))
         listing = (n >= LINE_WORDS) & ~line.rlike(MARK) & ((n >= LONG_LINE_WORDS) | ~wrapped)
         bad = (bars * 6 > n) & (bars >= 2) | (symbols * 5 > n) | (shouts * 5 > n) | boilerplate | listing
         # Without spaces between words, a line of one word can be long.
-        short = (n < LINE_WORDS) & ~line.rlike(END_MARK) & ~line.rlike(r"\p{Lo}{16}") & ~wrapped
+        short = (n < WRAPPED_WORDS) & ~line.rlike(END_MARK) & ~line.rlike(NO_ENTRY)
         blank = ~line.rlike(r"[^\x20\x09-\x0D]")
         return F.when(bad, "n").when(blank, "b").when(short, "s").otherwise("x")
 
