@@ -89,9 +89,9 @@ def test_a_block_whose_lines_also_occur_alone_before_and_between(spark):
 
 def test_outer_white_space_and_lines_without_words_make_no_difference(spark):
     lines = prose(random.Random(13), 90).split("\n")
-    texts = ["\n".join(lines), "\r\n".join(lines), "\n".join("\t" + x for x in lines), "\n \n".join(lines)]
+    texts = ["\n".join(lines), "\r\n".join(lines), "\n".join("\t" + x for x in lines), "\n \n".join(lines), "a" + " " * 1_000_000 + "b"]
     rows = [r["cleaned"] for r in line_alignment.remove_shared_lines(documents(spark, texts)).orderBy("id").collect()]
-    assert rows == [texts[0], "", "", ""]
+    assert rows == [texts[0], "", "", "", texts[-1]]
 
 
 def test_exactly_the_lines_in_shared_blocks_go(spark):

@@ -202,7 +202,7 @@ def remove_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     key: Column = F.xxhash64(id_col, text_col)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), key.alias("key"), F.col(text_col).alias("text"))
-    plain = F.transform(F.split("text", "\n"), lambda x: F.lower(F.regexp_replace(x, r"^\s+|\s+$", "")))
+    plain = F.transform(F.split("text", "\n"), lambda x: F.lower(F.btrim(x, F.lit(" \t\x0B\f\r"))))
     lines = rows.where("id IS NOT NULL AND text IS NOT NULL").select(
         F.struct("id", "key").alias("doc"),
         F.transform(plain, lambda x: F.xxhash64(x)).alias("lines"),
