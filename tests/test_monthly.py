@@ -98,6 +98,23 @@ def test_one_month_is_read_from_its_own_files(spark, source, tmp_path):
     assert MONTH in plan.split("PartitionFilters: [")[1].split("]")[0]
 
 
+def test_sums_are_made_from_the_written_folders_and_not_in_one_task(spark, source, tmp_path, monkeypatch):
+    plans, overwrite = {}, MonthlyTables._overwrite
+
+    def noted(self, table, generation, rows):
+        plans[table] = rows._jdf.queryExecution().executedPlan().toString()
+        overwrite(self, table, generation, rows)
+
+    monkeypatch.setattr(MonthlyTables, "_overwrite", noted)
+    tables = MonthlyTables(spark, Lakehouse(str(tmp_path / "lake"), "sums"))
+    tables.layer.load_all(*source)
+    tables.refresh()
+    plan = plans[t.MONTH_CELLS]
+    assert not any(name in plan for name in ("Coalesce", "SinglePartition", "SortMergeJoin"))
+    assert MONTH in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert_full_build(spark, tables)
+
+
 def test_no_trips(spark, source, tmp_path):
     tables = MonthlyTables(spark, Lakehouse(str(tmp_path / "lake"), "none"))
     tables.layer.load_all(source[0].limit(0), source[1])

@@ -99,13 +99,16 @@ class MonthlyTables:
         marks = self.spark.createDataFrame(parts, PARTS)
         rows = self.layer.stored_rows(sorted({load for _, load in parts}), replaced=False)
         trips = rows.where(cleanse.passes_all()).withColumn(MONTH, month_of("tpep_pickup_datetime"))
-        trips = cleanse.with_time_features(trips).join(marks, [MONTH, LOAD], "left_semi")
+        trips = cleanse.with_time_features(trips).join(F.broadcast(marks), [MONTH, LOAD], "left_semi")
         trips = trips.unionByName(marks, allowMissingColumns=True).select(*SILVER_COLUMNS, MONTH, LOAD)
         # Ranges of pickup times: a busy month is split over several tasks and files.
         ordered = [MONTH, LOAD, "tpep_pickup_datetime"]
         self._overwrite(t.CLEAN_BY_MONTH, generation, trips.repartitionByRange(*ordered).sortWithinPartitions(*ordered))
-        sums = self._sums(self.trips().join(marks, [MONTH, LOAD], "left_semi"))
-        self._overwrite(t.MONTH_CELLS, generation, sums.unionByName(marks, allowMissingColumns=True).coalesce(1))
+        # The filters on month and load choose the folders; the join is left with the few rows of other pairs.
+        months, loads = (sorted(set(values)) for values in zip(*parts))
+        written = self.trips().where(F.col(MONTH).isin(months) & F.col(LOAD).isin(loads))
+        sums = self._sums(written.join(F.broadcast(marks), [MONTH, LOAD], "left_semi"))
+        self._overwrite(t.MONTH_CELLS, generation, sums.unionByName(marks, allowMissingColumns=True).repartition(MONTH, LOAD))
 
     def _overwrite(self, table: tuple[str, str], generation: str, rows: DataFrame) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH, LOAD)
