@@ -14,6 +14,7 @@ from tripflow.plans import tables as t
 from tripflow.plans.monthly import MonthlyTables
 from tripflow.plans.tables import Lakehouse
 from tripflow.sources import bronze
+from tripflow.streaming import arrivals
 from tripflow.streaming.arrivals import follow_location
 
 
@@ -62,3 +63,14 @@ def test_files_count_once_across_batches_stops_and_restarts(spark, small, tmp_pa
     assert rows_of(lakehouse.read(spark, t.HOURLY)) == rows_of(metrics.hourly(expected))
     assert [r["path"].rsplit("/", 1)[1] for r in lakehouse.read(spark, t.UNREADABLE_FILES).collect()] == ["broken.parquet"]
     assert follow().layer.loads() == loads
+
+
+def test_batches_are_limited_by_the_size_of_their_files(spark, small, tmp_path, monkeypatch):
+    source = pq.read_table(os.path.join(small, "trip_records.parquet")).drop_columns(["source_file", "puYear", "puMonth"])
+    part = tmp_path / "yellow" / "puYear=2019" / "puMonth=1"
+    part.mkdir(parents=True)
+    for name in "abc":
+        pq.write_table(source.slice(0, 50), part / f"{name}.parquet")
+    monkeypatch.setattr(arrivals, "BYTES_PER_TRIGGER", 2 * (part / "a.parquet").stat().st_size)
+    tables = follow_location(spark, str(tmp_path / "yellow"), Lakehouse(str(tmp_path / "lake"), "sizes"))
+    assert sorted(tables.layer.entries([load]).count() for load in tables.layer.loads()) == [1, 2]

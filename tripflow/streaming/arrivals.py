@@ -17,25 +17,29 @@ from tripflow.plans.state import stream_checkpoint
 from tripflow.plans.tables import Lakehouse
 from tripflow.sources.location import load_arrivals
 from tripflow.sources.records import path_below, qualified
-from tripflow.streaming.live import FILES_PER_TRIGGER
 
+# Size of the new files that one micro-batch takes.  A batch costs some seconds whatever it
+# holds, so small files are taken by the thousands; large ones still come a few at a time.
+BYTES_PER_TRIGGER = 1 << 30
 # Columns of the file source; the content is never selected, so files aren't read by it.
 _FILES = "path string, modificationTime timestamp, length long, content binary"
 
 
 def follow_location(
-    spark: SparkSession, root: str, lakehouse: Lakehouse, files: int = FILES_PER_TRIGGER, seconds: int | None = None
+    spark: SparkSession, root: str, lakehouse: Lakehouse, files: int | None = None, seconds: int | None = None
 ) -> MonthlyTables:
     """Take in all files that have arrived below ``root``; with ``seconds``, look again that often, for ever.
 
+    A micro-batch takes about ``BYTES_PER_TRIGGER`` of them, or with ``files`` that many.
     A file counts once for each content; one whose size or time of change differs is a new one.
     Nothing is dropped for arriving late.
     """
     root = qualified(spark, root)
     tables = MonthlyTables(spark, lakehouse)
+    batch_size = {"maxFilesPerTrigger": files} if files else {"maxBytesPerTrigger": BYTES_PER_TRIGGER}
     found = (
         spark.readStream.format("binaryFile").schema(_FILES).option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.parquet").option("maxFilesPerTrigger", files).load(root)
+        .option("pathGlobFilter", "*.parquet").options(**batch_size).load(root)
     )
     arrived = found.select(
         path_below(root, F.col("path")).alias("path"),
